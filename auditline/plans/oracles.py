@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+
+Each constant reads the tables as views named after them.
+"""
+
+PLAN_MESSAGES_SQL = """
+SELECT msg_id, data FROM plan_log WHERE starts_with(data, 'ExecutionPlan')
+"""
