@@ -163,3 +163,19 @@ WHERE NOT EXISTS (SELECT 1 FROM latest l
 UNION
 SELECT downstream_urn, upstream_urn FROM latest WHERE action = 'add'
 """
+
+LINEAGE_REQUESTS_SQL = (
+    "WITH edge_lists AS (" + EDGE_LIST_SQL + """)
+SELECT msg_id, step, entity_urn,
+  CAST(json_object('query', CASE WHEN step = 0
+    THEN 'mutation updateLineage { updateLineage( input:{ edgesToAdd : [],edgesToRemove: [' || edge_text || ']})}'
+    ELSE 'mutation updateLineage { updateLineage( input:{ edgesToAdd : [' || edge_text || '],edgesToRemove: []})}'
+  END, 'variables', json('{}')) AS VARCHAR) AS body
+FROM edge_lists, (SELECT unnest([0, 1]) AS step)
+"""
+)
+
+TARGET_STATE_SQL = PLANS_CTE + """
+SELECT entity_urn, max(msg_id) AS latest_msg_id, count(*) AS n_plans
+FROM facts WHERE target IS NOT NULL GROUP BY entity_urn
+"""

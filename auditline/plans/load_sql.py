@@ -64,3 +64,20 @@ SELECT s.co_id,
   o.uuid AS stored_uuid
 FROM single s LEFT JOIN company_ods o ON s.co_id = o.co_id
 """
+
+FILINGS_LOAD_SQL = """
+WITH parts AS (
+  SELECT *, regexp_extract(filed_at, '^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)',
+                           ['y', 'mo', 'd', 'h', 'mi', 's']) AS f
+  FROM filings
+)
+SELECT filing_id, co_id, period, amount, currency, filed_at, timezone('UTC', received_at) AS received_at,
+  CASE WHEN f.y <> '' THEN try_strptime(
+    lpad(f.y, 4, '0') || '-' || lpad(f.mo, 2, '0') || '-' || lpad(f.d, 2, '0') || ' ' ||
+    lpad(f.h, 2, '0') || ':' || lpad(f.mi, 2, '0') || ':' || lpad(f.s, 2, '0'),
+    '%Y-%m-%d %H:%M:%S') END AS filed_ts,
+  row_number() OVER (ORDER BY filing_id) AS uuid,
+  '2024-01-01 00:00:00' AS data_createtime, '2024-01-01 00:00:00' AS data_updatetime,
+  1 AS status, CAST(1704067200000 AS BIGINT) AS ts, '2024' AS partitionpath
+FROM parts
+"""

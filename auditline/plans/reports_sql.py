@@ -62,3 +62,10 @@ FROM targets t LEFT JOIN plan_ids i ON t.entity_urn = i.entity_urn
 LEFT JOIN events e ON e.plan_id = i.plan_id
 GROUP BY t.entity_urn
 """
+
+RUN_WINDOWS_SQL = PLANS_CTE + EVENTS_CTE + """
+SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', make_timestamp(event_ms * 1000))) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, timezone('UTC', make_timestamp(event_ms * 1000))) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS n_runs, count(error) AS n_failed, max(duration_ns) AS max_duration_ns
+FROM events GROUP BY 1, 2
+"""
