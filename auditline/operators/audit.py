@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditline.functions.time import LoadClock
-from auditline.operators.numbering import surrogate_key
+from auditline.operators.numbering import running_total, surrogate_key
 
 AUDIT_COLUMNS = ("uuid", "data_createtime", "data_updatetime", "status", "ts", "partitionpath")
 
@@ -57,3 +57,25 @@ def ods_enrich(df: DataFrame, order_by: list[Column | str], clock: LoadClock) ->
 def row_fingerprint(df: DataFrame) -> Column:
     """A hash of all columns: a last tie-break that makes an order deterministic."""
     return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
+def enrich_latest(df: DataFrame, key: str, tie_break: list[str], clock: LoadClock) -> DataFrame:
+    """``ods_enrich`` numbered by (key, tie_break, row hash), then the largest ``uuid`` per key.
+
+    Computed without numbering every row: rows are first reduced to one per
+    key (the row with the greatest tie-break values and hash, plus the key's
+    row count) with map-side combining, so a hot key costs one row per task.
+    The kept row's ``uuid`` is the number of rows with a key at most its own,
+    a running total of the counts in key order.
+    """
+    require_rows(df)
+    columns = df.columns
+    ordering = F.struct(*[F.col(c) for c in tie_break], row_fingerprint(df).alias("_fp"))
+    key_col = F.when(F.col(key).isNull(), F.raise_error(F.lit(f"null key in column {key}"))).otherwise(F.col(key))
+    per_key = df.groupBy(key_col.alias("_key")).agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns]), ordering).alias("_row"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    numbered = running_total(per_key, ["_key"], "_rows", "uuid")
+    kept = numbered.select("_row.*", "uuid")
+    return year_partition(version_stamp(audit_columns(kept, clock), clock), clock)

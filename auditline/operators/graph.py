@@ -123,10 +123,9 @@ def lineage_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    from auditline.session import shared_root
+    from auditline.session import materialize
 
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "graph_round")
 
 
 def _join_frontier(frontier: DataFrame, frontier_rows: int, edges: DataFrame, on, broadcast_rows: int):
@@ -144,9 +143,9 @@ def reachable_from(
     edges to a root, with the shortest length. A root appears only when it
     lies on a cycle. Each round joins the newly reached datasets with the
     edges; the frontier is broadcast only while its measured size is at most
-    ``broadcast_rows``, and every round is checkpointed to cut the lineage.
+    ``broadcast_rows``, and every round is written to the shared folder to cut the lineage.
     """
-    graph = edge_set(edges)
+    graph = _checkpointed(edge_set(edges))
     frontier = roots.select(F.col("urn").alias("upstream_urn")).distinct()
     frontier_rows = frontier.count()
     reached = None
@@ -174,9 +173,9 @@ def upstream_closure(edges: DataFrame, broadcast_rows: int = 1_000_000) -> DataF
     Semi-naive evaluation: each round extends only the pairs found in the
     previous round by one edge and keeps pairs not seen before, so a pair is
     produced at its shortest distance. A dataset on a cycle is its own
-    ancestor. Rounds are checkpointed; the loop runs once per path length.
+    ancestor. Rounds are written to the shared folder; the loop runs once per path length.
     """
-    graph = edge_set(edges)
+    graph = _checkpointed(edge_set(edges))
     known = _checkpointed(
         graph.select(
             F.col("downstream_urn").alias("dataset_urn"),

@@ -4,7 +4,7 @@ A window without ``partitionBy`` moves every row into one task. Instead, rows
 are range-partitioned on the full sort key (so even a key that holds a large
 share of the rows is split across partitions when the key has further sort
 columns), sorted within partitions and given their position in the partition.
-The partitioned rows are checkpointed to the shared folder, which fixes those
+The partitioned rows are written once to the shared folder, which fixes those
 positions and cuts the lineage. A count per partition (one row per partition,
 so its size is bounded by the partition count) gives each partition's offset.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from auditline.session import shared_root
+from auditline.session import materialize
 
 _PART = "_range_part"
 _ROW = "_range_row"
@@ -36,15 +36,14 @@ def surrogate_key(
     the input is replaced in place.
     """
     spark = df.sparkSession
-    shared_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_ROW, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn(_ROW, F.monotonically_increasing_id()),
+        "numbered",
     )
     counts = sorted(
         (r[_PART], r["count"]) for r in ranged.groupBy(_PART).count().collect()
@@ -60,3 +59,41 @@ def surrogate_key(
     )
     columns = list(df.columns) if name in df.columns else [*df.columns, name]
     return numbered.select(*columns)
+
+
+def running_total(
+    df: DataFrame,
+    order_by: list[Column | str],
+    weight: str,
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Append ``name`` = sum of ``weight`` over all rows ordered at or before each row.
+
+    Same range-partitioning scheme as ``surrogate_key``: partition totals give
+    offsets, and a running sum inside each range partition finishes the job.
+    ``order_by`` must be a total order (ties would share no defined order).
+    """
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranged = materialize(
+        df.repartitionByRange(parts, *keys).withColumn(_PART, F.spark_partition_id()), "weighted"
+    )
+    totals = sorted(
+        (r[_PART], r["total"])
+        for r in ranged.groupBy(_PART).agg(F.sum(weight).alias("total")).collect()
+    )
+    starts = [0, *accumulate(t for _, t in totals)][:-1]
+    offsets = spark.createDataFrame(
+        [(p, s) for (p, _), s in zip(totals, starts)],
+        T.StructType([T.StructField(_PART, T.IntegerType()), T.StructField("_offset", T.LongType())]),
+    )
+    from pyspark.sql import Window
+
+    running = F.sum(weight).over(
+        Window.partitionBy(_PART).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    numbered = ranged.withColumn("_running", running).join(F.broadcast(offsets), _PART)
+    columns = list(df.columns) if name in df.columns else [*df.columns, name]
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_running")).cast("long")).select(*columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from auditline.operators import graph, lineage
 from auditline.operators.plans import parsed_plans, plan_body, plan_facts, plan_filter
 from auditline.operators.tables import save_table
-from auditline.session import new_workspace
+from auditline.session import materialize, new_workspace
 from auditline.sources.tables import read_table
 
 
@@ -21,8 +21,10 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "plan_log")
 
 
-def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan_facts(_log(spark, tables_dir))
+def _facts(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    """Per-message plan facts; written once when a job reads them more than once."""
+    facts = plan_facts(_log(spark, tables_dir))
+    return materialize(facts) if reused else facts
 
 
 def filter_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def _graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored graph after every plan replaced its target's earlier edges."""
-    facts = _facts(spark, tables_dir)
+    facts = _facts(spark, tables_dir, reused=True)
     return graph.refresh_lineage(_graph(spark, tables_dir), facts, lineage.lineage_edges(facts), "replace")
 
 
@@ -109,7 +111,7 @@ def refresh_accumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_stale_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts = _facts(spark, tables_dir)
+    facts = _facts(spark, tables_dir, reused=True)
     return graph.stale_edges(_graph(spark, tables_dir), facts, lineage.lineage_edges(facts))
 
 

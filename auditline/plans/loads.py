@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditline.functions.time import LEGACY_PARSER_SETTINGS, load_clock, parse_legacy_time
-from auditline.operators.audit import ods_enrich, require_rows, row_fingerprint
+from auditline.operators.audit import enrich_latest, ods_enrich, require_rows, row_fingerprint
 from auditline.operators.dedup import global_upsert, latest_per_key
 from auditline.operators.numbering import surrogate_key
 from auditline.operators.plans import PLAN_HEADER, TARGET_DB_KEY, TARGET_TABLE_KEY
@@ -52,14 +52,12 @@ def ods_load(
     columns; keep per key the row with the largest number; overwrite the
     table partitioned by load year; register it and its partitions; read it
     back through the catalog. ``settings`` stay in force until the write ends.
+    The numbering and deduplication run as one reduction (``enrich_latest``).
     """
     clock = load_clock(load_time)
     with session_conf(spark, settings or {}):
         df = spark.sql(source) if isinstance(source, str) else source
-        require_rows(df)
-        order = [F.col(key), *[F.col(c) for c in tie_break], row_fingerprint(df)]
-        enriched = ods_enrich(df, order, clock)
-        kept = latest_per_key(enriched, key, ["uuid"])
+        kept = enrich_latest(df, key, list(tie_break), clock)
         return save_table(spark, kept, path, table, [PARTITION_COLUMN])
 
 
@@ -167,9 +165,7 @@ def number_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incoming_feed(feed: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Keyed feed rows enriched as a load, reduced to the latest version per company."""
     keyed = feed.where(F.col("co_id").isNotNull())
-    order = [F.col("co_id"), *[F.col(c) for c in FEED_VERSION], row_fingerprint(keyed)]
-    enriched = ods_enrich(keyed, order, load_clock(load_time))
-    return latest_per_key(enriched, "co_id", ["uuid"])
+    return enrich_latest(keyed, "co_id", FEED_VERSION, load_clock(load_time))
 
 
 def merge_feed_into_store(

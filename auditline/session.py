@@ -47,3 +47,18 @@ def session_conf(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet below the shared root and continue from the written copy.
+
+    Used where a job reads the same derived rows several times (for example
+    plan facts after the JSON parse, or rows numbered by position), so the
+    expensive part runs once, nondeterministic columns are fixed, and a lost
+    executor does not replay the work. Unlike ``DataFrame.checkpoint``, the
+    input is computed only once.
+    """
+    spark = df.sparkSession
+    path = f"{new_workspace(spark, name)}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

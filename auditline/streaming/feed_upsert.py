@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditline.functions.time import load_clock
-from auditline.operators.audit import ods_enrich, row_fingerprint
+from auditline.operators.audit import enrich_latest
 from auditline.operators.dedup import latest_per_key
 from auditline.session import new_workspace
 from auditline.sources.tables import read_table, stream_table
@@ -64,9 +64,7 @@ def start_feed_upsert(
             if keyed.isEmpty():
                 merged = base
             else:
-                order = [F.col("co_id"), *[F.col(c) for c in FEED_VERSION], row_fingerprint(keyed)]
-                enriched = ods_enrich(keyed, order, load_clock(clock()))
-                incoming = latest_per_key(enriched, "co_id", ["uuid"]).select(*columns)
+                incoming = enrich_latest(keyed, "co_id", FEED_VERSION, load_clock(clock())).select(*columns)
                 both = base.unionByName(incoming.withColumn(ORIGIN, F.lit(False)))
                 merged = latest_per_key(both, "co_id", [*FEED_VERSION, ORIGIN])
             merged.write.mode("overwrite").parquet(f"{out_dir}/store/version={batch_id}")

@@ -133,3 +133,17 @@ def test_legacy_time_parse(spark, text, expected):
     with session_conf(spark, LEGACY_PARSER_SETTINGS):
         got = df.select(parse_legacy_time(F.col("t")).alias("v")).first().v
     assert got == expected
+
+
+def test_enrich_latest_equals_numbering_every_row_then_dedup(spark):
+    from auditline.operators.audit import enrich_latest, row_fingerprint
+
+    rows = [(k % 7 if k % 5 else 3, f"n{k % 4}", k % 3) for k in range(200)]
+    df = spark.createDataFrame(rows, "co_id BIGINT, co_name STRING, version INT")
+    clock = load_clock(L2024)
+    slow = latest_per_key(
+        ods_enrich(df, [F.col("co_id"), F.col("version"), row_fingerprint(df)], clock), "co_id", ["uuid"]
+    )
+    fast = enrich_latest(df, "co_id", ["version"], clock)
+    assert fast.columns == slow.columns
+    assert sorted(fast.collect()) == sorted(slow.collect())
