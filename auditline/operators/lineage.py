@@ -70,6 +70,27 @@ def lineage_requests(edge_lists: DataFrame) -> DataFrame:
     )
 
 
+def remove_requests(edge_lists: DataFrame) -> DataFrame:
+    """The edge-removal request of each plan (step 0)."""
+    return lineage_requests(edge_lists).where(F.col("step") == 0)
+
+
+def add_requests(edge_lists: DataFrame) -> DataFrame:
+    """The edge-addition request of each plan (step 1)."""
+    return lineage_requests(edge_lists).where(F.col("step") == 1)
+
+
+def ordered_for_delivery(requests: DataFrame) -> DataFrame:
+    """Lay requests out in (entity_urn, msg_id, step) order across and within files.
+
+    Range partitioning keeps the global order while splitting an entity with
+    many requests over several files, so removal precedes addition for every
+    entity when the table is read in file order.
+    """
+    keys = ["entity_urn", "msg_id", "step"]
+    return requests.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def plan_rejects(facts: DataFrame) -> DataFrame:
     """msg_id and the first reject reason of every faulty plan message."""
     return facts.where(F.col("reason").isNotNull()).select("msg_id", "reason")

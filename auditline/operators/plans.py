@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditline.functions.text import dataset_urn
+from auditline.session import spread_thin_input
 
 # Message kinds and the header whose every occurrence is stripped from plans.
 PLAN_PREFIX = "ExecutionPlan"
@@ -82,7 +83,7 @@ def plan_parse(bodies: DataFrame) -> DataFrame:
 
 def parsed_plans(log: DataFrame) -> DataFrame:
     """Plan messages of a log with ``body``, ``plan`` and ``valid``; other columns kept."""
-    return plan_parse(plan_body(plan_filter(log)))
+    return plan_parse(plan_body(spread_thin_input(plan_filter(log))))
 
 
 def plan_target(plan: Column, sinks: tuple[str, ...] = DEFAULT_SINKS) -> Column:
@@ -150,7 +151,7 @@ def run_events(log: DataFrame) -> DataFrame:
 
     Events that are not valid JSON or lack a timestamp are skipped.
     """
-    events = log.where(F.col("data").startswith(EVENT_HEADER)).select(
+    events = spread_thin_input(log.where(F.col("data").startswith(EVENT_HEADER))).select(
         "msg_id",
         "received_at",
         F.explode(

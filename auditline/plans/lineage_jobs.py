@@ -89,7 +89,11 @@ def render_edge_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_lineage_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lineage.lineage_requests(lineage.edge_list(_facts(spark, tables_dir)))
+    """Write the remove and add requests of every plan, in delivery order, and read them back."""
+    requests = lineage.lineage_requests(lineage.edge_list(_facts(spark, tables_dir)))
+    path = f"{new_workspace(spark, 'lineage_requests')}/requests"
+    lineage.ordered_for_delivery(requests).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +169,7 @@ def lineage_job(
     outputs = {
         "rejects": lineage.plan_rejects(facts),
         "edges": lineage.lineage_edges(facts),
-        "requests": lineage.lineage_requests(lineage.edge_list(facts)),
+        "requests": lineage.ordered_for_delivery(lineage.lineage_requests(lineage.edge_list(facts))),
     }
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")

@@ -21,7 +21,7 @@ from auditline.operators.numbering import surrogate_key
 from auditline.operators.plans import PLAN_HEADER, TARGET_DB_KEY, TARGET_TABLE_KEY
 from auditline.operators.tables import save_table
 from auditline.session import new_workspace, session_conf
-from auditline.sources.tables import read_table, register_tables
+from auditline.sources.tables import read_table, register_tables, sql_source
 
 # Load times fixed for the reports below, so reruns give identical tables.
 FIRST_LOAD_TIME = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -56,7 +56,7 @@ def ods_load(
     """
     clock = load_clock(load_time)
     with session_conf(spark, settings or {}):
-        df = spark.sql(source) if isinstance(source, str) else source
+        df = sql_source(spark, source) if isinstance(source, str) else source
         kept = enrich_latest(df, key, list(tie_break), clock)
         return save_table(spark, kept, path, table, [PARTITION_COLUMN])
 

@@ -78,3 +78,8 @@ def register_tables(spark: SparkSession, tables_dir: str, *names: str) -> None:
     """Expose tables as temporary views so that source queries can name them in SQL."""
     for name in names:
         read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+
+
+def sql_source(spark: SparkSession, sql: str) -> DataFrame:
+    """The rows of a caller's SQL over catalog tables and temporary views."""
+    return spark.sql(sql)
