@@ -122,10 +122,9 @@ def lineage_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     return added.unionByName(removed)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    from auditline.session import materialize
-
-    return materialize(df, "graph_round")
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _join_frontier(frontier: DataFrame, frontier_rows: int, edges: DataFrame, on, broadcast_rows: int):
@@ -141,30 +140,36 @@ def reachable_from(
     ``edges`` has (downstream_urn, upstream_urn); ``roots`` has ``urn``.
     Returns (impacted_urn, hops): every dataset with a path of one or more
     edges to a root, with the shortest length. A root appears only when it
-    lies on a cycle. Each round joins the newly reached datasets with the
-    edges; the frontier is broadcast only while its measured size is at most
-    ``broadcast_rows``, and every round is written to the shared folder to cut the lineage.
+    lies on a cycle.
+
+    The edge set is written once to the shared folder. Each round joins the
+    newly reached datasets with the edges, drops those reached before and
+    appends the rest as folder ``hops=<n>``, so earlier rounds are never
+    rewritten. The frontier is broadcast only while its measured size is at
+    most ``broadcast_rows``.
     """
-    graph = _checkpointed(edge_set(edges))
+    from auditline.session import new_workspace
+
+    spark = edges.sparkSession
+    ws = new_workspace(spark, "reachable")
+    graph = _written(edge_set(edges), f"{ws}/graph")
+    reached_path = f"{ws}/reached"
     frontier = roots.select(F.col("urn").alias("upstream_urn")).distinct()
     frontier_rows = frontier.count()
-    reached = None
     hops = 0
     while frontier_rows and (max_hops is None or hops < max_hops):
-        hops += 1
         step = _join_frontier(frontier, frontier_rows, graph, "upstream_urn", broadcast_rows).select(
             F.col("downstream_urn").alias("impacted_urn")
         ).distinct()
-        if reached is not None:
-            step = step.join(reached, "impacted_urn", "left_anti")
-        step = _checkpointed(step.withColumn("hops", F.lit(hops)))
-        frontier_rows = step.count()
-        reached = step if reached is None else _checkpointed(reached.unionByName(step))
-        frontier = step.select(F.col("impacted_urn").alias("upstream_urn"))
-    if reached is None:
-        spark = edges.sparkSession
+        if hops:
+            step = step.join(spark.read.parquet(reached_path).select("impacted_urn"), "impacted_urn", "left_anti")
+        hops += 1
+        frontier = _written(step, f"{reached_path}/hops={hops}")
+        frontier_rows = frontier.count()
+        frontier = frontier.select(F.col("impacted_urn").alias("upstream_urn"))
+    if not hops:
         return spark.createDataFrame([], "impacted_urn STRING, hops INT")
-    return reached.select("impacted_urn", F.col("hops").cast("int"))
+    return spark.read.parquet(reached_path).select("impacted_urn", F.col("hops").cast("int"))
 
 
 def upstream_closure(edges: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
@@ -173,17 +178,20 @@ def upstream_closure(edges: DataFrame, broadcast_rows: int = 1_000_000) -> DataF
     Semi-naive evaluation: each round extends only the pairs found in the
     previous round by one edge and keeps pairs not seen before, so a pair is
     produced at its shortest distance. A dataset on a cycle is its own
-    ancestor. Rounds are written to the shared folder; the loop runs once per path length.
+    ancestor. Each round is appended to the shared folder as
+    ``distance=<n>``; the loop runs once per path length.
     """
-    graph = _checkpointed(edge_set(edges))
-    known = _checkpointed(
-        graph.select(
-            F.col("downstream_urn").alias("dataset_urn"),
-            F.col("upstream_urn").alias("ancestor_urn"),
-            F.lit(1).alias("distance"),
-        )
+    from auditline.session import new_workspace
+
+    spark = edges.sparkSession
+    ws = new_workspace(spark, "closure")
+    graph = _written(edge_set(edges), f"{ws}/graph")
+    known_path = f"{ws}/known"
+    frontier = _written(
+        graph.select(F.col("downstream_urn").alias("dataset_urn"), F.col("upstream_urn").alias("ancestor_urn")),
+        f"{known_path}/distance=1",
     )
-    frontier, frontier_rows, distance = known, known.count(), 1
+    frontier_rows, distance = frontier.count(), 1
     hop = graph.select(F.col("downstream_urn").alias("ancestor_urn"), F.col("upstream_urn").alias("next_urn"))
     while frontier_rows:
         distance += 1
@@ -191,14 +199,17 @@ def upstream_closure(edges: DataFrame, broadcast_rows: int = 1_000_000) -> DataF
             _join_frontier(frontier, frontier_rows, hop, "ancestor_urn", broadcast_rows)
             .select("dataset_urn", F.col("next_urn").alias("ancestor_urn"))
             .distinct()
-            .join(known, ["dataset_urn", "ancestor_urn"], "left_anti")
-            .withColumn("distance", F.lit(distance))
+            .join(
+                spark.read.parquet(known_path).select("dataset_urn", "ancestor_urn"),
+                ["dataset_urn", "ancestor_urn"],
+                "left_anti",
+            )
         )
-        frontier = _checkpointed(step)
+        frontier = _written(step, f"{known_path}/distance={distance}")
         frontier_rows = frontier.count()
-        if frontier_rows:
-            known = _checkpointed(known.unionByName(frontier))
-    return known.select("dataset_urn", "ancestor_urn", F.col("distance").cast("int"))
+    return spark.read.parquet(known_path).select(
+        "dataset_urn", "ancestor_urn", F.col("distance").cast("int")
+    )
 
 
 def cycles(edges: DataFrame) -> DataFrame:
