@@ -147,3 +147,41 @@ def test_enrich_latest_equals_numbering_every_row_then_dedup(spark):
     fast = enrich_latest(df, "co_id", ["version"], clock)
     assert fast.columns == slow.columns
     assert sorted(fast.collect()) == sorted(slow.collect())
+
+
+def test_tracked_load_logs_a_message_that_parses_back(spark, scratch_dir):
+    from auditline.operators.plans import parsed_plans, plan_facts
+    from auditline.operators.schemas import resolve_columns
+    from auditline.plans.loads import tracked_load
+
+    source = spark.createDataFrame(
+        [(1, "a", decimal.Decimal("2.50")), (1, "b", decimal.Decimal("3.00")), (2, "c", None)],
+        "co_id BIGINT, co_name STRING, capital DECIMAL(18,2)",
+    )
+    log = spark.createDataFrame([(41, dt.datetime(2025, 1, 1), "x")], "msg_id BIGINT, received_at TIMESTAMP, data STRING")
+    row = tracked_load(
+        spark, source, "co_id", f"{scratch_dir}/store", "test_ods.tracked", ["src.feed"],
+        log, f"{scratch_dir}/log", L2024,
+    ).first()
+    assert row.msg_id == 42
+    logged = spark.read.parquet(f"{scratch_dir}/log")
+    facts = plan_facts(logged, sinks=("hudi", "parquet")).first()
+    assert (facts.target, facts.sources, facts.reason) == ("test_ods.tracked", ["src.feed"], None)
+    columns = resolve_columns(parsed_plans(logged)).orderBy("pos").collect()
+    table = spark.table("test_ods.tracked")
+    assert sorted((c.column_name, c.native_type) for c in columns) == sorted(
+        (f.name, f.dataType.jsonValue() if isinstance(f.dataType.jsonValue(), str) else f.dataType.typeName())
+        for f in table.schema.fields
+    )
+
+
+def test_failed_load_logs_nothing(spark, scratch_dir):
+    from auditline.plans.loads import tracked_load
+
+    log = spark.createDataFrame([(41, dt.datetime(2025, 1, 1), "x")], "msg_id BIGINT, received_at TIMESTAMP, data STRING")
+    with pytest.raises(EmptySourceError):
+        tracked_load(spark, spark.createDataFrame([], SCHEMA), "co_id", f"{scratch_dir}/store",
+                     "test_ods.tracked_empty", ["src.feed"], log, f"{scratch_dir}/log", L2024)
+    import os
+
+    assert not os.path.exists(f"{scratch_dir}/log")
