@@ -23,6 +23,38 @@ _PART = "_range_part"
 _ROW = "_range_row"
 
 
+_UNITS = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+
+
+def _bytes(text: str) -> int:
+    value = text.strip().lower().removesuffix("b") or "0"
+    if value[-1] in _UNITS:
+        return int(float(value[:-1]) * _UNITS[value[-1]])
+    return int(value)
+
+
+def range_partitions(df: DataFrame) -> int:
+    """How many range partitions to sort ``df`` in.
+
+    Sized from the optimizer's size estimate and the advisory partition size
+    (the same target adaptive execution uses), with the core count as a
+    floor; the session's shuffle partition count when no estimate exists.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    target = _bytes(advisory)
+    fallback = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return fallback
+    if size >= 1 << 62:
+        # No estimate: the optimizer reports the largest possible size.
+        return fallback
+    return max(cores, -(-size // max(target, 1)))
+
+
 def surrogate_key(
     df: DataFrame,
     order_by: list[Column | str],
@@ -36,7 +68,7 @@ def surrogate_key(
     the input is replaced in place.
     """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or range_partitions(df)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = materialize(
         df.repartitionByRange(parts, *keys)
@@ -75,7 +107,7 @@ def running_total(
     ``order_by`` must be a total order (ties would share no defined order).
     """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or range_partitions(df)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = materialize(
         df.repartitionByRange(parts, *keys).withColumn(_PART, F.spark_partition_id()), "weighted"
