@@ -100,3 +100,27 @@ def test_feed_upsert_newest_version_wins_whatever_the_arrival_order(spark, sf001
     assert got.exceptAll(best).count() == 0
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert quarantined == feed.where(F.col("co_id").isNull()).count()
+
+
+def test_run_windows_count_every_event_across_restarts(spark, sf001, scratch_dir):
+    from auditline.operators.plans import run_events
+    from auditline.streaming.lineage_stream import WINDOW_SCHEMA, start_run_window_stream
+
+    log = read_table(spark, sf001, "plan_log")
+    files = _split(spark, log, "plan_log", "received_at", 4, scratch_dir)
+    landing, state, ck = f"{scratch_dir}/landing", f"{scratch_dir}/state", f"{scratch_dir}/ck"
+    _land(files, landing, "plan_log", 0, 2)
+    run_to_end(start_run_window_stream(spark, landing, state, ck, max_files_per_trigger=1))
+    _land(files, landing, "plan_log", 2, len(files))
+    run_to_end(start_run_window_stream(spark, landing, state, ck, max_files_per_trigger=1))
+    got = sorted(read_latest(spark, state, ["window_start"], WINDOW_SCHEMA).collect())
+    events = run_events(log)
+    want = sorted(
+        events.groupBy(F.window("event_time", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("n_runs"), F.count("error").alias("n_failed"),
+             F.max("duration_ns").alias("max_duration_ns"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                "n_runs", "n_failed", "max_duration_ns")
+        .collect()
+    )
+    assert got == want
