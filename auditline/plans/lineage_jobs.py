@@ -60,8 +60,10 @@ def parse_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_plan_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """msg_id and reason of every faulty plan message."""
-    return lineage.plan_rejects(_facts(spark, tables_dir))
+    """Write msg_id and reason of every faulty plan message as a quarantine table; read it back."""
+    path = f"{new_workspace(spark, 'plan_rejects')}/rejects"
+    lineage.plan_rejects(_facts(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def list_write_targets(spark: SparkSession, tables_dir: str) -> DataFrame:

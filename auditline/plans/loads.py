@@ -291,11 +291,20 @@ def quarantine_feed(feed: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def quarantine_company_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine summary of the feed: co_id, reason and n_rows per quarantined group."""
+    """Quarantine the feed's unloadable rows, load the rest, and return the quarantine summary.
+
+    Quarantined groups are written beside the store; the load proceeds on
+    the keyed rows with exact repeats collapsed. Returns co_id, reason and
+    n_rows per quarantined group.
+    """
     feed = read_table(spark, tables_dir, "company_feed")
-    path = f"{new_workspace(spark, 'feed_quarantine')}/quarantine"
-    quarantine_feed(feed, path)
-    return spark.read.parquet(path).select("co_id", "reason", "n_rows")
+    ws = new_workspace(spark, "feed_quarantine")
+    loadable = quarantine_feed(feed, f"{ws}/quarantine")
+    ods_load(
+        spark, loadable, key="co_id", path=f"{ws}/company_store", table="ods.company_store_checked",
+        load_time=FIRST_LOAD_TIME, tie_break=tuple(FEED_VERSION),
+    )
+    return spark.read.parquet(f"{ws}/quarantine").select("co_id", "reason", "n_rows")
 
 
 def _spark_type_name(data_type: T.DataType) -> str:
