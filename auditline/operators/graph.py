@@ -142,9 +142,9 @@ def reachable_from(
     edges to a root, with the shortest length. A root appears only when it
     lies on a cycle.
 
-    The edge set is written once to the shared folder. Each round joins the
+    The edge set is written once to the shared folder. Each step joins the
     newly reached datasets with the edges, drops those reached before and
-    appends the rest as folder ``hops=<n>``, so earlier rounds are never
+    appends the rest as folder ``hops=<n>``, so earlier steps are never
     rewritten. The frontier is broadcast only while its measured size is at
     most ``broadcast_rows``.
     """
@@ -175,10 +175,10 @@ def reachable_from(
 def upstream_closure(edges: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Every dataset's transitive upstream ancestors with the shortest distance.
 
-    Semi-naive evaluation: each round extends only the pairs found in the
-    previous round by one edge and keeps pairs not seen before, so a pair is
+    Semi-naive evaluation: each step extends only the pairs found in the
+    previous step by one edge and keeps pairs not seen before, so a pair is
     produced at its shortest distance. A dataset on a cycle is its own
-    ancestor. Each round is appended to the shared folder as
+    ancestor. Each step is appended to the shared folder as
     ``distance=<n>``; the loop runs once per path length.
     """
     from auditline.session import new_workspace

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the receipt reports, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for the receipt reports, used by the tests."""
 
 LINEAGE_OUTCOMES_SQL = """
 SELECT msg_id, step, entity_urn, timezone('UTC', sent_at) AS sent_at, status_code,

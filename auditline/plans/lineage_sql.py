@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lineage jobs, used by the tests.
+"""Expected-result SQL (DuckDB dialect) for the lineage jobs, used by the tests.
 
 Each statement reads the tables as views named after them and states what
 the matching job returns, working from the raw log independently of the

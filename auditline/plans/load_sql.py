@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the load-side reports, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for the load-side reports, used by the tests."""
 
 PARTITION_MOVES_SQL = """
 SELECT o.co_id, o.partitionpath AS old_partition, '2026' AS new_partition

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the plan-log reports, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for the plan-log reports, used by the tests."""
 
 from auditline.plans.lineage_sql import PLANS_CTE
 
