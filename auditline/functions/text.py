@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Dataset URN: the platform prefix and environment suffix around '<db>.<table>'.
-URN_PREFIX = "urn:li:dataset:(urn:li:dataPlatform:hive,"
-URN_SUFFIX = ",PROD)"
+# Catalog text formats. <name>, <down>, <up> and <edges> mark where values go;
+# the spacing inside the edge item and the mutations is the catalog's own.
+DATASET_URN = "urn:li:dataset:(urn:li:dataPlatform:hive,<name>,PROD)"
 PLATFORM_URN = "urn:li:dataPlatform:hive"
+EDGE_ITEM = '{downstreamUrn: "<down>",upstreamUrn :  "<up>"}'
+REMOVE_MUTATION = "mutation updateLineage { updateLineage( input:{ edgesToAdd : [],edgesToRemove: [<edges>]})}"
+ADD_MUTATION = "mutation updateLineage { updateLineage( input:{ edgesToAdd : [<edges>],edgesToRemove: []})}"
+
+_SLOT = re.compile(r"<(\w+)>")
 
-# One lineage edge inside the mutation text, with the catalog's own spacing
-# (a space before the second colon and two after it).
-EDGE_ITEM_OPEN = '{downstreamUrn: "'
-EDGE_ITEM_MIDDLE = '",upstreamUrn :  "'
-EDGE_ITEM_CLOSE = '"}'
 
-# The lineage mutation around the comma-joined edge items.
-MUTATION_ADD_OPEN = "mutation updateLineage { updateLineage( input:{ edgesToAdd : ["
-MUTATION_ADD_CLOSE = "],edgesToRemove: []})}"
-MUTATION_REMOVE_OPEN = "mutation updateLineage { updateLineage( input:{ edgesToAdd : [],edgesToRemove: ["
-MUTATION_REMOVE_CLOSE = "]})}"
+def fill(template: str, **values: Column) -> Column:
+    """Concatenate a template's text with the given columns in its slots; null stays null."""
+    parts: list[Column] = []
+    pieces = _SLOT.split(template)
+    for i, piece in enumerate(pieces):
+        if i % 2:
+            parts.append(values[piece])
+        elif piece:
+            parts.append(F.lit(piece))
+    return F.concat(*parts)
 
 
 def dataset_urn(name: Column | str) -> Column:
     """URN of a ``db.table`` name; null stays null."""
-    return F.concat(F.lit(URN_PREFIX), _col(name), F.lit(URN_SUFFIX))
+    return fill(DATASET_URN, name=F.col(name) if isinstance(name, str) else name)
 
 
 def quoted_text(value: Column) -> Column:
@@ -34,20 +41,14 @@ def quoted_text(value: Column) -> Column:
 
 
 def edge_item(downstream_urn: Column, upstream_urn: Column) -> Column:
-    return F.concat(
-        F.lit(EDGE_ITEM_OPEN),
-        quoted_text(downstream_urn),
-        F.lit(EDGE_ITEM_MIDDLE),
-        quoted_text(upstream_urn),
-        F.lit(EDGE_ITEM_CLOSE),
-    )
+    return fill(EDGE_ITEM, down=quoted_text(downstream_urn), up=quoted_text(upstream_urn))
 
 
 def lineage_mutation(edge_text: Column, step: Column) -> Column:
     """Mutation text: step 0 removes the edges, step 1 adds them."""
-    return F.when(
-        step == 0, F.concat(F.lit(MUTATION_REMOVE_OPEN), edge_text, F.lit(MUTATION_REMOVE_CLOSE))
-    ).otherwise(F.concat(F.lit(MUTATION_ADD_OPEN), edge_text, F.lit(MUTATION_ADD_CLOSE)))
+    return F.when(step == 0, fill(REMOVE_MUTATION, edges=edge_text)).otherwise(
+        fill(ADD_MUTATION, edges=edge_text)
+    )
 
 
 def graphql_envelope(query: Column) -> Column:
@@ -55,7 +56,3 @@ def graphql_envelope(query: Column) -> Column:
     return F.to_json(
         F.struct(query.alias("query"), F.create_map().cast("map<string,string>").alias("variables"))
     )
-
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
