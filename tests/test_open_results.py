@@ -131,3 +131,23 @@ def test_company_profiles_count_filings(spark, sf001):
     assert sorted(r.uuid for r in result) == list(range(1, len(keys) + 1))
     for r in result:
         assert r.n_filings == filings.get(r.co_id, 0)
+
+
+def test_schema_upsert_and_graph_set_operations_are_idempotent(spark, sf001):
+    from auditline.operators import graph, schemas
+    from auditline.plans.schema_jobs import log_schema_records
+
+    records = log_schema_records(spark, sf001)
+    once = schemas.schema_upsert(read_table(spark, sf001, "schema_store"), records)
+    twice = schemas.schema_upsert(once, records)
+    assert sorted(once.collect()) == sorted(twice.collect())
+    stored = read_table(spark, sf001, "edge_store")
+    declared = read_table(spark, sf001, "declared_edges")
+    added = graph.add_edges(stored, graph.declared_edges_with(declared, "add"))
+    assert sorted(added.collect()) == sorted(graph.add_edges(added, graph.declared_edges_with(declared, "add")).collect())
+    removed = graph.remove_edges(stored, graph.declared_edges_with(declared, "remove"))
+    assert sorted(removed.collect()) == sorted(
+        graph.remove_edges(removed, graph.declared_edges_with(declared, "remove")).collect()
+    )
+    synced = graph.declared_edge_sync(stored, declared)
+    assert sorted(synced.collect()) == sorted(graph.declared_edge_sync(synced, declared).collect())
