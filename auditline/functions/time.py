@@ -13,7 +13,12 @@ LEGACY_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 # A complete date and time in the pattern's shape, fields possibly unpadded,
 # at the very start of the text.
 LEGACY_TIME_SHAPE = r"^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+"
-LEGACY_PARSER_SETTINGS = {"spark.sql.legacy.timeParserPolicy": "LEGACY"}
+# Lenient legacy parsing, reading time text as wall-clock time in UTC.
+LEGACY_PARSER_SETTINGS = {
+    "spark.sql.legacy.timeParserPolicy": "LEGACY",
+    "spark.sql.session.timeZone": "UTC",
+}
+MICROS_PER_DAY = 86_400_000_000
 
 
 @dataclass(frozen=True)
@@ -53,3 +58,8 @@ def parse_legacy_time(text: Column, pattern: str = LEGACY_TIME_PATTERN) -> Colum
     if pattern != LEGACY_TIME_PATTERN:
         return parsed
     return F.when(text.rlike(LEGACY_TIME_SHAPE), parsed)
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditline.functions.time import utc_date
+
 RECEIPT_SCHEMA = (
     "msg_id BIGINT, step INT, entity_urn STRING, status_code INT, response STRING, error STRING"
 )
@@ -188,7 +190,7 @@ def daily_rates(log: DataFrame) -> DataFrame:
     """Per UTC day and step: attempts, successes, exceptions and success ratio."""
     unique = log.select(*RECEIPT_COLUMNS).distinct()
     return (
-        unique.groupBy(F.to_date("sent_at").alias("day"), "step")
+        unique.groupBy(utc_date(F.col("sent_at")).alias("day"), "step")
         .agg(
             F.count(F.lit(1)).alias("n_attempts"),
             F.count_if(success(F.col("step"), F.col("status_code"))).alias("n_ok"),
