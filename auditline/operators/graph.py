@@ -218,3 +218,31 @@ def cycles(edges: DataFrame) -> DataFrame:
     return closure.where(F.col("dataset_urn") == F.col("ancestor_urn")).select(
         "dataset_urn", F.col("distance").alias("cycle_length")
     )
+
+
+# A well-formed dataset URN: hive platform, a db.table name without spaces, PROD environment.
+CANONICAL_URN = r"^urn:li:dataset:\(urn:li:dataPlatform:hive,[^,\s]+\.[^,\s]+,PROD\)$"
+
+
+def edge_audit(graph: DataFrame, supported: DataFrame) -> DataFrame:
+    """Stored edges with their issues: repeated, untrimmed, bad_urn, self_edge, unsupported.
+
+    ``supported`` holds the edges some plan derives. One row per distinct
+    stored edge with at least one issue: downstream_urn, upstream_urn,
+    n_copies and the list of issues in that order.
+    """
+    copies = graph.groupBy(*EDGE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    known = edge_set(supported).withColumn("_supported", F.lit(True))
+    joined = copies.join(known, list(EDGE_COLUMNS), "left")
+    down, up = F.col("downstream_urn"), F.col("upstream_urn")
+    checks = [
+        ("repeated", F.col("n_copies") > 1),
+        ("untrimmed", (down != F.trim(down)) | (up != F.trim(up))),
+        ("bad_urn", ~down.rlike(CANONICAL_URN) | ~up.rlike(CANONICAL_URN)),
+        ("self_edge", down == up),
+        ("unsupported", F.col("_supported").isNull()),
+    ]
+    issues = F.filter(
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull()
+    )
+    return joined.select(*EDGE_COLUMNS, "n_copies", issues.alias("issues")).where(F.size("issues") > 0)

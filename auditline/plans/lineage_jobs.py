@@ -187,3 +187,9 @@ def run_lineage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, _log(spark, tables_dir), _graph(spark, tables_dir), new_workspace(spark, "lineage")
     )
     return out["graph"]
+
+
+def audit_stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored edges with hygiene issues, including edges no plan in the log supports."""
+    edges = lineage.lineage_edges(_facts(spark, tables_dir))
+    return graph.edge_audit(_graph(spark, tables_dir), edges)

@@ -179,3 +179,24 @@ TARGET_STATE_SQL = PLANS_CTE + """
 SELECT entity_urn, max(msg_id) AS latest_msg_id, count(*) AS n_plans
 FROM facts WHERE target IS NOT NULL GROUP BY entity_urn
 """
+
+EDGE_AUDIT_SQL = PLANS_CTE + """
+, copies AS (SELECT downstream_urn, upstream_urn, count(*) AS n_copies FROM edge_store GROUP BY ALL),
+supported AS (SELECT DISTINCT downstream_urn, upstream_urn FROM edges),
+checked AS (
+  SELECT c.downstream_urn, c.upstream_urn, c.n_copies,
+    list_filter([
+      CASE WHEN c.n_copies > 1 THEN 'repeated' END,
+      CASE WHEN c.downstream_urn <> trim(c.downstream_urn) OR c.upstream_urn <> trim(c.upstream_urn)
+           THEN 'untrimmed' END,
+      CASE WHEN NOT regexp_full_match(c.downstream_urn, 'urn:li:dataset:\\(urn:li:dataPlatform:hive,[^,\\s]+\\.[^,\\s]+,PROD\\)')
+             OR NOT regexp_full_match(c.upstream_urn, 'urn:li:dataset:\\(urn:li:dataPlatform:hive,[^,\\s]+\\.[^,\\s]+,PROD\\)')
+           THEN 'bad_urn' END,
+      CASE WHEN c.downstream_urn = c.upstream_urn THEN 'self_edge' END,
+      CASE WHEN s.downstream_urn IS NULL THEN 'unsupported' END
+    ], lambda x: x IS NOT NULL) AS issues
+  FROM copies c LEFT JOIN supported s
+    ON c.downstream_urn = s.downstream_urn AND c.upstream_urn = s.upstream_urn
+)
+SELECT * FROM checked WHERE len(issues) > 0
+"""
