@@ -7,7 +7,7 @@ shuffle, and a wide plan costs only its own task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditline.functions.text import PLATFORM_URN
@@ -172,14 +172,15 @@ def schema_requests(records: DataFrame) -> DataFrame:
 def schema_drift(records: DataFrame) -> DataFrame:
     """Field paths added and removed between consecutive records of each dataset.
 
-    The previous record is found on a narrow (entity_urn, msg_id) projection;
-    the field lists of both records are then joined back by msg_id, which
-    spreads evenly, so a dataset with many records only concentrates small
-    rows.
+    The previous record is found on the narrow (entity_urn, msg_id)
+    projection with ``previous_in_key``, which splits a dataset with many
+    records over several tasks; the field lists of both records are then
+    joined back by msg_id, which spreads evenly.
     """
+    from auditline.operators.sequence import previous_in_key
+
     keys = records.select("entity_urn", "msg_id")
-    order = Window.partitionBy("entity_urn").orderBy("msg_id")
-    pairs = keys.withColumn("prev_msg_id", F.lag("msg_id").over(order)).where(
+    pairs = previous_in_key(keys, "entity_urn", "msg_id", "prev_msg_id").where(
         F.col("prev_msg_id").isNotNull()
     )
     paths = records.select(
