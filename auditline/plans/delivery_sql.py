@@ -1,5 +1,7 @@
 """Expected-result SQL (DuckDB dialect) for the receipt reports, used by the tests."""
 
+from auditline.plans.lineage_sql import PLANS_CTE
+
 LINEAGE_OUTCOMES_SQL = """
 SELECT msg_id, step, entity_urn, timezone('UTC', sent_at) AS sent_at, status_code,
   CASE WHEN status_code IS NULL THEN 'exception' WHEN status_code = 200 THEN 'ok'
@@ -50,3 +52,17 @@ SELECT CAST(timezone('UTC', sent_at) AS DATE) AS day, step, count(*) AS n_attemp
        count(*) FILTER (WHERE ok) / count(*) AS ok_ratio
 FROM marked GROUP BY ALL
 """
+
+UNACKNOWLEDGED_SQL = PLANS_CTE + """
+, plan_targets AS (SELECT msg_id, entity_urn FROM facts WHERE target IS NOT NULL),
+additions AS (
+  SELECT msg_id, status_code, error,
+         row_number() OVER (PARTITION BY msg_id ORDER BY sent_at DESC) AS rn,
+         count(*) OVER (PARTITION BY msg_id) AS n_attempts
+  FROM (SELECT DISTINCT * FROM delivery_log WHERE step = 1)
+)
+SELECT t.msg_id, t.entity_urn, coalesce(a.n_attempts, 0) AS n_attempts,
+       a.status_code AS last_status, a.error AS last_error
+FROM plan_targets t LEFT JOIN additions a ON a.msg_id = t.msg_id AND a.rn = 1
+WHERE t.msg_id NOT IN (SELECT msg_id FROM delivery_log WHERE step = 1 AND status_code = 200)
+"""
