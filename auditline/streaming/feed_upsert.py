@@ -1,12 +1,16 @@
 """Continuous upsert of the company feed into the audited store.
 
+The store is kept as Parquet partitioned by ``bucket`` (a hash of co_id).
 Each micro-batch: rows without a key go to quarantine; the batch is enriched
 as a load with its own load time and reduced to the newest version per
-company; it is merged with the current store, newest (extracted_at,
-load_batch) winning whatever the arrival order; the merged store is written
-as a new version. Versions are folders ``store/version=<batch_id>`` and a
-commit row is appended after each, so a replayed batch rebuilds its version
-from the same base and nothing is applied twice.
+company; only the buckets those companies fall in are read, merged (newest
+(extracted_at, load_batch) wins whatever the arrival order), written to a
+staging folder, and then replace their buckets in the store. Other buckets
+are not touched.
+
+The merge is idempotent: merging the same rows again leaves every winner in
+place, so a batch replayed after a failure, even one that stopped halfway
+through replacing buckets, ends in the same state.
 """
 
 from __future__ import annotations
@@ -18,27 +22,78 @@ from pyspark.sql import functions as F
 
 from auditline.functions.time import load_clock
 from auditline.operators.audit import enrich_latest
-from auditline.operators.dedup import latest_per_key
-from auditline.session import new_workspace
+from auditline.session import materialize, new_workspace
 from auditline.sources.tables import read_table, stream_table
 from auditline.streaming.sinks import path_exists, run_to_end, write_batch
 
 ORIGIN = "from_store"
+BUCKET = "bucket"
 FEED_VERSION = ["extracted_at", "load_batch"]
+DEFAULT_BUCKETS = 64
 
 
-def _committed_versions(spark: SparkSession, commits_dir: str) -> list[int]:
-    if not path_exists(spark, commits_dir):
-        return []
-    return [r[0] for r in spark.read.parquet(commits_dir).select("version").distinct().collect()]
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("co_id")), F.lit(buckets)).cast("int")
 
 
-def current_store(spark: SparkSession, out_dir: str, initial: DataFrame, before: int | None = None) -> DataFrame:
-    """The latest committed store version (below ``before`` if given), or the initial store."""
-    versions = [v for v in _committed_versions(spark, f"{out_dir}/commits") if before is None or v < before]
-    if not versions:
-        return initial.withColumn(ORIGIN, F.lit(True))
-    return spark.read.parquet(f"{out_dir}/store/version={max(versions)}")
+def _write_buckets(df: DataFrame, store_dir: str) -> None:
+    """Replace the buckets present in ``df``; rows arrive clustered, one file per bucket."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(store_dir)
+    )
+
+
+def initialise_store(spark: SparkSession, out_dir: str, initial: DataFrame, buckets: int) -> None:
+    """Write the starting store once; a marker written afterwards makes this a no-op later."""
+    marker = f"{out_dir}/initialised"
+    if path_exists(spark, marker):
+        return
+    start = initial.withColumn(ORIGIN, F.lit(True)).withColumn(BUCKET, _bucket(buckets))
+    _write_buckets(start.repartition(BUCKET), f"{out_dir}/store")
+    spark.createDataFrame([(buckets,)], "buckets INT").write.mode("overwrite").parquet(marker)
+
+
+def current_store(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The store as it stands: business and audit columns plus ``from_store``."""
+    return spark.read.parquet(f"{out_dir}/store").drop(BUCKET)
+
+
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, out_dir: str, columns: list[str], buckets: int,
+    load_time: dt.datetime, batch_id: int,
+) -> None:
+    """Quarantine, enrich and merge one batch of feed rows into the touched buckets."""
+    write_batch(batch.where(F.col("co_id").isNull()), f"{out_dir}/quarantine", batch_id)
+    keyed = batch.where(F.col("co_id").isNotNull())
+    if keyed.isEmpty():
+        return
+    incoming = (
+        enrich_latest(keyed, "co_id", FEED_VERSION, load_clock(load_time))
+        .select(*columns)
+        .withColumn(ORIGIN, F.lit(False))
+        .withColumn(BUCKET, _bucket(buckets))
+    )
+    incoming = materialize(incoming, "feed_incoming")
+    touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+    base = spark.read.parquet(f"{out_dir}/store").where(F.col(BUCKET).isin(touched))
+    # On equal versions the row already in the store stays, so a replay changes nothing.
+    both = base.withColumn("_kept", F.lit(True)).unionByName(incoming.withColumn("_kept", F.lit(False)))
+    columns = [c for c in both.columns if c != "_kept"]
+    ordering = F.struct(*[F.col(c) for c in [*FEED_VERSION, ORIGIN, "_kept"]])
+    # At most two rows per company meet here (stored and newest incoming), so
+    # clustering by bucket once serves both the merge and the per-bucket write.
+    merged = (
+        both.repartition(BUCKET)
+        .groupBy(BUCKET, "co_id")
+        .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), ordering).alias("_w"))
+        .select("_w.*")
+    )
+    staging = f"{new_workspace(spark, 'feed_merged')}/buckets"
+    merged.write.partitionBy(BUCKET).parquet(staging)
+    _write_buckets(spark.read.parquet(staging), f"{out_dir}/store")
 
 
 def start_feed_upsert(
@@ -49,8 +104,10 @@ def start_feed_upsert(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     clock=None,
+    buckets: int = DEFAULT_BUCKETS,
 ):
     """Start the upsert stream; ``clock`` returns each batch's load time (default: now)."""
+    initialise_store(spark, out_dir, initial_store, buckets)
     feed = stream_table(spark, source_dir, "company_feed", max_files_per_trigger)
     columns = initial_store.columns
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
@@ -58,19 +115,7 @@ def start_feed_upsert(
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(batch.where(F.col("co_id").isNull()), f"{out_dir}/quarantine", batch_id)
-            keyed = batch.where(F.col("co_id").isNotNull())
-            base = current_store(spark, out_dir, initial_store, before=batch_id)
-            if keyed.isEmpty():
-                merged = base
-            else:
-                incoming = enrich_latest(keyed, "co_id", FEED_VERSION, load_clock(clock())).select(*columns)
-                both = base.unionByName(incoming.withColumn(ORIGIN, F.lit(False)))
-                merged = latest_per_key(both, "co_id", [*FEED_VERSION, ORIGIN])
-            merged.write.mode("overwrite").parquet(f"{out_dir}/store/version={batch_id}")
-            spark.createDataFrame([(batch_id,)], "version BIGINT").write.mode("append").parquet(
-                f"{out_dir}/commits"
-            )
+            merge_batch(spark, batch, out_dir, columns, buckets, clock(), batch_id)
         finally:
             batch.unpersist()
 
@@ -93,4 +138,4 @@ def stream_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = new_workspace(spark, "feed_upsert")
     initial = read_table(spark, tables_dir, "company_ods")
     run_to_end(start_feed_upsert(spark, tables_dir, initial, f"{ws}/out", f"{ws}/checkpoint"))
-    return current_store(spark, f"{ws}/out", initial).select(*BUSINESS_COLUMNS, ORIGIN)
+    return current_store(spark, f"{ws}/out").select(*BUSINESS_COLUMNS, ORIGIN)

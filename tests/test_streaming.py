@@ -90,7 +90,7 @@ def test_feed_upsert_newest_version_wins_whatever_the_arrival_order(spark, sf001
     run_to_end(start_feed_upsert(spark, landing, store, out, ck))
     _land(files, landing, "company_feed", 1, len(files))
     run_to_end(start_feed_upsert(spark, landing, store, out, ck, max_files_per_trigger=1))
-    result = current_store(spark, out, store)
+    result = current_store(spark, out)
     keyed = feed.where(F.col("co_id").isNotNull()).select("co_id", "extracted_at", "load_batch")
     best = keyed.unionByName(store.select("co_id", "extracted_at", "load_batch")).groupBy("co_id").agg(
         F.max(F.struct("extracted_at", "load_batch")).alias("v")
@@ -124,3 +124,19 @@ def test_run_windows_count_every_event_across_restarts(spark, sf001, scratch_dir
         .collect()
     )
     assert got == want
+
+
+def test_replaying_a_feed_batch_changes_nothing(spark, sf001, scratch_dir):
+    import datetime as dt
+
+    from auditline.streaming.feed_upsert import initialise_store, merge_batch
+
+    store = read_table(spark, sf001, "company_ods")
+    feed = read_table(spark, sf001, "company_feed")
+    out = f"{scratch_dir}/out"
+    initialise_store(spark, out, store, 8)
+    when = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+    merge_batch(spark, feed, out, store.columns, 8, when, 0)
+    once = sorted(current_store(spark, out).collect())
+    merge_batch(spark, feed, out, store.columns, 8, when + dt.timedelta(days=1), 0)
+    assert sorted(current_store(spark, out).collect()) == once
