@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from auditline.operators.lineage import lineage_edges
 from auditline.operators.plans import parsed_plans, plan_facts
