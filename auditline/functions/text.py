@@ -41,6 +41,7 @@ def quoted_text(value: Column) -> Column:
 
 
 def edge_item(downstream_urn: Column, upstream_urn: Column) -> Column:
+    """One edge in the catalog's edge text, URNs escaped."""
     return fill(EDGE_ITEM, down=quoted_text(downstream_urn), up=quoted_text(upstream_urn))
 
 

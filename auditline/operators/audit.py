@@ -30,6 +30,7 @@ def require_rows(df: DataFrame) -> DataFrame:
 
 
 def audit_columns(df: DataFrame, clock: LoadClock) -> DataFrame:
+    """Add the load time as create and update text, and status 1."""
     return df.withColumns(
         {
             "data_createtime": F.lit(clock.text),
@@ -40,10 +41,12 @@ def audit_columns(df: DataFrame, clock: LoadClock) -> DataFrame:
 
 
 def version_stamp(df: DataFrame, clock: LoadClock) -> DataFrame:
+    """Add ts, the load time in epoch milliseconds."""
     return df.withColumn("ts", F.lit(clock.epoch_ms).cast("long"))
 
 
 def year_partition(df: DataFrame, clock: LoadClock) -> DataFrame:
+    """Add partitionpath, the year of the load."""
     return df.withColumn("partitionpath", F.lit(clock.year))
 
 

@@ -120,6 +120,7 @@ def success(step: Column, status: Column) -> Column:
 
 
 def lineage_outcome(status: Column) -> Column:
+    """Outcome of one lineage receipt's status code."""
     return (
         F.when(status.isNull(), F.lit("exception"))
         .when(status == 200, F.lit("ok"))

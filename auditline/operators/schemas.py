@@ -79,6 +79,7 @@ def unresolved_columns(parsed: DataFrame) -> DataFrame:
 
 
 def field_struct(pos: Column, column_name: Column, native_type: Column) -> Column:
+    """One schema field from a position, column name and native type."""
     return F.struct(
         pos.cast("int").alias("pos"),
         column_name.alias("field_path"),

@@ -19,26 +19,32 @@ def _receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_lineage_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lineage receipts classified as ok, server_error, unknown or exception."""
     return delivery.lineage_outcomes(_receipts(spark, tables_dir))
 
 
 def classify_schema_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schema receipts as ok, failed with the code, or exception with the message."""
     return delivery.schema_outcomes(_receipts(spark, tables_dir))
 
 
 def reduce_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last answer per request with its number of distinct attempts."""
     return delivery.latest_receipts(_receipts(spark, tables_dir))
 
 
 def list_retry_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose last attempt did not succeed, to be sent again."""
     return delivery.retry_queue(_receipts(spark, tables_dir))
 
 
 def report_daily_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and request kind: attempts, successes, exceptions, success ratio."""
     return delivery.daily_rates(_receipts(spark, tables_dir))
 
 
 def find_unacknowledged_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plans with a target whose edge addition was never answered with 200."""
     targets = lineage.write_target(plan_facts(read_table(spark, tables_dir, "plan_log")))
     return delivery.unacknowledged(targets, _receipts(spark, tables_dir))
 
@@ -51,11 +57,13 @@ def publish_to(requests: DataFrame, transport: delivery.TransportFactory, receip
 
 
 def lineage_requests_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The remove and add lineage requests of every plan in the log."""
     facts = plan_facts(read_table(spark, tables_dir, "plan_log"))
     return lineage.lineage_requests(lineage.edge_list(facts))
 
 
 def schema_requests_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The schema upsert proposals of every schema record in the log."""
     return schema_requests(log_schema_records(spark, tables_dir))
 
 
@@ -72,4 +80,5 @@ def declared_edge_requests(declared: DataFrame) -> DataFrame:
 
 
 def declared_requests_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One add request per hand-declared edge addition."""
     return declared_edge_requests(read_table(spark, tables_dir, "declared_edges"))

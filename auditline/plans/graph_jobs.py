@@ -28,4 +28,5 @@ def stored_upstream_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_lineage_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Datasets on a cycle of the stored graph with the shortest cycle length."""
     return graph.cycles(read_table(spark, tables_dir, "edge_store"))

@@ -87,6 +87,7 @@ def derive_lineage_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def render_edge_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plan with a target: its entity URN and comma-joined edge text."""
     return lineage.edge_list(_facts(spark, tables_dir))
 
 
@@ -117,6 +118,7 @@ def refresh_accumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_stale_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored edges that the latest clean plan of their target no longer lists."""
     facts = _facts(spark, tables_dir, reused=True)
     return graph.stale_edges(_graph(spark, tables_dir), facts, lineage.lineage_edges(facts))
 
@@ -131,6 +133,7 @@ def _declared(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def add_declared_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored graph united with every hand-declared addition, as a set."""
     return graph.add_edges(
         graph.edge_set(_graph(spark, tables_dir)),
         graph.declared_edges_with(_declared(spark, tables_dir), "add"),
@@ -138,6 +141,7 @@ def add_declared_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_declared_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored graph without the hand-declared withdrawals."""
     return graph.remove_edges(
         _graph(spark, tables_dir), graph.declared_edges_with(_declared(spark, tables_dir), "remove")
     )

@@ -62,6 +62,7 @@ def ods_load(
 
 
 def feed_source_sql() -> str:
+    """Source query of the feed load: every feed row with a key."""
     return "SELECT * FROM company_feed WHERE co_id IS NOT NULL"
 
 
@@ -138,6 +139,7 @@ def parse_founding_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows with a key."""
     return read_table(spark, tables_dir, "company_feed").where(F.col("co_id").isNotNull())
 
 
@@ -208,6 +210,7 @@ def partition_moves(store: DataFrame, feed: DataFrame, load_time: dt.datetime) -
 
 
 def list_partition_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored companies a merge at the fixed later load time would move to a new year."""
     return partition_moves(
         read_table(spark, tables_dir, "company_ods"),
         read_table(spark, tables_dir, "company_feed"),
@@ -229,6 +232,7 @@ def partition_audit(store: DataFrame) -> DataFrame:
 
 
 def audit_store_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year partition of the stored table: rows, loads, key range, rows without a name."""
     return partition_audit(read_table(spark, tables_dir, "company_ods"))
 
 
@@ -263,6 +267,7 @@ def change_capture(store: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def capture_company_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's newest feed version against the store: new, changed or unchanged."""
     return change_capture(
         read_table(spark, tables_dir, "company_ods"), read_table(spark, tables_dir, "company_feed")
     )

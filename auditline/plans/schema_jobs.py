@@ -18,47 +18,58 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_target(parsed: DataFrame, sinks: tuple[str, ...] = DEFAULT_SINKS) -> DataFrame:
+    """Parsed plans with their accepted target and its URN."""
     target = F.when(F.col("valid"), plan_target(F.col("plan"), sinks))
     return parsed.withColumn("target", target).withColumn("entity_urn", dataset_urn(F.col("target")))
 
 
 def list_type_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each parsed plan's type ids and type names, in dictionary order."""
     return schemas.type_dictionary(_parsed(spark, tables_dir))
 
 
 def list_root_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each parsed plan's underived attributes with their original positions."""
     return schemas.root_attributes(_parsed(spark, tables_dir))
 
 
 def list_resolved_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each parsed plan's columns with their type names, in dictionary then attribute order."""
     return schemas.resolve_columns(_parsed(spark, tables_dir))
 
 
 def list_unresolved_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Root attributes whose type id is missing from their plan's dictionary."""
     return schemas.unresolved_columns(_parsed(spark, tables_dir))
 
 
 def list_schema_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolved columns as schema fields with path, type, type class and description."""
     return schemas.schema_fields(schemas.resolve_columns(_parsed(spark, tables_dir)))
 
 
 def log_schema_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One schema record per plan with a target and resolved columns."""
     return schemas.schema_records(with_target(_parsed(spark, tables_dir)))
 
 
 def upsert_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored schemas with each dataset's latest record from the log."""
     return schemas.schema_upsert(read_table(spark, tables_dir, "schema_store"), log_schema_records(spark, tables_dir))
 
 
 def build_schema_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each schema record as a dataset upsert proposal."""
     return schemas.schema_requests(log_schema_records(spark, tables_dir))
 
 
 def detect_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field paths added and removed between consecutive records of a dataset."""
     return schemas.schema_drift(log_schema_records(spark, tables_dir))
 
 
 def compare_with_schema_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dataset's latest logged schema against the stored one: new, changed or same."""
     return schemas.schema_store_diff(log_schema_records(spark, tables_dir), read_table(spark, tables_dir, "schema_store"))
 
 
@@ -87,6 +98,7 @@ def schema_job(
 
 
 def run_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the schema job on the tables; return the new schema table as registered."""
     out = schema_job(
         spark,
         read_table(spark, tables_dir, "plan_log"),

@@ -48,6 +48,7 @@ TABLE_SCHEMAS: dict[str, str] = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of ``<name>.parquet`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

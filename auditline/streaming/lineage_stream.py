@@ -55,6 +55,7 @@ def start_lineage_stream(
 
 
 def stream_lineage_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the edge stream over the log's files to the end; return the edges written."""
     ws = new_workspace(spark, "lineage_stream")
     run_to_end(start_lineage_stream(spark, tables_dir, f"{ws}/out", f"{ws}/checkpoint"))
     return read_batches(spark, f"{ws}/out/edges", EDGE_SCHEMA)
@@ -78,6 +79,7 @@ def start_reject_stream(
 
 
 def stream_plan_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the reject stream over the log's files to the end; return the quarantine sink."""
     ws = new_workspace(spark, "reject_stream")
     run_to_end(start_reject_stream(spark, tables_dir, f"{ws}/rejects", f"{ws}/checkpoint"))
     return spark.read.schema(REJECT_SCHEMA).parquet(f"{ws}/rejects")
@@ -108,6 +110,7 @@ def start_target_state_stream(
 
 
 def stream_latest_target_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the per-target state stream to the end; return the current state table."""
     ws = new_workspace(spark, "target_state")
     run_to_end(start_target_state_stream(spark, tables_dir, f"{ws}/state", f"{ws}/checkpoint"))
     return read_latest(spark, f"{ws}/state", ["entity_urn"], TARGET_STATE_SCHEMA)
@@ -148,6 +151,7 @@ def start_run_window_stream(
 
 
 def stream_run_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the hourly run-window stream to the end; return the current windows."""
     ws = new_workspace(spark, "run_windows")
     run_to_end(start_run_window_stream(spark, tables_dir, f"{ws}/state", f"{ws}/checkpoint"))
     return read_latest(spark, f"{ws}/state", ["window_start"], WINDOW_SCHEMA)

@@ -9,6 +9,7 @@ BATCH_COLUMN = "batch_id"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any file system Spark can reach."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
