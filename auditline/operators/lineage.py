@@ -15,6 +15,20 @@ from auditline.operators.plans import read_source
 EDGE_COLUMNS = ("downstream_urn", "upstream_urn")
 
 
+def positions(array, pos: str, value: str):
+    """(pos, value) generator for an array column, for use with ``select`` then ``dropped_empty``.
+
+    The outer form keeps the optimizer from adding a filter that would
+    compute the array a second time; ``dropped_empty`` removes the null row
+    an empty or null array yields.
+    """
+    return F.posexplode_outer(array).alias(pos, value)
+
+
+def dropped_empty(df: DataFrame, pos: str = "pos") -> DataFrame:
+    return df.where(F.col(pos).isNotNull())
+
+
 def write_target(facts: DataFrame) -> DataFrame:
     """msg_id, target (``db.table``) and entity_urn of every plan that names an accepted target."""
     return facts.where(F.col("target").isNotNull()).select("msg_id", "target", "entity_urn")
@@ -29,18 +43,15 @@ def read_sources(parsed: DataFrame) -> DataFrame:
 
 def distinct_source_rows(facts: DataFrame) -> DataFrame:
     """One row per valid plan and distinct named source: msg_id, pos (0.. gapless), source."""
-    return facts.where(F.col("valid")).select(
-        "msg_id", F.posexplode(F.col("sources")).alias("pos", "source")
-    )
+    return dropped_empty(facts.where(F.col("valid")).select("msg_id", positions(F.col("sources"), "pos", "source")))
 
 
 def lineage_edges(facts: DataFrame) -> DataFrame:
     """Edges target -> each distinct source, per plan with a target; self-edges stay."""
-    return facts.where(F.col("target").isNotNull()).select(
-        "msg_id",
-        F.posexplode(F.col("sources")).alias("pos", "source"),
-        "entity_urn",
-    ).select(
+    exploded = facts.where(F.col("target").isNotNull()).select(
+        "msg_id", positions(F.col("sources"), "pos", "source"), "entity_urn"
+    )
+    return dropped_empty(exploded).select(
         "msg_id",
         "pos",
         F.col("entity_urn").alias("downstream_urn"),

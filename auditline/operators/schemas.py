@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from auditline.functions.text import PLATFORM_URN
 from auditline.functions.types import type_class
+from auditline.operators.lineage import dropped_empty, positions
 
 FIELD_NAMES = ("pos", "field_path", "native_type", "type_class", "description")
 RECORD_COLUMNS = (
@@ -61,9 +62,10 @@ def resolved_columns(plan: Column) -> Column:
 
 def resolve_columns(parsed: DataFrame) -> DataFrame:
     """msg_id, pos (0.. gapless), column_name, native_type for every valid plan."""
-    return parsed.where(F.col("valid")).select(
-        "msg_id", F.posexplode(resolved_columns(F.col("plan"))).alias("pos", "c")
-    ).select("msg_id", "pos", "c.column_name", "c.native_type")
+    exploded = parsed.where(F.col("valid")).select(
+        "msg_id", positions(resolved_columns(F.col("plan")), "pos", "c")
+    )
+    return dropped_empty(exploded).select("msg_id", "pos", "c.column_name", "c.native_type")
 
 
 def unresolved_columns(parsed: DataFrame) -> DataFrame:
