@@ -115,7 +115,12 @@ def schema_records(parsed_with_target: DataFrame, platform: str = PLATFORM_URN)
 
     Input: parsed plans with ``target`` and ``entity_urn`` columns.
     """
-    records = parsed_with_target.where(F.col("valid") & F.col("target").isNotNull()).select(
+    # The field array comes out of a one-element generator so the size filter
+    # below reads it instead of recomputing it.
+    built = parsed_with_target.where(F.col("valid") & F.col("target").isNotNull()).select(
+        "entity_urn", "msg_id", "target", F.explode(F.array(plan_fields(F.col("plan")))).alias("fields")
+    )
+    return built.where(F.size("fields") > 0).select(
         "entity_urn",
         "msg_id",
         F.col("target").alias("schema_name"),
@@ -123,9 +128,8 @@ def schema_records(parsed_with_target: DataFrame, platform: str = PLATFORM_URN)
         F.lit(0).cast("long").alias("version"),
         F.lit("").alias("hash"),
         F.lit("").alias("raw_schema"),
-        plan_fields(F.col("plan")).alias("fields"),
+        "fields",
     )
-    return records.where(F.size("fields") > 0)
 
 
 def schema_upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
