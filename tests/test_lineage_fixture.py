@@ -122,3 +122,14 @@ def test_quotes_and_backslashes_are_escaped_in_edge_text(spark):
     assert 'we\\"ird\\\\name' in text
     body = json.loads(lineage.lineage_requests(lineage.edge_list(plan_facts(log))).first().body)
     assert 'we\\"ird\\\\name' in body["query"]
+
+
+def test_declared_edge_added_twice_and_removed_twice(spark):
+    edge = [(fx.urn("dwd.company"), fx.urn("ods.company"))]
+    schema = "downstream_urn STRING, upstream_urn STRING"
+    empty = spark.createDataFrame([], schema)
+    one = spark.createDataFrame(edge, schema)
+    twice = graph.add_edges(graph.add_edges(empty, one), one)
+    assert twice.collect() == [tuple(edge[0])]
+    gone = graph.remove_edges(graph.remove_edges(twice, one), one)
+    assert gone.count() == 0
