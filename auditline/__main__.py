@@ -14,14 +14,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from auditline.plans import delivery_jobs, graph_jobs, lineage_jobs, loads, reports, schema_jobs
+from auditline.plans import delivery_jobs, graph_jobs, lineage_jobs, loads, reports, schema_jobs, tracking
 from auditline.streaming import feed_upsert, lineage_stream
 
 JOBS = {
     "load-company-store": loads.load_company_store,
     "load-company-profiles": loads.load_company_profiles,
     "load-filings": loads.load_filings,
-    "tracked-load": loads.load_company_store_tracked,
+    "tracked-load": tracking.load_company_store_tracked,
     "upsert-company-store": loads.upsert_company_store,
     "partition-moves": loads.list_partition_moves,
     "change-capture": loads.capture_company_changes,

@@ -8,17 +8,14 @@ year-partitioned Parquet table and registers it in the catalog.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from auditline.functions.time import LEGACY_PARSER_SETTINGS, load_clock, parse_legacy_time
 from auditline.operators.audit import enrich_latest, row_fingerprint
 from auditline.operators.dedup import global_upsert, latest_per_key
 from auditline.operators.numbering import surrogate_key
-from auditline.operators.plans import PLAN_HEADER, TARGET_DB_KEY, TARGET_TABLE_KEY
 from auditline.operators.tables import save_table
 from auditline.session import new_workspace, session_conf
 from auditline.sources.tables import read_table, register_tables, sql_source
@@ -310,86 +307,3 @@ def quarantine_company_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         load_time=FIRST_LOAD_TIME, tie_break=tuple(FEED_VERSION),
     )
     return spark.read.parquet(f"{ws}/quarantine").select("co_id", "reason", "n_rows")
-
-
-def _spark_type_name(data_type: T.DataType) -> str:
-    value = data_type.jsonValue()
-    return value if isinstance(value, str) else data_type.typeName()
-
-
-def load_message(
-    msg_id: int, target: str, sources: list[str], schema: T.StructType, received_at: dt.datetime
-) -> tuple[int, dt.datetime, str]:
-    """A plan message describing a finished load: parquet sink, target, sources, written columns."""
-    db, table = target.split(".", 1)
-    type_names = sorted({_spark_type_name(f.dataType) for f in schema.fields})
-    type_ids = {name: f"type-{i}" for i, name in enumerate(type_names)}
-    reads = []
-    for source in sources:
-        sdb, stable = source.split(".", 1)
-        reads.append({"params": {"table": {"identifier": {"database": sdb, "table": stable}}}})
-    document = {
-        "id": f"load-{msg_id}",
-        "name": "auditline.tracked_load",
-        "operations": {
-            "write": {
-                "extra": {"destinationType": "parquet"},
-                "params": {TARGET_DB_KEY: db, TARGET_TABLE_KEY: table},
-            },
-            "reads": reads,
-        },
-        "attributes": [
-            {"id": f"attr-{i}", "name": f.name, "dataType": type_ids[_spark_type_name(f.dataType)]}
-            for i, f in enumerate(schema.fields)
-        ],
-        "extraInfo": {
-            "appName": "auditline.tracked_load",
-            "dataTypes": [{"id": i, "name": n} for n, i in type_ids.items()],
-        },
-    }
-    return msg_id, received_at, PLAN_HEADER + json.dumps(document, ensure_ascii=False)
-
-
-def tracked_load(
-    spark: SparkSession,
-    source: str | DataFrame,
-    key: str,
-    path: str,
-    table: str,
-    sources: list[str],
-    plan_log: DataFrame,
-    log_path: str,
-    load_time: dt.datetime | None = None,
-    tie_break: tuple[str, ...] = (),
-) -> DataFrame:
-    """Run ``ods_load`` and, only after the write succeeds, append one plan message to the log.
-
-    The message id is one more than the log's largest. The message has a
-    ``parquet`` sink, so lineage jobs read it with ``sinks=('hudi', 'parquet')``.
-    Returns the appended row.
-    """
-    loaded = ods_load(spark, source, key, path, table, load_time, tie_break)
-    top = plan_log.agg(F.max("msg_id")).first()[0]
-    msg_id = (top or 0) + 1
-    row = load_message(msg_id, table, sources, loaded.schema, dt.datetime.now(dt.timezone.utc))
-    message = spark.createDataFrame([row], "msg_id BIGINT, received_at TIMESTAMP, data STRING")
-    message.write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path).where(F.col("msg_id") == msg_id).select("msg_id", "data")
-
-
-def load_company_store_tracked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the feed into ``ods.company_store`` and log the load as a plan message."""
-    register_tables(spark, tables_dir, "company_feed")
-    ws = new_workspace(spark, "tracked_load")
-    return tracked_load(
-        spark,
-        feed_source_sql(),
-        key="co_id",
-        path=f"{ws}/company_store",
-        table="ods.company_store",
-        sources=["src.company_feed"],
-        plan_log=read_table(spark, tables_dir, "plan_log"),
-        log_path=f"{ws}/plan_log",
-        load_time=FIRST_LOAD_TIME,
-        tie_break=tuple(FEED_VERSION),
-    )

@@ -152,7 +152,7 @@ def test_enrich_latest_equals_numbering_every_row_then_dedup(spark):
 def test_tracked_load_logs_a_message_that_parses_back(spark, scratch_dir):
     from auditline.operators.plans import parsed_plans, plan_facts
     from auditline.operators.schemas import resolve_columns
-    from auditline.plans.loads import tracked_load
+    from auditline.plans.tracking import tracked_load
 
     source = spark.createDataFrame(
         [(1, "a", decimal.Decimal("2.50")), (1, "b", decimal.Decimal("3.00")), (2, "c", None)],
@@ -176,7 +176,7 @@ def test_tracked_load_logs_a_message_that_parses_back(spark, scratch_dir):
 
 
 def test_failed_load_logs_nothing(spark, scratch_dir):
-    from auditline.plans.loads import tracked_load
+    from auditline.plans.tracking import tracked_load
 
     log = spark.createDataFrame([(41, dt.datetime(2025, 1, 1), "x")], "msg_id BIGINT, received_at TIMESTAMP, data STRING")
     with pytest.raises(EmptySourceError):
