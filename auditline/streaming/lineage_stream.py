@@ -9,7 +9,7 @@ from auditline.operators.lineage import lineage_edges, plan_rejects
 from auditline.operators.plans import DEFAULT_SINKS, plan_facts, run_events
 from auditline.session import new_workspace
 from auditline.sources.tables import stream_table
-from auditline.streaming.sinks import read_batches, read_latest, run_to_end, write_batch
+from auditline.streaming.sinks import merge_updates, read_batches, read_current, run_to_end, write_batch
 
 EDGE_SCHEMA = "msg_id BIGINT, pos INT, downstream_urn STRING, upstream_urn STRING"
 REJECT_SCHEMA = "msg_id BIGINT, reason STRING"
@@ -92,7 +92,7 @@ def start_target_state_stream(
     """Keep, per target URN, the latest plan msg_id and the plan count, in update mode.
 
     The aggregation state lives in the checkpoint; each batch's changed rows
-    are written to ``state_dir`` and ``read_latest`` gives the current table.
+    are merged into the versioned table in ``state_dir`` (``read_current``).
     """
     facts = plan_facts(stream_table(spark, source_dir, "plan_log", max_files_per_trigger))
     state = (
@@ -102,7 +102,7 @@ def start_target_state_stream(
     )
     return (
         state.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, state_dir, batch_id))
+        .foreachBatch(lambda batch, batch_id: merge_updates(batch, state_dir, ["entity_urn"], batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -113,7 +113,7 @@ def stream_latest_target_plans(spark: SparkSession, tables_dir: str) -> DataFram
     """Run the per-target state stream to the end; return the current state table."""
     ws = new_workspace(spark, "target_state")
     run_to_end(start_target_state_stream(spark, tables_dir, f"{ws}/state", f"{ws}/checkpoint"))
-    return read_latest(spark, f"{ws}/state", ["entity_urn"], TARGET_STATE_SCHEMA)
+    return read_current(spark, f"{ws}/state", TARGET_STATE_SCHEMA)
 
 
 def start_run_window_stream(
@@ -124,7 +124,8 @@ def start_run_window_stream(
     """Hourly runs, failures and longest run per event-time window, with a watermark.
 
     Windows more than ``watermark`` behind the latest event time leave the
-    state; updated windows are written per batch.
+    aggregation state; updated windows are merged into the versioned table in
+    ``state_dir`` (``read_current``), where finished windows stay.
     """
     events = run_events(stream_table(spark, source_dir, "plan_log", max_files_per_trigger))
     counts = (
@@ -143,7 +144,7 @@ def start_run_window_stream(
     )
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, state_dir, batch_id))
+        .foreachBatch(lambda batch, batch_id: merge_updates(batch, state_dir, ["window_start"], batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -154,4 +155,4 @@ def stream_run_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the hourly run-window stream to the end; return the current windows."""
     ws = new_workspace(spark, "run_windows")
     run_to_end(start_run_window_stream(spark, tables_dir, f"{ws}/state", f"{ws}/checkpoint"))
-    return read_latest(spark, f"{ws}/state", ["window_start"], WINDOW_SCHEMA)
+    return read_current(spark, f"{ws}/state", WINDOW_SCHEMA)

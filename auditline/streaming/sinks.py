@@ -1,4 +1,4 @@
-"""Idempotent per-batch sinks and readers for update-mode state tables."""
+"""Idempotent per-batch sinks, and versioned state tables for update-mode streams."""
 
 from __future__ import annotations
 
@@ -28,22 +28,45 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH_COLUMN)
 
 
-def read_latest(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
-    """Current state of an update-mode table: per key the row of the latest batch."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(path)
-    columns = [c for c in rows.columns if c != BATCH_COLUMN]
-    return (
-        rows.groupBy(*key)
-        .agg(F.max_by(F.struct(*columns), F.col(BATCH_COLUMN)).alias("w"))
-        .select("w.*")
-    )
-
-
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
+
+
+def _committed(spark: SparkSession, table_dir: str, before: int | None = None) -> list[int]:
+    commits = f"{table_dir}/commits"
+    if not path_exists(spark, commits):
+        return []
+    versions = [r[0] for r in spark.read.parquet(commits).select("version").distinct().collect()]
+    return sorted(v for v in versions if before is None or v < before)
+
+
+def merge_updates(updates: DataFrame, table_dir: str, key: list[str], batch_id: int) -> None:
+    """Apply one batch of update-mode rows to a versioned state table.
+
+    The new version is the latest committed version before this batch with
+    the updated keys replaced, written as ``version=<batch_id>``; a commit
+    row follows. A replayed batch rebuilds the same version from the same
+    base. Each version holds one row per key, so readers never reduce the
+    history.
+    """
+    spark = updates.sparkSession
+    earlier = _committed(spark, table_dir, before=batch_id)
+    if earlier:
+        base = spark.read.parquet(f"{table_dir}/version={earlier[-1]}")
+        merged = base.join(updates.select(*key), key, "left_anti").unionByName(updates)
+    else:
+        merged = updates
+    merged.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+    spark.createDataFrame([(batch_id,)], "version BIGINT").write.mode("append").parquet(f"{table_dir}/commits")
+
+
+def read_current(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The latest committed version of a state table written by ``merge_updates``."""
+    versions = _committed(spark, table_dir)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{table_dir}/version={versions[-1]}")

@@ -19,7 +19,7 @@ from auditline.streaming.lineage_stream import (
     start_reject_stream,
     start_target_state_stream,
 )
-from auditline.streaming.sinks import read_batches, read_latest, run_to_end
+from auditline.streaming.sinks import read_batches, read_current, run_to_end
 
 
 def _split(spark, df, name, order_col, parts, scratch):
@@ -72,7 +72,7 @@ def test_target_state_counts_across_batches(spark, sf001, scratch_dir):
     run_to_end(start_target_state_stream(spark, landing, state, ck, max_files_per_trigger=1))
     _land(files, landing, "plan_log", 2, len(files))
     run_to_end(start_target_state_stream(spark, landing, state, ck))
-    got = sorted(read_latest(spark, state, ["entity_urn"], TARGET_STATE_SCHEMA).collect())
+    got = sorted(read_current(spark, state, TARGET_STATE_SCHEMA).collect())
     want = sorted(
         plan_facts(log).where(F.col("entity_urn").isNotNull()).groupBy("entity_urn")
         .agg(F.max("msg_id").alias("latest_msg_id"), F.count(F.lit(1)).alias("n_plans")).collect()
@@ -113,7 +113,7 @@ def test_run_windows_count_every_event_across_restarts(spark, sf001, scratch_dir
     run_to_end(start_run_window_stream(spark, landing, state, ck, max_files_per_trigger=1))
     _land(files, landing, "plan_log", 2, len(files))
     run_to_end(start_run_window_stream(spark, landing, state, ck, max_files_per_trigger=1))
-    got = sorted(read_latest(spark, state, ["window_start"], WINDOW_SCHEMA).collect())
+    got = sorted(read_current(spark, state, WINDOW_SCHEMA).collect())
     events = run_events(log)
     want = sorted(
         events.groupBy(F.window("event_time", "1 hour").alias("w"))
@@ -140,3 +140,15 @@ def test_replaying_a_feed_batch_changes_nothing(spark, sf001, scratch_dir):
     once = sorted(current_store(spark, out).collect())
     merge_batch(spark, feed, out, store.columns, 8, when + dt.timedelta(days=1), 0)
     assert sorted(current_store(spark, out).collect()) == once
+
+
+def test_merge_updates_replaces_keys_and_replays_cleanly(spark, scratch_dir):
+    from auditline.streaming.sinks import merge_updates
+
+    table = f"{scratch_dir}/state"
+    schema = "k STRING, n BIGINT"
+    merge_updates(spark.createDataFrame([("a", 1), ("b", 1)], schema), table, ["k"], 0)
+    update = spark.createDataFrame([("b", 2), ("c", 1)], schema)
+    merge_updates(update, table, ["k"], 1)
+    merge_updates(update, table, ["k"], 1)
+    assert sorted(read_current(spark, table, schema).collect()) == [("a", 1), ("b", 2), ("c", 1)]
