@@ -52,7 +52,7 @@ def parse_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(valid, F.size(plan["extraInfo"]["dataTypes"])).alias("n_types"),
     ).withColumns(
         {
-            # size() of a null array is -1 unless legacy settings say otherwise: keep null.
+            # size() of a null array is -1 when ANSI mode is off; keep it null either way.
             c: F.when(F.col(c) >= 0, F.col(c))
             for c in ("n_reads", "n_attributes", "n_types")
         }
