@@ -230,3 +230,36 @@ def schema_store_diff(log_records: DataFrame, store: DataFrame) -> DataFrame:
         .otherwise(F.lit("changed"))
     )
     return joined.select("entity_urn", "log_msg_id", "stored_msg_id", status.alias("status"))
+
+
+def schema_history(records: DataFrame) -> DataFrame:
+    """Every schema record with the msg_id range it was the dataset's current schema.
+
+    valid_to_msg_id is the msg_id of the dataset's next record, or null for
+    the record that is still current. The next record is found on the narrow
+    (entity_urn, msg_id) projection with ``previous_in_key`` (each record's
+    predecessor learns its successor), so a dataset with many records is not
+    sent to one task; the field lists are then joined back by msg_id.
+    """
+    from auditline.operators.sequence import previous_in_key
+
+    pairs = previous_in_key(records.select("entity_urn", "msg_id"), "entity_urn", "msg_id", "prev_msg_id")
+    successors = pairs.where(F.col("prev_msg_id").isNotNull()).select(
+        F.col("entity_urn").alias("_next_urn"),
+        F.col("prev_msg_id").alias("_prev"),
+        F.col("msg_id").alias("valid_to_msg_id"),
+    )
+    joined = records.join(
+        successors,
+        (records["entity_urn"] == successors["_next_urn"]) & (records["msg_id"] == successors["_prev"]),
+        "left",
+    )
+    return joined.select(
+        "entity_urn",
+        "schema_name",
+        F.col("msg_id").alias("valid_from_msg_id"),
+        "valid_to_msg_id",
+        F.col("valid_to_msg_id").isNull().alias("is_current"),
+        F.size("fields").alias("n_fields"),
+        "fields",
+    )

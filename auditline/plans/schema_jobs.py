@@ -73,6 +73,11 @@ def compare_with_schema_store(spark: SparkSession, tables_dir: str) -> DataFrame
     return schemas.schema_store_diff(log_schema_records(spark, tables_dir), read_table(spark, tables_dir, "schema_store"))
 
 
+def list_schema_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged schema record with the msg_id range it was its dataset's current schema."""
+    return schemas.schema_history(log_schema_records(spark, tables_dir))
+
+
 def schema_job(
     spark: SparkSession,
     plan_log: DataFrame,

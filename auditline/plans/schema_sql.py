@@ -115,3 +115,11 @@ SCHEMA_DRIFT_SQL = PLANS_CTE + _ROOTS + _FIELDS + _RECORDS + """
 )
 SELECT * FROM diffed WHERE len(added) > 0 OR len(removed) > 0
 """
+
+SCHEMA_HISTORY_SQL = PLANS_CTE + _ROOTS + _FIELDS + _RECORDS + """
+SELECT entity_urn, schema_name, msg_id AS valid_from_msg_id,
+       lead(msg_id) OVER (PARTITION BY entity_urn ORDER BY msg_id) AS valid_to_msg_id,
+       lead(msg_id) OVER (PARTITION BY entity_urn ORDER BY msg_id) IS NULL AS is_current,
+       len(fields) AS n_fields, fields
+FROM records
+"""
