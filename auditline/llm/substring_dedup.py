@@ -21,72 +21,93 @@ from auditline.session import materialize
 
 SPAN_SENTENCES = 3
 SPAN_WORDS = 25
-LONG_SENTENCE_WORDS = 12
+LONG_SENTENCE_WORDS = 40
+ROWS_AT_ONCE = 200_000
 
-_SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
-_WORD = re.compile(r"\S+\s*")
+_SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
+_WORD = re.compile(r"\s*\S+\s*|\s+")
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def sentences(text: str) -> list[tuple[int, int]]:
-    """Start and end of each sentence, white space after it included.
+def sentences(text: str) -> list[str]:
+    """The sentences of a text, white space after each included; joined, they are the text.
 
-    Sentences end at full stops, question and exclamation marks and line breaks. One of more
-    than ``LONG_SENTENCE_WORDS`` words is cut further after words picked by their hash, so
-    that a passage is cut alike wherever it stands.
+    They end at full stops, question and exclamation marks and line breaks. One of more than
+    ``LONG_SENTENCE_WORDS`` words is cut further after words picked by their hash, so that a
+    passage without such marks is cut alike wherever it stands.
     """
     found = []
-    for match in _SENTENCE.finditer(text):
-        start, end = match.span()
-        if end == start:
+    for sentence in _SENTENCE.findall(text):
+        if sentence.count(" ") < LONG_SENTENCE_WORDS:
+            found.append(sentence)
             continue
-        if match[0].count(" ") >= LONG_SENTENCE_WORDS:
-            for word in _WORD.finditer(text, start, end):
-                if word.end() < end and xxh3_64_intdigest(word[0].rstrip()) % 6 == 0:
-                    found.append((start, word.end()))
-                    start = word.end()
-        found.append((start, end))
+        start = 0
+        for word in _WORD.finditer(sentence):
+            if xxh3_64_intdigest(word[0].strip()) % 12 == 0:
+                found.append(sentence[start : word.end()])
+                start = word.end()
+        if start < len(sentence):
+            found.append(sentence[start:])
     return found
 
 
-def spans(text: str, least_sentences: int, least_words: int) -> dict[tuple[int, int], bytes]:
-    """Hashes of the shortest runs from and up to each sentence that are long enough.
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(count, base, np.uint64)))
 
-    Keys are the numbers of the first sentence and of the one after the last. White space
-    counts as one space. Texts that are too short have no runs.
+
+def spans(text: str, least_sentences: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shortest runs from and up to each sentence that are long enough.
+
+    Returns the number of each run's first sentence and of the one after its last, and its
+    128-bit hash as two integers. The hash of a run is that of its sentences in order, so all
+    runs together cost one hash per sentence. Texts that are too short have no runs.
     """
-    words = [text[a:b].split() for a, b in sentences(text)]
-    parts = [" ".join(w) for w in words]
-    before = np.cumsum([0, *map(len, words)])
+    parts = sentences(text)
+    before = np.cumsum([0, *(part.count(" ") + 1 for part in parts)])
     at = np.arange(len(parts) + 1)
-    # the nearest end with enough words and sentences after each start, and the nearest start before each end
     ends = np.maximum(np.searchsorted(before, before + least_words), at + least_sentences)
     starts = np.minimum(np.searchsorted(before, before - least_words, side="right") - 1, at - least_sentences)
-    runs = {(int(a), int(b)) for a, b in zip(at, ends, strict=True) if b <= len(parts)}
-    runs |= {(int(a), int(b)) for a, b in zip(starts, at, strict=True) if a >= 0}
-    return {(a, b): xxh3_128_digest(" ".join(parts[a:b]).encode("utf-8", "replace")) for a, b in sorted(runs)}
+    forward, backward = ends <= len(parts), starts >= 0
+    backward &= ends[np.maximum(starts, 0)] != at  # the others are there already
+    first, after = np.append(at[forward], starts[backward]), np.append(ends[forward], at[backward])
+    digests = b"".join([xxh3_128_digest(part.rstrip()) for part in parts])
+    hashes = np.frombuffer(digests, np.uint64).reshape(-1, 2)
+    sums = np.cumsum(hashes * _powers(_BASE, len(parts))[: len(parts), None], axis=0, dtype=np.uint64)
+    sums = np.vstack([np.zeros((1, 2), np.uint64), sums])
+    keys = (sums[after] - sums[first]) * _powers(_INVERSE, len(parts))[first, None]
+    return first, after, keys.view(np.int64)
 
 
 def span_table(docs: DataFrame, least_sentences: int, least_words: int) -> DataFrame:
     """One row per run: ``doc_id``, ``text_hash``, ``first``, ``after``, its hash as two numbers, and
     whether an earlier run of the same text equals it."""
     ddl = "doc_id BIGINT, text_hash BIGINT, first INT, after INT, high BIGINT, low BIGINT, again BOOLEAN"
-    names = ["doc_id", "text_hash", "first", "after", "high", "low", "again"]
+
+    def table(found: list) -> pd.DataFrame:
+        counts = [len(first) for _, _, first, _, _ in found]
+        keys = np.concatenate([f[4] for f in found])
+        rows = pd.DataFrame({
+            "doc_id": np.repeat([f[0] for f in found], counts), "text_hash": np.repeat([f[1] for f in found], counts),
+            "first": np.concatenate([f[2] for f in found]), "after": np.concatenate([f[3] for f in found]),
+            "high": keys[:, 0], "low": keys[:, 1],
+        })
+        return rows.assign(again=rows.duplicated(["doc_id", "text_hash", "high", "low"]))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, rows = [], 0
         for batch in batches:
             for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"], strict=True):
-                runs = spans(text or "", least_sentences, least_words)
-                if not runs:
-                    continue
-                keys = pd.DataFrame(np.frombuffer(b"".join(runs.values()), "<i8").reshape(-1, 2), columns=names[4:6])
-                places = np.array(list(runs))
-                yield keys.assign(
-                    doc_id=int(doc_id), text_hash=text_hash, first=places[:, 0], after=places[:, 1], again=keys.duplicated()
-                )[names]
+                found.append((doc_id, text_hash, *spans(text, least_sentences, least_words)))
+                rows += len(found[-1][2])
+                if rows >= ROWS_AT_ONCE:
+                    yield table(found)
+                    found, rows = [], 0
+        if found:
+            yield table(found)
 
-    # a text keeps its id as text, as pandas would turn a column with nulls into floats
-    named = docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS STRING) AS doc_id", "xxhash64(text) AS text_hash", "text")
-    return named.mapInPandas(hashed, ddl)
+    named = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    return named.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "xxhash64(text) AS text_hash", "text").mapInPandas(hashed, ddl)
 
 
 def remove_repeated_spans(
@@ -100,40 +121,38 @@ def remove_repeated_spans(
     Null texts stay null. Rows without ``doc_id`` are neither compared nor cut; rows that share
     one count as one document.
     """
-    runs = materialize(span_table(docs, least_sentences, least_words), "spans")
+    runs = span_table(docs, least_sentences, least_words)
     repeated = materialize(
         runs.where("NOT again").groupBy("high", "low")
         .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).where("n > 1").drop("n"),
         "repeated_spans",
     )
-    later = runs.where("NOT again").join(repeated, ["high", "low"]).where("doc_id != first_doc")
     covered = (
-        later.select("doc_id", "text_hash", "first", "after")
-        .union(runs.where("again").select("doc_id", "text_hash", "first", "after"))
+        runs.join(repeated, ["high", "low"], "left").where("again OR doc_id != first_doc")
         .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "after")).alias("_covered"))
         .withColumnsRenamed({"doc_id": "_doc", "text_hash": "_hash"})
     )
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-        return pd.Series([cut_sentences(t, r) for t, r in zip(texts, ranges, strict=True)], dtype=object)
+        return pd.Series([t if t is None else cut_sentences(t, r) for t, r in zip(texts, ranges, strict=True)], dtype=object)
 
     joined = docs.join(covered, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    # only texts with something to cut pass through Python
-    changed = joined.where("_covered IS NOT NULL").withColumn("_text", cut("text", "_covered"))
-    same = joined.where("_covered IS NULL").withColumn("_text", F.col("text"))
-    both = changed.unionByName(same)
-    both = both.withColumn("n_removed", F.coalesce(F.length("text") - F.length("_text"), F.lit(0)))
-    both = both.withColumn("text", F.col("_text"))
+    # a text with nothing to cut does not pass through Python
+    shortened = cut(F.when(F.col("_covered").isNotNull(), F.col("text")), F.col("_covered"))
+    result = joined.withColumn("_text", F.coalesce(shortened, "text")).withColumn(
+        "n_removed", F.coalesce(F.length("text") - F.length("_text"), F.lit(0))
+    )
+    result = result.withColumn("text", F.col("_text"))
     if "n_chars" in docs.columns:
-        both = both.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return both.select(*[c for c in docs.columns if c != "n_removed"], "n_removed")
+        result = result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return result.select(*[c for c in docs.columns if c != "n_removed"], "n_removed")
 
 
 def cut_sentences(text: str, ranges) -> str:
     """The text without the sentences of the given ranges of numbers."""
-    places = sentences(text)
-    kept = np.ones(len(places), bool)
+    parts = sentences(text)
+    kept = np.ones(len(parts), bool)
     for run in ranges:
         kept[run["first"] : run["after"]] = False
-    return "".join(text[a:b] for (a, b), keep in zip(places, kept, strict=True) if keep)
+    return "".join(part for part, keep in zip(parts, kept, strict=True) if keep)
