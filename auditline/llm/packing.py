@@ -30,7 +30,8 @@ PIECES_DDL = (
 def sum_of_squares_packing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Give each length (1 to ``capacity``) a sequence number and an offset in that sequence.
 
-    Long pieces go first; of equally good gaps, the smallest is taken.
+    Long pieces go first. A piece opens a new sequence only if it fits in no open one; of
+    equally good gaps, the smallest is taken.
     """
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     counts = np.zeros(capacity + 1, np.int64)
@@ -42,7 +43,7 @@ def sum_of_squares_packing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarr
         change = 2 * counts[: capacity + 1 - size] - 2 * counts[size:] + 2
         change[0] -= 2 * counts[0] + 1
         change[counts[size:] == 0] = np.iinfo(np.int64).max
-        change[-1] = 2 * counts[capacity - size] + 1 if size < capacity else 0  # a new sequence
+        change[-1] = np.iinfo(np.int64).max - 1  # a new sequence: better than no place only
         gap = size + int(change.argmin())
         if gap == capacity:
             sequence[i] = made
