@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,6 +19,8 @@ LONGEST_KEPT = 64
 
 _SPACE_RUN = re.compile(r"\s\s")
 _WORD_START = re.compile(r" (?=\S)")
+# letters or digits, then the rest of the word from its first ASCII punctuation mark
+PUNCTUATED = re.compile(r"([^\W_]+)([!-/:-@\[-`{-~].*)", re.S)
 
 _encoders: dict[int, WordEncoder] = {}
 
@@ -25,6 +28,8 @@ _encoders: dict[int, WordEncoder] = {}
 class WordEncoder(dict):
     """Maps a word to its ids after a space, or after its own line break, as 32-bit little-endian integers.
 
+    Words part before punctuation, so a word is looked up without the marks that follow it.
+
     At most ``WORDS_KEPT`` short words are kept; when the table is full it starts
     anew, so memory stays bounded on any input. Strings of special tokens inside a
     text are ordinary text.
@@ -34,13 +39,32 @@ class WordEncoder(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.encode_special_tokens = True
+        self._tokenizer.model._resize_cache(0)  # words come here once; the library's own cache only costs time
+        self._marks: dict[str, bytes] = {}
+        normal = self._tokenizer.normalizer.normalize_str(" A") if self._tokenizer.normalizer else " A"
+        self._plain = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
 
     def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _after_word(self, marks: str) -> bytes:
+        ids = self._marks.get(marks)
+        if ids is None:
+            ids = self._ids(marks)
+            if len(marks) <= 3:
+                self._marks[marks] = ids
+        return ids
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._ids(word if word.startswith("\n") else " " + word)
+        parts = PUNCTUATED.fullmatch(word)
+        if parts and parts[1].lower().isalnum():  # a letter that becomes two in lower case could join the marks
+            ids = self[parts[1]] + self._after_word(parts[2])
+        elif word.isascii() and word.isalpha():
+            # such a word is one unit of the model, written like the sample in ``_plain``
+            unit = self._plain[:-1] + (word.lower() if self._plain[-1] == "a" else word)
+            ids = np.array([token.id for token in self._tokenizer.model.tokenize(unit)], "<u4").tobytes()
+        else:
+            ids = self._ids(word if word.startswith("\n") else " " + word)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= WORDS_KEPT:
                 self.clear()
