@@ -18,6 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
+from auditline.llm.tokenizers import PUNCTUATED
+
 SPACE = "▁"
 WORDS_KEPT = 400_000
 PAIRS_KEPT = 1_000_000
@@ -50,6 +52,8 @@ class PieceEncoder(dict):
         for value, i in self._bytes.items():
             self._texts[i] = bytes([value])
         self._apart: dict[tuple[str, str], bool] = {}
+        # letters that stand side by side in no piece always part
+        self._neighbours = {name[i : i + 2] for name in self.ids for i in range(len(name) - 1)}
         # where no piece holds a space or line break after its first letter, words never join
         self._by_word = not any(SPACE in name.lstrip(SPACE) or "\n" in name for name in self.ids)
 
@@ -83,16 +87,18 @@ class PieceEncoder(dict):
 
         ``last`` maps each end in the window to its piece; the piece's start is the backpointer.
         """
-        ids, done, last = self.ids, 0, {0: ""}
+        ids, apart, longest, done, last = self.ids, self._apart, self.longest, 0, {0: ""}
         for end in range(1, len(text) + 1):
-            for start in range(end - 1, max(done, end - self.longest) - 1, -1):
+            for start in range(end - 1, (done if end - done < longest else end - longest) - 1, -1):
                 piece = text[start:end]
-                if (piece in ids or start == end - 1) and start in last and self.stay_apart(last[start], piece):
-                    last[end] = piece
-                    break
-            if end == len(text) or end - done >= 2 * self.longest:
+                if (piece in ids or start == end - 1) and start in last:
+                    pair = last[start], piece
+                    if apart[pair] if pair in apart else self.stay_apart(*pair):
+                        last[end] = piece
+                        break
+            if end == len(text) or end - done >= 2 * longest:
                 # later pieces can start at any end in the window; follow the pointers until they meet
-                earliest = end if end == len(text) else max(done, end + 1 - self.longest)
+                earliest = end if end == len(text) else max(done, end + 1 - longest)
                 live = {e for e in last if e >= earliest}
                 while len(live) > 1:
                     furthest = max(live)
@@ -119,6 +125,9 @@ class PieceEncoder(dict):
         return np.array(ids, "<i4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        parts = PUNCTUATED.fullmatch(word)
+        if parts and parts[1][-1] + parts[2][0] not in self._neighbours:
+            return self[parts[1]] + self._packed(parts[2])
         packed = self._packed(word if word.startswith("\n") else SPACE + word)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= WORDS_KEPT:
