@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditline.functions.text import dataset_urn
-from auditline.session import spread_thin_input
 
 # Message kinds and the header whose every occurrence is stripped from plans.
 PLAN_PREFIX = "ExecutionPlan"
@@ -36,18 +35,33 @@ PLAN_SCHEMA_DDL = (
     "reads: ARRAY<STRUCT<params: STRUCT<`table`: STRUCT<"
     "identifier: STRUCT<database: STRING, `table`: STRING>>>>>>, "
     "attributes ARRAY<STRUCT<id: STRING, name: STRING, dataType: STRING, childRefs: STRING>>, "
-    "extraInfo STRUCT<appName: STRING, dataTypes: ARRAY<STRUCT<id: STRING, name: STRING>>>, "
-    f"{CORRUPT_FIELD} STRING"
+    "extraInfo STRUCT<appName: STRING, dataTypes: ARRAY<STRUCT<id: STRING, name: STRING>>>"
 )
 
 # Run events: ``ExecutionEvent`` header followed by a flat JSON object.
-EVENT_SCHEMA_DDL = (
-    f"planId STRING, timestamp BIGINT, durationNs BIGINT, error STRING, {CORRUPT_FIELD} STRING"
-)
+EVENT_SCHEMA_DDL = "planId STRING, timestamp BIGINT, durationNs BIGINT, error STRING"
 
 REJECT_REASONS = ("bad_json", "unsupported_sink", "missing_target", "missing_reads", "unnamed_source")
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
+
+
+def parse_strictly(text: Column, fields: str) -> Column:
+    """Parse one JSON object: a struct of ``value`` and, if the text is anything else, the corrupt field.
+
+    The parser stops at the end of the first object. Inside an outer object, text
+    after it breaks the outer one, so trailing text counts as corrupt too.
+    """
+    outer = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.from_json(outer, f"value STRUCT<{fields}>, {CORRUPT_FIELD} STRING", _JSON_OPTIONS)
+
+
+def parsed_intact(parsed: Column) -> Column:
+    """Whether ``parse_strictly`` found one object of the given shape and nothing else."""
+    return parsed["value"].isNotNull() & parsed[CORRUPT_FIELD].isNull()
 
 
 def plan_filter(log: DataFrame) -> DataFrame:
@@ -72,18 +86,15 @@ def plan_parse(bodies: DataFrame) -> DataFrame:
     """
     parsed = bodies.select(
         "*",
-        F.explode(
-            F.array(F.from_json(F.col("body"), PLAN_SCHEMA_DDL, _JSON_OPTIONS))
-        ).alias("plan"),
-    )
-    return parsed.withColumn(
-        "valid", F.col("plan").isNotNull() & F.col(f"plan.{CORRUPT_FIELD}").isNull()
+        F.explode(F.array(parse_strictly(F.col("body"), PLAN_SCHEMA_DDL))).alias("_parsed"),
     )
+    valid = F.coalesce(parsed_intact(F.col("_parsed")), F.lit(False))
+    return parsed.withColumns({"plan": F.col("_parsed.value"), "valid": valid}).drop("_parsed")
 
 
 def parsed_plans(log: DataFrame) -> DataFrame:
     """Plan messages of a log with ``body``, ``plan`` and ``valid``; other columns kept."""
-    return plan_parse(plan_body(spread_thin_input(plan_filter(log))))
+    return plan_parse(plan_body(plan_filter(log)))
 
 
 def plan_target(plan: Column, sinks: tuple[str, ...] = DEFAULT_SINKS) -> Column:
@@ -151,22 +162,14 @@ def run_events(log: DataFrame) -> DataFrame:
 
     Events that are not valid JSON or lack a timestamp are skipped.
     """
-    events = spread_thin_input(log.where(F.col("data").startswith(EVENT_HEADER))).select(
+    text = F.substr("data", F.lit(len(EVENT_HEADER) + 1))
+    events = log.where(F.col("data").startswith(EVENT_HEADER)).select(
         "msg_id",
         "received_at",
-        F.explode(
-            F.array(
-                F.from_json(
-                    F.substring(F.col("data"), len(EVENT_HEADER) + 1, 1 << 30),
-                    EVENT_SCHEMA_DDL,
-                    _JSON_OPTIONS,
-                )
-            )
-        ).alias("e"),
+        F.explode(F.array(parse_strictly(text, EVENT_SCHEMA_DDL))).alias("parsed"),
     )
-    return events.where(
-        F.col("e").isNotNull() & F.col(f"e.{CORRUPT_FIELD}").isNull() & F.col("e.timestamp").isNotNull()
-    ).select(
+    intact = events.where(parsed_intact(F.col("parsed"))).withColumn("e", F.col("parsed.value"))
+    return intact.where(F.col("e.timestamp").isNotNull()).select(
         "msg_id",
         "received_at",
         F.col("e.planId").alias("plan_id"),

@@ -62,20 +62,3 @@ def materialize(df, name: str = "stage"):
     path = f"{new_workspace(spark, name)}/{name}"
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def spread_thin_input(df):
-    """Spread rows over the cluster when the input has fewer partitions than cores.
-
-    A table stored as one large row group is read by one task, which then
-    runs every row's parse alone. When the input already has at least the
-    default parallelism (any large table), it is returned unchanged, so big
-    inputs are never shuffled for this.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

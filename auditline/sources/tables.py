@@ -62,17 +62,14 @@ def stream_table(
 ) -> DataFrame:
     """Read the files of one table as a file stream with its declared schema.
 
-    ``source_dir`` is the folder files arrive in; only files named
-    ``<name>.parquet`` or ``<name>-*.parquet`` are picked up, so several tables
-    can share one landing folder.
+    ``source_dir`` is the folder files arrive in; only ``<name>.parquet`` and
+    ``<name>-*.parquet`` are picked up, each a file or a folder of part files,
+    so several tables can share one landing folder.
     """
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
 
 
 def register_tables(spark: SparkSession, tables_dir: str, *names: str) -> None:

@@ -4,13 +4,12 @@ The store is kept as Parquet partitioned by ``bucket`` (a hash of co_id).
 Each micro-batch: rows without a key go to quarantine; the batch is enriched
 as a load with its own load time and reduced to the newest version per
 company; only the buckets those companies fall in are read, merged (newest
-(extracted_at, load_batch) wins whatever the arrival order), written to a
-staging folder, and then replace their buckets in the store. Other buckets
-are not touched.
+(extracted_at, load_batch) wins whatever the arrival order) and written as
+new versions of these buckets. Other buckets are not touched.
 
-The merge is idempotent: merging the same rows again leaves every winner in
-place, so a batch replayed after a failure, even one that stopped halfway
-through replacing buckets, ends in the same state.
+A bucket's earlier version stays in place until a commit record names the
+new ones, and after it. A batch that stops before its commit leaves the store
+as it was, and one replayed after its commit changes nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +27,8 @@ from auditline.streaming.sinks import path_exists, run_to_end, write_batch
 
 ORIGIN = "from_store"
 BUCKET = "bucket"
+VERSION = "version"
+FIRST_VERSION = -1
 FEED_VERSION = ["extracted_at", "load_batch"]
 DEFAULT_BUCKETS = 64
 
@@ -36,29 +37,38 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("co_id")), F.lit(buckets)).cast("int")
 
 
-def _write_buckets(df: DataFrame, store_dir: str) -> None:
-    """Replace the buckets present in ``df``; rows arrive clustered, one file per bucket."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(store_dir)
-    )
+def _write_version(df: DataFrame, out_dir: str, version: int) -> None:
+    """Write buckets as ``version`` and commit them; large buckets are split over several tasks."""
+    path = f"{out_dir}/store/{VERSION}={version}"
+    df.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    spark = df.sparkSession
+    written = spark.read.parquet(path).select(F.lit(version).alias(VERSION), BUCKET).distinct()
+    written.coalesce(1).write.mode("append").parquet(f"{out_dir}/commits")
+
+
+def _committed(spark: SparkSession, out_dir: str) -> dict[int, int]:
+    """The latest committed version of each bucket."""
+    if not path_exists(spark, f"{out_dir}/commits"):
+        return {}
+    latest = spark.read.parquet(f"{out_dir}/commits").groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+    return {r[BUCKET]: r[VERSION] for r in latest.collect()}
+
+
+def _read_buckets(spark: SparkSession, out_dir: str, versions: dict[int, int]) -> DataFrame:
+    paths = [f"{out_dir}/store/{VERSION}={version}/{BUCKET}={bucket}" for bucket, version in versions.items()]
+    return spark.read.option("basePath", f"{out_dir}/store").parquet(*paths).drop(VERSION, BUCKET)
 
 
 def initialise_store(spark: SparkSession, out_dir: str, initial: DataFrame, buckets: int) -> None:
-    """Write the starting store once; a marker written afterwards makes this a no-op later."""
-    marker = f"{out_dir}/initialised"
-    if path_exists(spark, marker):
-        return
-    start = initial.withColumn(ORIGIN, F.lit(True)).withColumn(BUCKET, _bucket(buckets))
-    _write_buckets(start.repartition(BUCKET), f"{out_dir}/store")
-    spark.createDataFrame([(buckets,)], "buckets INT").write.mode("overwrite").parquet(marker)
+    """Write the starting store as the first version, unless there is one."""
+    if not _committed(spark, out_dir):
+        start = initial.withColumn(ORIGIN, F.lit(True)).withColumn(BUCKET, _bucket(buckets))
+        _write_version(start, out_dir, FIRST_VERSION)
 
 
 def current_store(spark: SparkSession, out_dir: str) -> DataFrame:
     """The store as it stands: business and audit columns plus ``from_store``."""
-    return spark.read.parquet(f"{out_dir}/store").drop(BUCKET)
+    return _read_buckets(spark, out_dir, _committed(spark, out_dir))
 
 
 def merge_batch(
@@ -66,34 +76,30 @@ def merge_batch(
     load_time: dt.datetime, batch_id: int,
 ) -> None:
     """Quarantine, enrich and merge one batch of feed rows into the touched buckets."""
+    versions = _committed(spark, out_dir)
+    if max(versions.values(), default=FIRST_VERSION) >= batch_id:
+        return
     write_batch(batch.where(F.col("co_id").isNull()), f"{out_dir}/quarantine", batch_id)
     keyed = batch.where(F.col("co_id").isNotNull())
     if keyed.isEmpty():
         return
-    incoming = (
+    incoming = materialize(
         enrich_latest(keyed, "co_id", FEED_VERSION, load_clock(load_time))
-        .select(*columns)
-        .withColumn(ORIGIN, F.lit(False))
-        .withColumn(BUCKET, _bucket(buckets))
+        .select(*columns, F.lit(False).alias(ORIGIN)),
+        "feed_incoming",
     )
-    incoming = materialize(incoming, "feed_incoming")
-    touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-    base = spark.read.parquet(f"{out_dir}/store").where(F.col(BUCKET).isin(touched))
-    # On equal versions the row already in the store stays, so a replay changes nothing.
-    both = base.withColumn("_kept", F.lit(True)).unionByName(incoming.withColumn("_kept", F.lit(False)))
-    columns = [c for c in both.columns if c != "_kept"]
-    ordering = F.struct(*[F.col(c) for c in [*FEED_VERSION, ORIGIN, "_kept"]])
-    # At most two rows per company meet here (stored and newest incoming), so
-    # clustering by bucket once serves both the merge and the per-bucket write.
+    touched = {r[0] for r in incoming.select(_bucket(buckets)).distinct().collect()}
+    stored = {bucket: version for bucket, version in versions.items() if bucket in touched}
+    both = incoming
+    if stored:
+        both = _read_buckets(spark, out_dir, stored).unionByName(incoming)
+    # on equal versions the row already in the store stays
+    ordering = F.struct(*[F.col(c) for c in [*FEED_VERSION, ORIGIN]], -F.col("ts"))
     merged = (
-        both.repartition(BUCKET)
-        .groupBy(BUCKET, "co_id")
-        .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), ordering).alias("_w"))
-        .select("_w.*")
+        both.groupBy("co_id").agg(F.max_by(F.struct(*[F.col(c) for c in both.columns]), ordering).alias("_w"))
+        .select("_w.*").withColumn(BUCKET, _bucket(buckets))
     )
-    staging = f"{new_workspace(spark, 'feed_merged')}/buckets"
-    merged.write.partitionBy(BUCKET).parquet(staging)
-    _write_buckets(spark.read.parquet(staging), f"{out_dir}/store")
+    _write_version(merged, out_dir, batch_id)
 
 
 def start_feed_upsert(
@@ -113,11 +119,7 @@ def start_feed_upsert(
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            merge_batch(spark, batch, out_dir, columns, buckets, clock(), batch_id)
-        finally:
-            batch.unpersist()
+        merge_batch(spark, materialize(batch, "feed_batch"), out_dir, columns, buckets, clock(), batch_id)
 
     return (
         feed.writeStream.foreachBatch(merge)

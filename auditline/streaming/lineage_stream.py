@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditline.operators.lineage import lineage_edges, plan_rejects
 from auditline.operators.plans import DEFAULT_SINKS, plan_facts, run_events
-from auditline.session import new_workspace
+from auditline.session import materialize, new_workspace
 from auditline.sources.tables import stream_table
 from auditline.streaming.sinks import merge_updates, read_batches, read_current, run_to_end, write_batch
 
@@ -39,12 +39,9 @@ def start_lineage_stream(
     log = stream_table(spark, source_dir, "plan_log", max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        facts = plan_facts(batch, sinks).persist()
-        try:
-            write_batch(lineage_edges(facts), f"{out_dir}/edges", batch_id)
-            write_batch(plan_rejects(facts), f"{out_dir}/rejects", batch_id)
-        finally:
-            facts.unpersist()
+        facts = materialize(plan_facts(batch, sinks), "plan_facts")
+        write_batch(lineage_edges(facts), f"{out_dir}/edges", batch_id)
+        write_batch(plan_rejects(facts), f"{out_dir}/rejects", batch_id)
 
     return (
         log.writeStream.foreachBatch(write)

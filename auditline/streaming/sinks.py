@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from auditline.session import materialize
 
 BATCH_COLUMN = "batch_id"
 
@@ -54,6 +55,7 @@ def merge_updates(updates: DataFrame, table_dir: str, key: list[str], batch_id:
     history.
     """
     spark = updates.sparkSession
+    updates = materialize(updates, "updates")  # the stateful batch runs once
     earlier = _committed(spark, table_dir, before=batch_id)
     if earlier:
         base = spark.read.parquet(f"{table_dir}/version={earlier[-1]}")

@@ -133,3 +133,18 @@ def test_declared_edge_added_twice_and_removed_twice(spark):
     assert twice.collect() == [tuple(edge[0])]
     gone = graph.remove_edges(graph.remove_edges(twice, one), one)
     assert gone.count() == 0
+
+
+def test_text_that_is_not_one_json_object_is_invalid(spark):
+    """Bodies made up for the test, each almost valid JSON."""
+    from auditline.operators.plans import EVENT_HEADER, PLAN_HEADER, parsed_plans, run_events
+
+    bad = ["{'id':'a'}", '{"id":"a"} trailing', '{"id":"a"}{"id":"b"}', '{"id":"a","timestamp":NaN}', "null", "[]", ""]
+    good = '{"id":"a","timestamp":5}'
+    for header, valid in (
+        (PLAN_HEADER, lambda log: parsed_plans(log).where("valid")), (EVENT_HEADER, run_events),
+    ):
+        log = spark.createDataFrame(
+            [(i, header + body) for i, body in enumerate([good, *bad])], "msg_id BIGINT, data STRING"
+        ).selectExpr("msg_id", "current_timestamp() AS received_at", "data")
+        assert [r.msg_id for r in valid(log).collect()] == [0]

@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from auditline.operators.lineage import lineage_edges, plan_rejects
@@ -152,3 +153,58 @@ def test_merge_updates_replaces_keys_and_replays_cleanly(spark, scratch_dir):
     merge_updates(update, table, ["k"], 1)
     merge_updates(update, table, ["k"], 1)
     assert sorted(read_current(spark, table, schema).collect()) == [("a", 1), ("b", 2), ("c", 1)]
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, scratch_dir):
+    from auditline.streaming import feed_upsert, lineage_stream
+
+    for name in ("plan_log", "company_feed", "company_ods"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for stream in (
+        lineage_stream.stream_lineage_edges, lineage_stream.stream_plan_rejects,
+        lineage_stream.stream_latest_target_plans, lineage_stream.stream_run_windows,
+    ):
+        one, folder = stream(spark, sf001), stream(spark, scratch_dir)
+        assert one.count() > 0 and sorted(one.collect()) == sorted(folder.collect())
+    versions = ["co_id", "extracted_at", "load_batch", "from_store"]
+    one, folder = (feed_upsert.stream_feed_upsert(spark, d).select(*versions) for d in (sf001, scratch_dir))
+    assert one.count() > 0 and sorted(one.collect()) == sorted(folder.collect())
+
+
+def test_feed_batch_that_stops_before_its_commit_loses_nothing(spark, sf001, scratch_dir, monkeypatch):
+    import datetime as dt
+
+    from auditline.streaming import feed_upsert
+
+    store, feed = read_table(spark, sf001, "company_ods"), read_table(spark, sf001, "company_feed")
+    feed_upsert.initialise_store(spark, scratch_dir, store, 8)
+    before = sorted(r.co_id for r in current_store(spark, scratch_dir).collect())
+    merge = lambda: feed_upsert.merge_batch(
+        spark, feed, scratch_dir, store.columns, 8, dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc), 0
+    )
+    whole_write = feed_upsert._write_version
+
+    def stopped(df, out_dir, version):
+        df.write.partitionBy("bucket").parquet(f"{out_dir}/store/version={version}")
+        raise RuntimeError("stopped before the commit")
+
+    monkeypatch.setattr(feed_upsert, "_write_version", stopped)
+    with pytest.raises(RuntimeError):
+        merge()
+    assert sorted(r.co_id for r in current_store(spark, scratch_dir).collect()) == before
+    monkeypatch.setattr(feed_upsert, "_write_version", whole_write)
+    merge()
+    rows = {r.co_id: r for r in current_store(spark, scratch_dir).collect()}
+    assert set(before) <= set(rows)
+    newest = {}
+    for r in feed.where("co_id IS NOT NULL").collect():
+        newest.setdefault(r.co_id, []).append(r)
+    for r in store.collect():
+        best = max(((x.extracted_at, x.load_batch) for x in newest.get(r.co_id, [])), default=None)
+        kept = best is None or (r.extracted_at, r.load_batch) >= best
+        assert rows[r.co_id].from_store == kept
+        if kept:
+            assert [rows[r.co_id][c] for c in store.columns] == list(r)
+        else:
+            own = [x for x in newest[r.co_id] if (x.extracted_at, x.load_batch) == best]
+            assert rows[r.co_id].co_name in {x.co_name for x in own}
