@@ -65,20 +65,19 @@ def row_fingerprint(df: DataFrame) -> Column:
 def enrich_latest(df: DataFrame, key: str, tie_break: list[str], clock: LoadClock) -> DataFrame:
     """``ods_enrich`` numbered by (key, tie_break, row hash), then the largest ``uuid`` per key.
 
-    Computed without numbering every row: rows are first reduced to one per
-    key (the row with the greatest tie-break values and hash, plus the key's
-    row count) with map-side combining, so a hot key costs one row per task.
-    The kept row's ``uuid`` is the number of rows with a key at most its own,
-    a running total of the counts in key order.
+    Computed without numbering every row: the kept row's ``uuid`` is the number
+    of rows with a key at most its own, a running total of the row counts per
+    key. Only keys and counts are sorted for it. Whole rows are reduced to one
+    per key before their single shuffle, so a hot key costs one row per task,
+    and meet their number where that shuffle left them.
     """
-    require_rows(df)
     columns = df.columns
     ordering = F.struct(*[F.col(c) for c in tie_break], row_fingerprint(df).alias("_fp"))
     key_col = F.when(F.col(key).isNull(), F.raise_error(F.lit(f"null key in column {key}"))).otherwise(F.col(key))
-    per_key = df.groupBy(key_col.alias("_key")).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), ordering).alias("_row"),
-        F.count(F.lit(1)).alias("_rows"),
+    counts = df.groupBy(key_col.alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    numbered = require_rows(running_total(counts, ["_key"], "_rows", "_number"))
+    rows = df.groupBy(F.col(key).alias("_key")).agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns]), ordering).alias("_row")
     )
-    numbered = running_total(per_key, ["_key"], "_rows", "uuid")
-    kept = numbered.select("_row.*", "uuid")
+    kept = rows.join(numbered, "_key").select("_row.*", F.col("_number").alias("uuid"))
     return year_partition(version_stamp(audit_columns(kept, clock), clock), clock)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WINNER = "_winner"
-_INCOMING = "_incoming"
 
 
 def _non_null_key(key: str) -> Column:
@@ -41,21 +40,17 @@ def global_upsert(current: DataFrame, incoming: DataFrame, key: str, version: li
     Per key the row with the greatest ``version`` wins; on equal versions the
     incoming row wins. The winner is kept whole, with its own partition value,
     so a key moves partition when an update wins. Applying the same incoming
-    rows again changes nothing.
-    """
-    columns = current.columns
-    both = current.select(*columns, F.lit(False).alias(_INCOMING)).unionByName(
-        incoming.select(*columns, F.lit(True).alias(_INCOMING))
-    )
-    return latest_per_key(both, key, [*version, _INCOMING]).select(*columns)
+    rows again changes nothing. Both tables must hold a key once.
 
-
-def merge_with_origin(
-    current: DataFrame, incoming: DataFrame, key: str, version: list[str], origin: str
-) -> DataFrame:
-    """Like ``global_upsert`` but on ties the stored row stays; adds boolean ``origin`` = winner is stored."""
+    Stored rows only lose their replaced keys. With a small batch both joins
+    broadcast the batch, and the store is not shuffled.
+    """
     columns = current.columns
-    both = current.select(*columns, F.lit(True).alias(origin)).unionByName(
-        incoming.select(*columns, F.lit(False).alias(origin))
+    stored = current.select(F.col(key).alias("_key"), F.struct(*version).alias("_stored"))
+    winners = (
+        incoming.withColumn(key, _non_null_key(key))
+        .join(stored, F.col(key) == F.col("_key"), "left")
+        .where(F.col("_key").isNull() | (F.struct(*version) >= F.col("_stored")))
+        .select(*columns)
     )
-    return latest_per_key(both, key, [*version, origin])
+    return current.join(winners.select(key), key, "left_anti").select(*columns).unionByName(winners)

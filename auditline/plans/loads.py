@@ -17,7 +17,7 @@ from auditline.operators.audit import enrich_latest, row_fingerprint
 from auditline.operators.dedup import global_upsert, latest_per_key
 from auditline.operators.numbering import surrogate_key
 from auditline.operators.tables import save_table
-from auditline.session import new_workspace, session_conf
+from auditline.session import materialize, new_workspace, session_conf
 from auditline.sources.tables import read_table, register_tables, sql_source
 
 # Load times fixed for the reports below, so reruns give identical tables.
@@ -109,16 +109,16 @@ def load_company_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load filings keyed by filing_id, with filed_at parsed by the legacy rules."""
     filings = read_table(spark, tables_dir, "filings")
-    source = filings.withColumn("filed_ts", parse_legacy_time(F.col("filed_at")))
-    return ods_load(
-        spark,
-        source,
-        key="filing_id",
-        path=f"{new_workspace(spark, 'filings_store')}/filings_store",
-        table="ods.filings_store",
-        load_time=FIRST_LOAD_TIME,
-        settings=LEGACY_PARSER_SETTINGS,
-    )
+    # the parser takes its rules and time zone when the expression is built
+    with session_conf(spark, LEGACY_PARSER_SETTINGS):
+        return ods_load(
+            spark,
+            filings.withColumn("filed_ts", parse_legacy_time(F.col("filed_at"))),
+            key="filing_id",
+            path=f"{new_workspace(spark, 'filings_store')}/filings_store",
+            table="ods.filings_store",
+            load_time=FIRST_LOAD_TIME,
+        )
 
 
 def parse_founding_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +234,8 @@ def audit_store_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _null_aware_fingerprint(columns: list[str]) -> Column:
-    return F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
+    """A hash that tells null from absent at every depth, also inside arrays and structs."""
+    return F.xxhash64(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
 
 
 def change_capture(store: DataFrame, feed: DataFrame) -> DataFrame:
@@ -270,13 +271,11 @@ def capture_company_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def quarantine_groups(feed: DataFrame) -> DataFrame:
-    """Groups of identical rows that a load cannot take: null key, or repeated rows.
+def quarantine_groups(groups: DataFrame) -> DataFrame:
+    """Of groups of identical rows (``n_rows`` each), those a load cannot take: null key, or repeated rows.
 
-    Columns: every feed column, reason and n_rows.
+    Adds the reason.
     """
-    columns = feed.columns
-    groups = feed.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows"))
     reason = F.when(F.col("co_id").isNull(), F.lit("null_key")).when(
         F.col("n_rows") > 1, F.lit("repeated_row")
     )
@@ -288,8 +287,9 @@ def quarantine_feed(feed: DataFrame, quarantine_path: str) -> DataFrame:
 
     The remaining rows are the keyed rows with exact repeats collapsed to one.
     """
-    quarantine_groups(feed).write.mode("overwrite").parquet(quarantine_path)
-    return feed.where(F.col("co_id").isNotNull()).dropDuplicates()
+    groups = materialize(feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("n_rows")), "feed_groups")
+    quarantine_groups(groups).write.mode("overwrite").parquet(quarantine_path)
+    return groups.where(F.col("co_id").isNotNull()).drop("n_rows")
 
 
 def quarantine_company_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from auditline.functions.time import LEGACY_PARSER_SETTINGS, load_clock, parse_legacy_time
 from auditline.operators.audit import EmptySourceError, ods_enrich
 from auditline.operators.dedup import global_upsert, latest_per_key
+from auditline.plans import loads
 from auditline.plans.loads import ods_load
 from auditline.session import session_conf
+from auditline.sources.tables import read_table
 
 L2024 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 L2025 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -185,3 +187,19 @@ def test_failed_load_logs_nothing(spark, scratch_dir):
     import os
 
     assert not os.path.exists(f"{scratch_dir}/log")
+
+
+def test_filing_times_do_not_depend_on_the_session_time_zone(spark, sf001):
+    times = lambda: {r.filing_id: r.at for r in loads.load_filings(spark, sf001).selectExpr("filing_id", "unix_micros(filed_ts) AS at").collect()}
+    utc = times()
+    with session_conf(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert times() == utc
+
+
+def test_tied_versions_that_differ_in_a_null_tag_are_skipped(spark, sf001):
+    feed = read_table(spark, sf001, "company_feed").where("co_id IS NOT NULL AND co_name IS NOT NULL").limit(1)
+    one = feed.withColumn("tags", F.array(F.lit("a")))
+    other = feed.withColumn("tags", F.array(F.lit("a"), F.lit(None).cast("string")))
+    store = read_table(spark, sf001, "company_ods").limit(0)
+    assert loads.change_capture(store, one.union(one)).count() == 1
+    assert loads.change_capture(store, one.union(other)).count() == 0
