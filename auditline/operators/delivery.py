@@ -204,19 +204,15 @@ def daily_rates(log: DataFrame) -> DataFrame:
 def unacknowledged(targets: DataFrame, log: DataFrame) -> DataFrame:
     """Plans with a lineage target whose edge addition (step 1) was never answered with 200.
 
-    Columns: msg_id, entity_urn, n_attempts (distinct attempts of the
-    addition, 0 if never sent), last_status and last_error of the latest one.
+    Columns: msg_id, entity_urn and n_attempts (distinct attempts of the
+    addition, 0 if never sent).
     """
-    additions = latest_receipts(log.where(F.col("step") == 1)).select(
-        "msg_id", "n_attempts", F.col("status_code").alias("last_status"), F.col("error").alias("last_error")
+    additions = log.where(F.col("step") == 1).groupBy("msg_id").agg(
+        F.count_distinct("sent_at").alias("n_attempts"),
+        F.coalesce(F.max(F.col("status_code") == 200), F.lit(False)).alias("acknowledged"),
     )
-    acknowledged = log.where((F.col("step") == 1) & (F.col("status_code") == 200)).select("msg_id").distinct()
     return (
-        targets.join(acknowledged, "msg_id", "left_anti")
-        .join(additions, "msg_id", "left")
-        .select(
-            "msg_id", "entity_urn",
-            F.coalesce("n_attempts", F.lit(0)).cast("long").alias("n_attempts"),
-            "last_status", "last_error",
-        )
+        targets.join(additions, "msg_id", "left")
+        .where(~F.coalesce("acknowledged", F.lit(False)))
+        .select("msg_id", "entity_urn", F.coalesce("n_attempts", F.lit(0)).cast("long").alias("n_attempts"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditline.operators.lineage import EDGE_COLUMNS
+from auditline.session import materialize, new_workspace
 
 REFRESH_MODES = ("replace", "accumulate")
 
@@ -63,8 +64,8 @@ def refresh_lineage(
     directly: for each target the latest clean plan M wins, plus partial
     plans after M (or all of them, and the stored edges, when the target has
     no clean plan). Plans and edges are matched by msg_id, which spreads
-    evenly, so a target written by a large share of plans does not pile up
-    in one task.
+    evenly. Plans with an unnamed read are matched by target; they are narrow
+    rows, and adaptive execution can split a target with many of them.
     """
     if mode not in REFRESH_MODES:
         raise ValueError(f"mode must be one of {REFRESH_MODES}, got {mode!r}")
@@ -116,10 +117,13 @@ def stale_edges(graph: DataFrame, facts: DataFrame, edges: DataFrame) -> DataFra
 
 def lineage_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Pairs in exactly one graph: 'added' when only in ``after``, 'removed' when only in ``before``."""
-    old, new = edge_set(before), edge_set(after)
-    added = new.join(old, list(EDGE_COLUMNS), "left_anti").withColumn("change", F.lit("added"))
-    removed = old.join(new, list(EDGE_COLUMNS), "left_anti").withColumn("change", F.lit("removed"))
-    return added.unionByName(removed)
+    sides = before.select(*EDGE_COLUMNS, F.lit(False).alias("new")).unionByName(
+        after.select(*EDGE_COLUMNS, F.lit(True).alias("new"))
+    )
+    held = sides.groupBy(*EDGE_COLUMNS).agg(F.min("new").alias("only_new"), F.max("new").alias("in_new"))
+    return held.where(F.col("only_new") == F.col("in_new")).select(
+        *EDGE_COLUMNS, F.when(F.col("in_new"), "added").otherwise("removed").alias("change")
+    )
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -127,14 +131,7 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _join_frontier(frontier: DataFrame, frontier_rows: int, edges: DataFrame, on, broadcast_rows: int):
-    side = F.broadcast(frontier) if frontier_rows <= broadcast_rows else frontier
-    return side.join(edges, on)
-
-
-def reachable_from(
-    edges: DataFrame, roots: DataFrame, broadcast_rows: int = 1_000_000, max_hops: int | None = None
-) -> DataFrame:
+def reachable_from(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Breadth-first search from ``roots`` against the edge direction.
 
     ``edges`` has (downstream_urn, upstream_urn); ``roots`` has ``urn``.
@@ -145,11 +142,8 @@ def reachable_from(
     The edge set is written once to the shared folder. Each step joins the
     newly reached datasets with the edges, drops those reached before and
     appends the rest as folder ``hops=<n>``, so earlier steps are never
-    rewritten. The frontier is broadcast only while its measured size is at
-    most ``broadcast_rows``.
+    rewritten.
     """
-    from auditline.session import new_workspace
-
     spark = edges.sparkSession
     ws = new_workspace(spark, "reachable")
     graph = _written(edge_set(edges), f"{ws}/graph")
@@ -157,8 +151,8 @@ def reachable_from(
     frontier = roots.select(F.col("urn").alias("upstream_urn")).distinct()
     frontier_rows = frontier.count()
     hops = 0
-    while frontier_rows and (max_hops is None or hops < max_hops):
-        step = _join_frontier(frontier, frontier_rows, graph, "upstream_urn", broadcast_rows).select(
+    while frontier_rows:
+        step = frontier.join(graph, "upstream_urn").select(
             F.col("downstream_urn").alias("impacted_urn")
         ).distinct()
         if hops:
@@ -172,31 +166,29 @@ def reachable_from(
     return spark.read.parquet(reached_path).select("impacted_urn", F.col("hops").cast("int"))
 
 
-def upstream_closure(edges: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+def upstream_closure(edges: DataFrame) -> DataFrame:
     """Every dataset's transitive upstream ancestors with the shortest distance.
 
     Semi-naive evaluation: each step extends only the pairs found in the
     previous step by one edge and keeps pairs not seen before, so a pair is
     produced at its shortest distance. A dataset on a cycle is its own
     ancestor. Each step is appended to the shared folder as
-    ``distance=<n>``; the loop runs once per path length.
+    ``hops=<n>``; the loop runs once per path length.
     """
-    from auditline.session import new_workspace
-
     spark = edges.sparkSession
     ws = new_workspace(spark, "closure")
     graph = _written(edge_set(edges), f"{ws}/graph")
     known_path = f"{ws}/known"
     frontier = _written(
         graph.select(F.col("downstream_urn").alias("dataset_urn"), F.col("upstream_urn").alias("ancestor_urn")),
-        f"{known_path}/distance=1",
+        f"{known_path}/hops=1",
     )
-    frontier_rows, distance = frontier.count(), 1
+    frontier_rows, hops = frontier.count(), 1
     hop = graph.select(F.col("downstream_urn").alias("ancestor_urn"), F.col("upstream_urn").alias("next_urn"))
     while frontier_rows:
-        distance += 1
+        hops += 1
         step = (
-            _join_frontier(frontier, frontier_rows, hop, "ancestor_urn", broadcast_rows)
+            frontier.join(hop, "ancestor_urn")
             .select("dataset_urn", F.col("next_urn").alias("ancestor_urn"))
             .distinct()
             .join(
@@ -205,18 +197,32 @@ def upstream_closure(edges: DataFrame, broadcast_rows: int = 1_000_000) -> DataF
                 "left_anti",
             )
         )
-        frontier = _written(step, f"{known_path}/distance={distance}")
+        frontier = _written(step, f"{known_path}/hops={hops}")
         frontier_rows = frontier.count()
     return spark.read.parquet(known_path).select(
-        "dataset_urn", "ancestor_urn", F.col("distance").cast("int")
+        "dataset_urn", "ancestor_urn", F.col("hops").cast("int")
     )
 
 
 def cycles(edges: DataFrame) -> DataFrame:
-    """Datasets on a directed cycle (self-edges included) with the shortest cycle length."""
-    closure = upstream_closure(edges)
+    """Datasets on a directed cycle (self-edges included) with the shortest cycle length.
+
+    Edges that cannot lie on a cycle go first: again and again, those whose downstream
+    dataset nobody reads or whose upstream dataset nothing writes. Paths are
+    extended in what is left only.
+    """
+    left, count = edge_set(edges), None
+    while True:
+        left = materialize(left, "cyclic")
+        before, count = count, left.count()
+        if count == before:
+            break
+        read = left.select(F.col("upstream_urn").alias("downstream_urn"))
+        written = left.select(F.col("downstream_urn").alias("upstream_urn"))
+        left = left.join(read, "downstream_urn", "left_semi").join(written, "upstream_urn", "left_semi")
+    closure = upstream_closure(left)
     return closure.where(F.col("dataset_urn") == F.col("ancestor_urn")).select(
-        "dataset_urn", F.col("distance").alias("cycle_length")
+        "dataset_urn", F.col("hops").alias("cycle_length")
     )
 
 

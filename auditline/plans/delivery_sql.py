@@ -56,13 +56,9 @@ FROM marked GROUP BY ALL
 UNACKNOWLEDGED_SQL = PLANS_CTE + """
 , plan_targets AS (SELECT msg_id, entity_urn FROM facts WHERE target IS NOT NULL),
 additions AS (
-  SELECT msg_id, status_code, error,
-         row_number() OVER (PARTITION BY msg_id ORDER BY sent_at DESC) AS rn,
-         count(*) OVER (PARTITION BY msg_id) AS n_attempts
-  FROM (SELECT DISTINCT * FROM delivery_log WHERE step = 1)
+  SELECT msg_id, count(DISTINCT sent_at) AS n_attempts FROM delivery_log WHERE step = 1 GROUP BY msg_id
 )
-SELECT t.msg_id, t.entity_urn, coalesce(a.n_attempts, 0) AS n_attempts,
-       a.status_code AS last_status, a.error AS last_error
-FROM plan_targets t LEFT JOIN additions a ON a.msg_id = t.msg_id AND a.rn = 1
+SELECT t.msg_id, t.entity_urn, coalesce(a.n_attempts, 0) AS n_attempts
+FROM plan_targets t LEFT JOIN additions a ON a.msg_id = t.msg_id
 WHERE t.msg_id NOT IN (SELECT msg_id FROM delivery_log WHERE step = 1 AND status_code = 200)
 """

@@ -23,7 +23,7 @@ def downstream_impact(spark: SparkSession, tables_dir: str, root: str = IMPACT_R
 
 
 def stored_upstream_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """dataset_urn, ancestor_urn, distance over the stored lineage graph."""
+    """dataset_urn, ancestor_urn, hops over the stored lineage graph."""
     return graph.upstream_closure(read_table(spark, tables_dir, "edge_store"))
 
 

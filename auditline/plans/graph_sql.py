@@ -17,10 +17,10 @@ SELECT impacted_urn, CAST(hops AS INTEGER) AS hops FROM (
 """
 
 _CLOSURE = """
-WITH RECURSIVE closure(dataset_urn, ancestor_urn, distance) USING KEY (dataset_urn, ancestor_urn) AS (
+WITH RECURSIVE closure(dataset_urn, ancestor_urn, hops) USING KEY (dataset_urn, ancestor_urn) AS (
   SELECT DISTINCT downstream_urn, upstream_urn, 1 FROM edge_store
   UNION
-  SELECT DISTINCT c.dataset_urn, g.upstream_urn, c.distance + 1
+  SELECT DISTINCT c.dataset_urn, g.upstream_urn, c.hops + 1
   FROM closure c JOIN (SELECT DISTINCT downstream_urn, upstream_urn FROM edge_store) g
     ON g.downstream_urn = c.ancestor_urn
   WHERE NOT EXISTS (SELECT 1 FROM recurring.closure r
@@ -29,9 +29,9 @@ WITH RECURSIVE closure(dataset_urn, ancestor_urn, distance) USING KEY (dataset_u
 """
 
 UPSTREAM_CLOSURE_SQL = _CLOSURE + """
-SELECT dataset_urn, ancestor_urn, CAST(distance AS INTEGER) AS distance FROM closure
+SELECT dataset_urn, ancestor_urn, CAST(hops AS INTEGER) AS hops FROM closure
 """
 
 LINEAGE_CYCLES_SQL = _CLOSURE + """
-SELECT dataset_urn, CAST(distance AS INTEGER) AS cycle_length FROM closure WHERE dataset_urn = ancestor_urn
+SELECT dataset_urn, CAST(hops AS INTEGER) AS cycle_length FROM closure WHERE dataset_urn = ancestor_urn
 """

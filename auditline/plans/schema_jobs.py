@@ -9,7 +9,7 @@ from auditline.functions.text import dataset_urn
 from auditline.operators import schemas
 from auditline.operators.plans import DEFAULT_SINKS, parsed_plans, plan_target
 from auditline.operators.tables import save_table
-from auditline.session import new_workspace
+from auditline.session import materialize, new_workspace
 from auditline.sources.tables import read_table
 
 
@@ -65,7 +65,7 @@ def build_schema_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field paths added and removed between consecutive records of a dataset."""
-    return schemas.schema_drift(log_schema_records(spark, tables_dir))
+    return schemas.schema_drift(materialize(log_schema_records(spark, tables_dir)))
 
 
 def compare_with_schema_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def compare_with_schema_store(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def list_schema_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged schema record with the msg_id range it was its dataset's current schema."""
-    return schemas.schema_history(log_schema_records(spark, tables_dir))
+    return schemas.schema_history(materialize(log_schema_records(spark, tables_dir)))
 
 
 def schema_job(

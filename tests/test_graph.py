@@ -75,8 +75,7 @@ def test_closure_of_stored_graph_matches_brute_force(spark, sf001):
     assert got == _closure(pairs)
 
 
-def test_broadcast_threshold_does_not_change_results(spark):
-    pairs = _random_edges(9)
-    edges = spark.createDataFrame(pairs, EDGE_SCHEMA)
-    small = {tuple(r) for r in graph.upstream_closure(edges, broadcast_rows=0).collect()}
-    assert small == _closure(pairs)
+def test_cycle_search_leaves_out_the_acyclic_part(spark):
+    pairs = {("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "e"), ("x", "a"), ("s", "s"), ("s", "e")}
+    rows = graph.cycles(spark.createDataFrame(sorted(pairs), EDGE_SCHEMA)).collect()
+    assert {tuple(r) for r in rows} == {("a", 3), ("b", 3), ("c", 3), ("s", 1)}
