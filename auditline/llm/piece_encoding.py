@@ -23,6 +23,7 @@ from auditline.llm.tokenizers import PUNCTUATED
 SPACE = "▁"
 WORDS_KEPT = 400_000
 PAIRS_KEPT = 1_000_000
+MARKS_KEPT = 20_000
 LONGEST_KEPT = 64
 
 _encoders: dict[int, PieceEncoder] = {}
@@ -52,6 +53,7 @@ class PieceEncoder(dict):
         for value, i in self._bytes.items():
             self._texts[i] = bytes([value])
         self._apart: dict[tuple[str, str], bool] = {}
+        self._marks: dict[str, bytes] = {}
         # letters that stand side by side in no piece always part
         self._neighbours = {name[i : i + 2] for name in self.ids for i in range(len(name) - 1)}
         # where no piece holds a space or line break after its first letter, words never join
@@ -124,10 +126,18 @@ class PieceEncoder(dict):
                 ids.append(self._unknown)
         return np.array(ids, "<i4").tobytes()
 
+    def _after_word(self, marks: str) -> bytes:
+        ids = self._marks.get(marks)
+        if ids is None:
+            ids = self._packed(marks)
+            if len(marks) <= LONGEST_KEPT and len(self._marks) < MARKS_KEPT:
+                self._marks[marks] = ids
+        return ids
+
     def __missing__(self, word: str) -> bytes:
         parts = PUNCTUATED.fullmatch(word)
         if parts and parts[1][-1] + parts[2][0] not in self._neighbours:
-            return self[parts[1]] + self._packed(parts[2])
+            return self[parts[1]] + self._after_word(parts[2])
         packed = self._packed(word if word.startswith("\n") else SPACE + word)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= WORDS_KEPT:
