@@ -24,7 +24,10 @@ SPACE = "▁"
 WORDS_KEPT = 400_000
 PAIRS_KEPT = 1_000_000
 MARKS_KEPT = 20_000
+BEGINNINGS_KEPT = 200_000
+BEGINNING_LETTERS = 7
 LONGEST_KEPT = 64
+NO_PIECE = float("-inf")
 
 _encoders: dict[int, PieceEncoder] = {}
 
@@ -48,12 +51,16 @@ class PieceEncoder(dict):
         self._scores = {name: self._model.get_score(i) for name, i in self.ids.items()}
         self._bytes = {int(names[i][3:5], 16): i for i in range(size) if self._model.is_byte(i)}
         self._unknown = self._model.unk_id()
+        self._packed_ids = {name: i.to_bytes(4, "little") for name, i in self.ids.items()}
+        # every ending of a piece, and whether it is a piece itself
+        self._endings = {name[i:]: name[i:] in self.ids for name in self.ids for i in range(len(name))}
         self.longest = max(map(len, self.ids), default=1)
         self._texts = [b"" if special[i] else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
         for value, i in self._bytes.items():
             self._texts[i] = bytes([value])
         self._apart: dict[tuple[str, str], bool] = {}
         self._marks: dict[str, bytes] = {}
+        self._begun: dict[str, str] = {}
         # letters that stand side by side in no piece always part
         self._neighbours = {name[i : i + 2] for name in self.ids for i in range(len(name) - 1)}
         # where no piece holds a space or line break after its first letter, words never join
@@ -61,14 +68,17 @@ class PieceEncoder(dict):
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging neighbours: highest score first, then leftmost."""
-        parts = list(text)
-        while True:
-            scores = [self._scores.get(a + b) for a, b in zip(parts, parts[1:])]
-            best = max((s for s in scores if s is not None), default=None)
-            if best is None:
-                return parts
+        parts, score = list(text), self._scores.get
+        scores = [score(a + b, NO_PIECE) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) != NO_PIECE:
             at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], NO_PIECE)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], NO_PIECE)
+        return parts
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether two neighbouring pieces are still these two after all merges.
@@ -88,44 +98,56 @@ class PieceEncoder(dict):
         """The pieces of a text in order, each given out as soon as it is final.
 
         ``last`` maps each end in the window to its piece; the piece's start is the backpointer.
+        Words share beginnings, whose last pieces are remembered.
         """
-        ids, apart, longest, done, last = self.ids, self._apart, self.longest, 0, {0: ""}
+        endings, apart, begun = self._endings, self._apart, self._begun
+        longest, done, last = self.longest, 0, {0: ""}
         for end in range(1, len(text) + 1):
-            for start in range(end - 1, (done if end - done < longest else end - longest) - 1, -1):
-                piece = text[start:end]
-                if (piece in ids or start == end - 1) and start in last:
-                    pair = last[start], piece
-                    if apart[pair] if pair in apart else self.stay_apart(*pair):
-                        last[end] = piece
-                        break
-            if end == len(text) or end - done >= 2 * longest:
+            if end <= BEGINNING_LETTERS and (piece := begun.get(text[:end])):
+                last[end] = piece
+            else:
+                for start in range(end - 1, (done if end - done < longest else end - longest) - 1, -1):
+                    piece = text[start:end]
+                    whole = endings.get(piece, start == end - 1 or None)
+                    if whole is None:
+                        break  # no piece ends like this, so no longer one does
+                    if (whole or start == end - 1) and start in last:
+                        pair = last[start], piece
+                        fits = apart.get(pair)
+                        if self.stay_apart(*pair) if fits is None else fits:
+                            last[end] = piece
+                            break
+                if end <= BEGINNING_LETTERS and end in last and len(begun) < BEGINNINGS_KEPT:
+                    begun[text[:end]] = last[end]
+            if end == len(text):
+                met = end
+            elif end - done >= 2 * longest:
                 # later pieces can start at any end in the window; follow the pointers until they meet
-                earliest = end if end == len(text) else max(done, end + 1 - longest)
-                live = {e for e in last if e >= earliest}
+                live = {e for e in last if e >= max(done, end + 1 - longest)}
                 while len(live) > 1:
                     furthest = max(live)
                     live.remove(furthest)
                     live.add(max(done, furthest - len(last[furthest])))
-                met = at = live.pop()
-                final = []
-                while at > done:
-                    final.append(last[at])
-                    at -= len(last[at])
-                yield from reversed(final)
-                last = {e: piece for e, piece in last.items() if e >= met}
-                done = met
-
-    def _packed(self, text: str) -> bytes:
-        ids = []
-        for piece in self.pieces(text):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            elif self._bytes:
-                ids.extend(self._bytes[value] for value in piece.encode("utf-8", "replace"))
+                met = live.pop()
             else:
-                ids.append(self._unknown)
+                continue
+            final, at = [], met
+            while at > done:
+                final.append(last[at])
+                at -= len(last[at])
+            yield from reversed(final)
+            last = {e: piece for e, piece in last.items() if e >= met}
+            done = met
+
+    def _spelled(self, letter: str) -> bytes:
+        """Ids of a letter that is no piece: those of its bytes, or the unknown one."""
+        ids = [self._bytes[value] for value in letter.encode("utf-8", "replace")] if self._bytes else [self._unknown]
         return np.array(ids, "<i4").tobytes()
 
+    def _packed(self, text: str) -> bytes:
+        ids = self._packed_ids
+        return b"".join([ids[piece] if piece in ids else self._spelled(piece) for piece in self.pieces(text)])
+
     def _after_word(self, marks: str) -> bytes:
         ids = self._marks.get(marks)
         if ids is None:
