@@ -27,6 +27,7 @@ MARKS_KEPT = 20_000
 BEGINNINGS_KEPT = 200_000
 BEGINNING_LETTERS = 7
 LONGEST_KEPT = 64
+ROWS_AT_ONCE = 256
 NO_PIECE = float("-inf")
 
 _encoders: dict[int, PieceEncoder] = {}
@@ -195,12 +196,19 @@ def piece_encoder(model: Broadcast) -> PieceEncoder:
     return _encoders[key]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, so a task holds the strings and ids of few texts at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def encode_pieces(docs: DataFrame, model: Broadcast) -> DataFrame:
     """``doc_id`` and the ``ids`` of every whole text; null and empty texts have an empty list."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [encoder.encode(text) for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
@@ -214,7 +222,7 @@ def decode_pieces(encoded: DataFrame, model: Broadcast) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.column("ids")
             ends, values = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
             texts = [encoder.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
