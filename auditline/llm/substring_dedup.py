@@ -3,7 +3,8 @@
 Every run of several consecutive sentences is hashed; runs are joined by hash over all
 documents, and sentences covered by a run that is not the first of its kind are removed.
 A run starts or ends at every sentence and holds at least ``SPAN_WORDS`` words, so a repeated
-passage is covered to both of its ends, while short shared lines stay.
+passage is covered to both of its ends, while short shared lines stay. One or two sentences are
+a run as well if they hold more than ``PASSAGE_WORDS`` words.
 """
 
 from __future__ import annotations
@@ -21,8 +22,11 @@ from auditline.session import materialize
 
 SPAN_SENTENCES = 3
 SPAN_WORDS = 25
-LONG_SENTENCE_WORDS = 40
+PASSAGE_WORDS = 50
+LONG_SENTENCE_WORDS = 12
 ROWS_AT_ONCE = 200_000
+WORDS_KEPT = 400_000
+LONGEST_KEPT = 64
 
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 _WORD = re.compile(r"\s*\S+\s*|\s+")
@@ -30,6 +34,21 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+class _Cuts(dict):
+    """Remembers which words end a part of a long sentence, one in six, up to a fixed number of words."""
+
+    def __missing__(self, word: str) -> bool:
+        value = xxh3_64_intdigest(word.strip()) % 6 == 0
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= WORDS_KEPT:
+                self.clear()
+            self[word] = value
+        return value
+
+
+_cuts = _Cuts()
+
+
 def sentences(text: str) -> list[str]:
     """The sentences of a text, white space after each included; joined, they are the text.
 
@@ -42,11 +61,12 @@ def sentences(text: str) -> list[str]:
         if sentence.count(" ") < LONG_SENTENCE_WORDS:
             found.append(sentence)
             continue
-        start = 0
-        for word in _WORD.finditer(sentence):
-            if xxh3_64_intdigest(word[0].strip()) % 12 == 0:
-                found.append(sentence[start : word.end()])
-                start = word.end()
+        start = end = 0
+        for word in _WORD.findall(sentence):
+            end += len(word)
+            if _cuts[word]:
+                found.append(sentence[start:end])
+                start = end
         if start < len(sentence):
             found.append(sentence[start:])
     return found
@@ -59,6 +79,8 @@ def _powers(base: int, count: int) -> np.ndarray:
 def spans(text: str, least_sentences: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The shortest runs from and up to each sentence that are long enough.
 
+    Long enough are ``least_sentences`` that hold ``least_words``, and fewer sentences of more
+    than ``PASSAGE_WORDS`` words.
     Returns the number of each run's first sentence and of the one after its last, and its
     128-bit hash as two integers. The hash of a run is that of its sentences in order, so all
     runs together cost one hash per sentence. Texts that are too short have no runs.
@@ -66,8 +88,11 @@ def spans(text: str, least_sentences: int, least_words: int) -> tuple[np.ndarray
     parts = sentences(text)
     before = np.cumsum([0, *(part.count(" ") + 1 for part in parts)])
     at = np.arange(len(parts) + 1)
+    many = max(least_words, PASSAGE_WORDS + 1)
     ends = np.maximum(np.searchsorted(before, before + least_words), at + least_sentences)
+    ends = np.minimum(ends, np.searchsorted(before, before + many))
     starts = np.minimum(np.searchsorted(before, before - least_words, side="right") - 1, at - least_sentences)
+    starts = np.maximum(starts, np.searchsorted(before, before - many, side="right") - 1)
     forward, backward = ends <= len(parts), starts >= 0
     backward &= ends[np.maximum(starts, 0)] != at  # the others are there already
     first, after = np.append(at[forward], starts[backward]), np.append(ends[forward], at[backward])

@@ -87,6 +87,20 @@ def test_repeated_passages_stay_once(spark):
     assert rows[6].text is None and rows[7].text == "" and rows[8].text == texts[8] and rows[None].text == passage
 
 
+def test_repeated_passages_of_one_or_two_sentences_stay_once(spark):
+    rng = random.Random(7)
+    plain = lambda words: prose(rng, words).replace(".", "") + "."
+    passages = [plain(n) for n in (51, 60, 70, 80)]
+    passages += [f"{plain(n)} {plain(m)}" for n, m in ((12, 39), (26, 25), (38, 38), (40, 40)) for _ in range(5)]
+    passages += ["same " * 50 + "same."]  # no word to cut after, or all of them
+    own = [prose(rng, 60) for _ in passages]
+    texts = [*passages, *(f"{o}\n{p}\n{o[:30]}" for o, p in zip(own, passages, strict=True))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    rows = {r.doc_id: r.text for r in remove_repeated_spans(docs).collect()}
+    for i, o in enumerate(own):
+        assert rows[i + len(own)] == f"{o}\n{o[:30]}"
+
+
 def test_sentences_give_the_text():
     for text in ["", " ", "A b. C d!\n\nE", "no end", "..", "x " * 100]:
         assert "".join(sentences(text)) == text
