@@ -2,8 +2,9 @@
 
 A sequence with room left is known by its gap. Each piece goes where the squared counts
 of open sequences per gap add up to least afterwards, which keeps gaps varied, so that
-later pieces find one that fits. Every task packs the documents of its own partition; no
-document is moved, and a task keeps a few numbers per piece, never its ids.
+later pieces find one that fits. Every task packs the documents of its own partition and keeps
+a few numbers per piece, never its ids. What stands in sequences that stay part-filled is then
+packed again together, so their number does not grow with that of the partitions.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
 from auditline.llm.tokenizers import encoder_of
+from auditline.session import materialize
 
 SEQUENCE_TOKENS = 2048
 PIECES_AT_ONCE = 500_000
+FULL_SHARE = 15 / 16
 
 PIECES_DDL = (
     "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT, "
@@ -64,6 +67,18 @@ def cut_points(total: int, capacity: int) -> list[int]:
     return [0, *range(first, total, capacity)]
 
 
+def placed(pieces: pd.DataFrame, first_id: int, capacity: int) -> pd.DataFrame:
+    """Give the pieces places in new sequences, numbered from ``first_id``.
+
+    ``loose`` is added for those whose sequence is filled to less than ``FULL_SHARE``.
+    """
+    lengths = pieces["length"].to_numpy(np.int64)
+    sequence, offset = sum_of_squares_packing(lengths, capacity)
+    loose = np.bincount(sequence, lengths)[sequence] < FULL_SHARE * capacity
+    ids = pieces["doc_id"].astype("Int64")
+    return pieces.assign(doc_id=ids, sequence_id=sequence + first_id, offset=offset, loose=loose)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: Broadcast, end_id: int = 0, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
@@ -80,16 +95,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, pieces, made = encoder_of(tokenizer), [], TaskContext.get().partitionId() << 33
-
-        def placed() -> pd.DataFrame:
-            nonlocal pieces, made
-            out = pd.DataFrame(pieces, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            out["doc_id"] = out["doc_id"].astype("Int64")
-            sequence, out["offset"] = sum_of_squares_packing(out["length"].to_numpy(np.int64), capacity)
-            out["sequence_id"] = sequence + made
-            pieces, made = [], made + int(sequence.max(initial=-1)) + 1
-            return out[["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]]
-
+        names = ["doc_id", "piece", "start", "length", "ids_crc32"]
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
                 ids = encoder.encode(text) + end
@@ -97,8 +103,26 @@ def pack_documents(
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids) // 4], strict=True)):
                     pieces.append((doc_id, piece, start, stop - start, crc32(ids[4 * start : 4 * stop])))
             if len(pieces) >= PIECES_AT_ONCE:
-                yield placed()
+                yield placed(pd.DataFrame(pieces, columns=names), made, capacity)
+                pieces, made = [], made + len(pieces)
         if pieces:
-            yield placed()
+            yield placed(pd.DataFrame(pieces, columns=names), made, capacity)
 
-    return docs.selectExpr("CAST(doc_id AS STRING) AS doc_id", "text").mapInPandas(pack, PIECES_DDL)
+    def pack_again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, rows, made = [], 0, (TaskContext.get().partitionId() << 33) + (1 << 32)
+        for batch in batches:
+            held.append(batch)
+            rows += len(batch)
+            if rows >= PIECES_AT_ONCE:
+                yield placed(pd.concat(held), made, capacity)
+                held, rows, made = [], 0, made + rows
+        if rows:
+            yield placed(pd.concat(held), made, capacity)
+
+    ddl = f"{PIECES_DDL}, loose BOOLEAN"
+    named = docs.selectExpr("CAST(doc_id AS STRING) AS doc_id", "text")
+    packed = materialize(named.mapInPandas(pack, ddl), "packed")
+    loose = packed.where("loose")
+    # as few tasks as can hold the pieces: each leaves some sequences part-filled
+    together = loose.withColumn("doc_id", loose["doc_id"].cast("string")).repartition(loose.count() // PIECES_AT_ONCE + 1)
+    return packed.where("NOT loose").union(together.mapInPandas(pack_again, ddl)).drop("loose")

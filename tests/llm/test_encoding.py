@@ -106,6 +106,19 @@ def test_packing_covers_every_document(spark):
     assert pack_documents(docs.limit(0), share_tokenizer(spark, path)).count() == 0
 
 
+def test_packing_joins_part_filled_sequences_of_all_partitions(spark):
+    tokenizer = share_tokenizer(spark, f"{folder()}/byte_bpe_50k.json")
+    docs = spark.range(60, numPartitions=20).selectExpr("id + (1L << 60) AS doc_id", "repeat('some words ', 20) AS text")
+    rows = pack_documents(docs, tokenizer, capacity=512).collect()
+    assert sorted(r.doc_id - (1 << 60) for r in rows) == list(range(60))
+    sequences = {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        assert r.offset == sequences.get(r.sequence_id, 0)
+        sequences[r.sequence_id] = r.offset + r.length
+    each = 512 // rows[0].length
+    assert len(sequences) == -(-60 // each) and max(sequences.values()) <= 512
+
+
 def test_token_files_round_trip(spark, scratch_dir):
     path = f"{folder()}/word_bpe_49k.json"
     whole = Tokenizer.from_file(path)
