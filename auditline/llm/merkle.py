@@ -69,21 +69,19 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def changed_paragraphs(left: Column, right: Column) -> Column:
-    """Where the right tree differs from the left: an array of ``section`` and ``paragraph`` numbers from 0.
+    """Where two trees differ: an array of ``section`` and ``paragraph`` numbers from 0.
 
     Sections with equal digests are passed over without looking at their paragraphs. Sections and
-    paragraphs are compared by their place; those that only the right tree has count as changed.
+    paragraphs are compared by their place; those that only one of the trees has count as changed.
     """
     empty = F.array().cast("array<struct<digest:string,blocks:array<int>>>")
+    # the shorter side is filled up with nulls
+    pairs = lambda old, new: F.zip_with(old, new, lambda a, b: F.struct(a.alias("old"), b.alias("new")))
+    differs = lambda pair: ~F.coalesce(pair["old"]["digest"] == pair["new"]["digest"], F.lit(False))
 
-    def branch(section: Column, at: Column) -> Column:
-        old = F.get(left, at)
-        before = F.coalesce(old["paragraphs"], empty)
-        same = F.coalesce(old["digest"] == section["digest"], F.lit(False))
-        paragraph = lambda p, i: F.when(
-            ~F.coalesce(F.get(before, i)["digest"] == p["digest"], F.lit(False)),
-            F.struct(at.alias("section"), i.alias("paragraph")),
-        )
-        return F.when(~same, F.filter(F.transform(section["paragraphs"], paragraph), lambda x: x.isNotNull()))
-
-    return F.flatten(F.filter(F.transform(right, branch), lambda x: x.isNotNull()))
+    def branch(sections: Column, at: Column) -> Column:
+        paragraphs = pairs(*(F.coalesce(sections[side]["paragraphs"], empty) for side in ("old", "new")))
+        paragraph = lambda p, i: F.when(differs(p), F.struct(at.alias("section"), i.alias("paragraph")))
+        return F.when(differs(sections), F.filter(F.transform(paragraphs, paragraph), lambda x: x.isNotNull()))
+
+    return F.flatten(F.filter(F.transform(pairs(left, right), branch), lambda x: x.isNotNull()))

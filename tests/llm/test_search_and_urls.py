@@ -79,3 +79,10 @@ def test_fingerprints_locate_edits(spark):
     assert [r.equal for r in found] == [True, False, True, False, False]
     assert found[0].near == 1 and 0 < found[1].near < 1 and found[2].near == 1 and found[3].near == 0
     assert [tuple(c) for c in found[1].changed] == [(0, 1), (1, 0)] and found[0].changed == []
+
+
+def test_removed_ends_count_as_changed(spark):
+    rows = [("a\nb\n\nc\nd", "a\nb\n\nc"), ("a\n\nb\nc", "a"), ("a", "a\n\nb\nc"), ("a\nb", "a\nb")]
+    trees = [merkle.hash_tree(F.col(side)) for side in "ab"]
+    found = spark.createDataFrame(rows, "a STRING, b STRING").select(merkle.changed_paragraphs(*trees).alias("changed")).collect()
+    assert [[tuple(c) for c in r.changed] for r in found] == [[(1, 1)], [(1, 0), (1, 1)], [(1, 0), (1, 1)], []]
