@@ -49,12 +49,36 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return match
 
 
+def absolute_url(link: Column, page: Column) -> Column:
+    """The address that ``link`` means on the page of address ``page``; null if empty or ``page`` has no ``://``."""
+    part = lambda pattern: F.regexp_extract(page, rf"(?s)^([^:/?#]+:)(//[^/?#]*)({pattern})", 3)
+    scheme, site = (F.regexp_extract(page, r"(?s)^([^:/?#]+:)(//[^/?#]*)", i) for i in (1, 2))
+    path, rest = (F.regexp_extract(link, r"(?s)^([^?#]*)(.*)", i) for i in (1, 2))
+    folder = F.when(part("[^?#]*/") == "", "/").otherwise(part("[^?#]*/"))
+    path_from_root = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    # a closing . or .. names a folder
+    steps = F.split(F.regexp_replace(path_from_root, r"(/\.\.?)$", "$1/"), "/")
+    walked = F.aggregate(
+        F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    return (
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when((link == "") | (site == ""), None)
+        .when(link.startswith("//"), F.concat(scheme, link))
+        .when(link.startswith("#"), F.regexp_replace(page, "(?s)#.*$", ""))
+        .when(path == "", F.concat(scheme, site, part("[^?#]*"), rest))
+        .otherwise(F.concat(scheme, site, F.lit("/"), F.array_join(walked, "/"), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Redirect and canonical links of ``pages`` (``url``, ``html``) as edges ``a`` to ``b``.
 
     Taken are a page's canonical link, its refresh to another address, and the address servers
-    redirect it to: over https, without fragment, tracking parameters and closing slash. Only
-    absolute addresses count.
+    redirect it to: over https, without fragment, tracking parameters and closing slash.
+    Relative addresses are resolved against the page's own.
     """
     canonical = F.regexp_extract("html", r"""(?is)<link\b(?=[^>]*\brel=["']?canonical)[^>]*\bhref=["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract("html", r"""(?is)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh)[^>]*\burl=["']?([^"'\s>]+)""", 1)
@@ -62,7 +86,8 @@ def page_links(pages: DataFrame) -> DataFrame:
     plain = F.regexp_replace(F.regexp_replace("url", "#.*$", ""), _TRACKING, "")
     plain = F.regexp_replace(F.regexp_replace(plain, "[?&]$", ""), "^http://", "https://")
     plain = F.regexp_replace(plain, "(?<=[^/])/$", "")
-    targets = F.array(F.when(has("canonical"), canonical), F.when(has("http-equiv"), refresh), plain)
+    named = [F.when(has("canonical"), canonical), F.when(has("http-equiv"), refresh)]
+    targets = F.array(*(absolute_url(link, F.col("url")) for link in named), plain)
     return (
         pages.where("url IS NOT NULL").select(F.col("url").alias("a"), F.explode(targets).alias("b"))
         .where(F.col("b").contains("://") & (F.col("a") != F.col("b"))).distinct()

@@ -64,6 +64,20 @@ def test_verdicts_follow_links_but_not_past_allow_rules(spark):
     assert (rows[5].rule, rows[7].host, rows[8].path, rows[2].rule) == ("com/fine/not", "", "", None)
 
 
+def test_relative_links_are_resolved(spark):
+    page = "http://a.net/x/y?q=1#top"
+    targets = {
+        "/es/page": "http://a.net/es/page", "z?r=2": "http://a.net/x/z?r=2", "../es/./z": "http://a.net/es/z", "..": "http://a.net/",
+        "//b.net/1": "http://b.net/1", "?r=2": "http://a.net/x/y?r=2", "https://c.net/../1": "https://c.net/../1",
+    }
+    pages = [(page, f'<link rel="canonical" href="{t}">') for t in targets]
+    pages += [("http://d.net", '<meta http-equiv="refresh" content="0; url=es/1">'), (page, '<link rel="canonical" href="mailto:a">')]
+    links = page_links(spark.createDataFrame(pages, "url STRING, html STRING")).collect()
+    assert {r.b for r in links} == {*targets.values(), "http://d.net/es/1", "https://a.net/x/y?q=1", "https://d.net"}
+    blocked = spark.createDataFrame([(page, pages[0][1])], "url STRING, html STRING")
+    assert judge_urls(blocked, page_links(blocked), [Rule("block", "a.net", "/es/")]).first().verdict == "block"
+
+
 def test_fingerprints_locate_edits(spark):
     old = "First one.\nSecond one.\n\nThird, in a section of its own, and rather long as paragraphs go."
     new = old.replace("Second", "Other").replace("go.", "go!")
