@@ -18,11 +18,13 @@ def labelled_indicators(
     """Indicator sets and labels of at most ``limit`` labelled documents.
 
     Documents are taken in the order of a hash of their id, so the sample is even and the
-    same on every run. Only they are turned into indicators, on the executors.
+    same on every run. Labels of documents that ``docs`` lacks take no place in it. Only the
+    documents taken are turned into indicators, on the executors.
     """
     picked = (
         labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
         .select("doc_id", F.col("label").cast("int").alias("label"))
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(limit)
     )

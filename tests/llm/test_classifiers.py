@@ -6,6 +6,7 @@ import numpy as np
 
 from auditline.llm import factorization, nb_svm
 from auditline.llm.hashed_terms import outline, stem_indicators, writing_indicators
+from auditline.llm.labelled import labelled_indicators
 
 
 def made_up_words(rng, count):
@@ -32,6 +33,13 @@ def test_quality_separates_junk_from_prose(spark):
     assert scores[900] == scores[901] and 0 <= scores[900] <= 1
 
 
+def test_labels_of_missing_documents_take_no_place_in_the_sample(spark):
+    labels = spark.range(1000).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS label")
+    docs = spark.range(0, 1000, 10).selectExpr("id AS doc_id", "'some words' AS text")
+    sets, found = labelled_indicators(docs, labels, writing_indicators, 50)
+    assert len(sets) == len(found) == 50
+
+
 def test_factorization_learns_pairs():
     """Neither word says anything alone: only both together are toxic."""
     rng = random.Random(4)
