@@ -152,35 +152,37 @@ def near_duplicates(
                 grams = ngrams(text, ngram_words)
                 high, low = np.frombuffer(xxh3_128_digest((text or "").encode("utf-8", "replace")), "<i8")
                 rows.append((high, low, trie_nodes(grams, length) if len(grams) else []))
-            yield pd.DataFrame(rows, columns=["high", "low", "nodes"]).assign(doc_id=batch["doc_id"].to_numpy())[
-                ["doc_id", "high", "low", "nodes"]
-            ]
-
-    named = docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
-    signed = materialize(named.mapInPandas(sign, "doc_id BIGINT, high BIGINT, low BIGINT, nodes ARRAY<BIGINT>"), "signed")
-    # one document stands for all copies of a text
-    texts = materialize(signed.groupBy("high", "low").agg(F.min("doc_id").alias("text_doc"), F.count_distinct("doc_id").alias("n_docs")), "texts")
+            yield batch[["doc_id", "text_hash"]].join(pd.DataFrame(rows, columns=["high", "low", "nodes"], index=batch.index))
+
+    named = docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "xxhash64(text) AS text_hash", "text")
+    ddl = "doc_id BIGINT, text_hash BIGINT, high BIGINT, low BIGINT, nodes ARRAY<BIGINT>"
+    signed = materialize(named.mapInPandas(sign, ddl), "signed")
+    # one document stands for all copies of a text; as others may share its id, the text's hash goes with it
+    first = F.min(F.struct("doc_id", "text_hash"))
+    texts = materialize(signed.groupBy("high", "low").agg(first.alias("first"), F.count_distinct("doc_id").alias("n_docs")), "texts")
+    texts = texts.select("high", "low", F.col("first.doc_id").alias("text_doc"), F.col("first.text_hash").alias("first_hash"), "n_docs")
     members = materialize(signed.join(texts, ["high", "low"]), "members")
     placed = (
-        members.where("doc_id = text_doc").dropDuplicates(["text_doc"])
-        .select("text_doc", F.posexplode("nodes").alias("tree", "node"))
+        members.where("doc_id = text_doc").dropDuplicates(["text_doc", "first_hash"])
+        .select("text_doc", "first_hash", F.posexplode("nodes").alias("tree", "node"))
     )
     nodes = (
         placed.groupBy("tree", "node")
-        .agg(F.count("*").alias("n"), F.min("text_doc").alias("least"), F.sum(F.xxhash64("text_doc").cast("decimal(38,0)")).alias("who"))
+        .agg(F.count("*").alias("n"), F.min("text_doc").alias("least"), F.sum(F.xxhash64("text_doc", "first_hash").cast("decimal(38,0)")).alias("who"))
         .where("n > 1")
     )
     # nodes of the same texts in several trees are checked once
     kept = materialize(nodes.groupBy("n", "least", "who").agg(F.min(F.struct("tree", "node")).alias("at")).select("at.*", "n"), "nodes")
     in_node = materialize(placed.join(kept, ["tree", "node"]), "placed")
-    per_text = in_node.groupBy("text_doc").agg(F.map_from_entries(F.collect_list(F.struct("tree", F.struct("node", "n")))).alias("in_trees"))
+    per_text = in_node.groupBy("text_doc", "first_hash").agg(F.map_from_entries(F.collect_list(F.struct("tree", F.struct("node", "n")))).alias("in_trees"))
     trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.coalesce(F.col("in_trees")[t]["node"], F.lit(0)))
-    tile_of = F.pmod(F.xxhash64("text_doc"), F.ceil(F.col("at.n") / TILE_TEXTS)).cast("int")
+    tile_of = F.pmod(F.xxhash64("text_doc", "first_hash"), F.ceil(F.col("at.n") / TILE_TEXTS)).cast("int")
     others = F.sequence(F.lit(0), (F.ceil(F.col("at.n") / TILE_TEXTS) - 1).cast("int"))
     work = (
-        named.withColumnRenamed("doc_id", "text_doc").join(per_text, "text_doc").dropDuplicates(["text_doc"])
-        .select("text_doc", "text", trees.alias("nodes"), F.explode(F.map_values("in_trees")).alias("at"))
-        .select("text_doc", "text", "nodes", F.col("at.node").alias("node"), tile_of.alias("tile"), F.explode(others).alias("other"))
+        named.withColumnsRenamed({"doc_id": "text_doc", "text_hash": "first_hash"})
+        .join(per_text, ["text_doc", "first_hash"]).dropDuplicates(["text_doc", "first_hash"])
+        .select("text_doc", "first_hash", "text", trees.alias("nodes"), F.explode(F.map_values("in_trees")).alias("at"))
+        .select("text_doc", "first_hash", "text", "nodes", F.col("at.node").alias("node"), tile_of.alias("tile"), F.explode(others).alias("other"))
         .withColumn("low_tile", F.least("tile", "other")).withColumn("high_tile", F.greatest("tile", "other"))
         .drop("other")
     )
@@ -201,24 +203,28 @@ def near_duplicates(
         for (node, low_tile, high_tile), group in rows.groupby(key, sort=False):
             if len(group) < 2:
                 continue
-            ids = group["text_doc"].to_numpy()
+            ids, hashes = group["text_doc"].to_numpy(), group["first_hash"].to_numpy()
             counts, roots = verified_links(
                 node, group["tile"].to_numpy() if low_tile != high_tile else None,
                 np.array(group["nodes"].tolist()), group["text"].tolist(), similarity,
             )
-            found = pd.DataFrame({"text_doc": ids, "linked": ids[roots], "n": counts})
-            yield found[(found["n"] > 0) | (found["linked"] != found["text_doc"])]
+            found = pd.DataFrame({
+                "text_doc": ids, "first_hash": hashes, "linked_doc": ids[roots], "linked_hash": hashes[roots], "n": counts,
+            })
+            yield found[(counts > 0) | (roots != np.arange(len(ids)))]
 
     links = materialize(
         work.repartition("node", "low_tile", "high_tile").sortWithinPartitions("node", "low_tile", "high_tile")
-        .mapInPandas(check, "text_doc BIGINT, linked BIGINT, n BIGINT"),
+        .mapInPandas(check, "text_doc BIGINT, first_hash BIGINT, linked_doc BIGINT, linked_hash BIGINT, n BIGINT"),
         "links",
     )
-    groups = connected_components(links.select(F.col("text_doc").alias("a"), F.col("linked").alias("b")))
-    counts = links.groupBy("text_doc").agg(F.sum("n").alias("n_links"))
-    found = materialize(counts.join(groups, F.col("text_doc") == F.col("node"), "left").drop("node"), "found")
+    text = lambda doc, text_hash: F.struct(F.col(doc).alias("doc"), F.col(text_hash).alias("hash"))
+    groups = connected_components(links.select(text("text_doc", "first_hash").alias("a"), text("linked_doc", "linked_hash").alias("b")))
+    groups = groups.select(F.col("node.doc").alias("text_doc"), F.col("node.hash").alias("first_hash"), F.col("component.doc").alias("component"))
+    counts = links.groupBy("text_doc", "first_hash").agg(F.sum("n").alias("n_links"))
+    found = materialize(counts.join(groups, ["text_doc", "first_hash"], "left"), "found")
     return (
-        members.select("doc_id", "text_doc", "n_docs").join(found, "text_doc", "left")
+        members.select("doc_id", "text_doc", "first_hash", "n_docs").join(found, ["text_doc", "first_hash"], "left")
         .select(
             "doc_id", F.coalesce("component", "text_doc").alias("class_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("n_docs") - 1).alias("n_copies"),

@@ -58,6 +58,14 @@ def test_prefix_is_shortened_to_the_recall():
     assert recall(length) >= 0.995 > recall(length + 1)
 
 
+def test_texts_that_share_an_id_keep_their_links(spark):
+    rng = random.Random(8)
+    one, two = prose(rng, 150), prose(rng, 150)
+    rows = [(1, one), (1, two), (2, one + " end"), (3, two + " end"), (4, two + " other end")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 1, 0), (1, 1, 2, 0), (2, 1, 1, 0), (3, 1, 2, 0), (4, 1, 2, 0)}
+
+
 def test_near_duplicates_of_nothing(spark):
     docs = spark.createDataFrame([(None, "a")], "doc_id BIGINT, text STRING")
     assert near_duplicates(docs).count() == 0
