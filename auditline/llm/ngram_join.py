@@ -1,9 +1,9 @@
 """Near-duplicate join: texts whose sets of word n-grams overlap enough.
 
-Candidates come from a forest of prefix tries over MinHash signatures. Each tree holds a
-signature of its own; texts that share a long prefix are very alike. The matched prefix is
-shortened until pairs at the wanted similarity meet in some tree with the target
-recall. All pairs of a trie node are then checked on their whole n-gram sets, in tiles, so no
+Candidates are texts whose MinHash signatures begin alike in one of several trees, each with a
+signature of its own. How many values must agree is one number for all texts: the most with which
+pairs at the wanted similarity still meet with the target recall. Texts that share a longer prefix
+share this one too, so no tries are built. All pairs of a node are then checked on their whole n-gram sets, in tiles, so no
 task holds a whole node and no table lists the pairs.
 """
 
