@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditline.llm import factorization, nb_svm
+from auditline.llm.fill_in_middle import move_middles, restored
 from auditline.llm.ngram_join import near_duplicates
 from auditline.llm.packing import pack_documents
 from auditline.llm.piece_encoding import decode_pieces, encode_pieces, share_piece_model
@@ -111,3 +112,13 @@ def encode_document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The subword ids of every document, and the text that they give back."""
     model = share_piece_model(spark, vocabulary("piece_bpe_32k.model"))
     return decode_pieces(encode_pieces(table(spark, tables_dir, "documents"), model), model)
+
+
+def move_document_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: its cuts, and checksums of the result and of the way back."""
+    moved = move_middles(table(spark, tables_dir, "documents"))
+    back = restored(F.col("output"), F.col("form"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
+    )
