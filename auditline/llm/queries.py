@@ -15,6 +15,7 @@ from auditline.llm import factorization, nb_svm
 from auditline.llm.fill_in_middle import move_middles, restored
 from auditline.llm.ngram_join import near_duplicates
 from auditline.llm.packing import pack_documents
+from auditline.llm.page_text import extract_main_text
 from auditline.llm.piece_encoding import decode_pieces, encode_pieces, share_piece_model
 from auditline.llm.substring_dedup import remove_repeated_spans
 from auditline.llm.token_files import read_token_files, with_ids_crc32, write_token_files
@@ -122,3 +123,10 @@ def move_document_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
     )
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    return extract_main_text(table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
