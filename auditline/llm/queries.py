@@ -19,6 +19,7 @@ from auditline.llm.page_text import extract_main_text
 from auditline.llm.piece_encoding import decode_pieces, encode_pieces, share_piece_model
 from auditline.llm.substring_dedup import remove_repeated_spans
 from auditline.llm.token_files import read_token_files, with_ids_crc32, write_token_files
+from auditline.llm.token_alignment import align_tokens, rate_alignments
 from auditline.llm.tokenizers import share_tokenizer
 from auditline.llm.topk_search import scaled_vectors, top_k
 from auditline.llm.url_filter import Rule, judge_urls, page_links
@@ -130,3 +131,14 @@ def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_main_text(table(spark, tables_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document, and how usual its links are in the corpus."""
+    spec = share_tokenizer(spark, vocabulary("byte_bpe_50k.json"))
+    model = share_piece_model(spark, vocabulary("piece_bpe_32k.model"))
+    aligned = align_tokens(table(spark, tables_dir, "documents"), spec, model)
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    return rate_alignments(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps"
+    )
