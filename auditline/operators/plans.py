@@ -50,18 +50,29 @@ _JSON_OPTIONS = {
 
 
 def parse_strictly(text: Column, fields: str) -> Column:
-    """Parse one JSON object: a struct of ``value`` and, if the text is anything else, the corrupt field.
+    """Parse one JSON object; ``parsed_value`` and ``parsed_intact`` read the result.
 
-    The parser stops at the end of the first object. Inside an outer object, text
-    after it breaks the outer one, so trailing text counts as corrupt too.
+    The parser stops at the end of the first object, and text after it can close whatever the
+    object is put into. So the text is put into a list inside an outer object with an end mark:
+    only a text that is one object leaves a list of one, the mark, and no other members.
     """
-    outer = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.from_json(outer, f"value STRUCT<{fields}>, {CORRUPT_FIELD} STRING", _JSON_OPTIONS)
+    outer = F.concat(F.lit('{"value":['), text, F.lit('],"end":0}'))
+    return F.struct(
+        F.from_json(outer, f"value ARRAY<STRUCT<{fields}>>, end INT, {CORRUPT_FIELD} STRING", _JSON_OPTIONS).alias("outer"),
+        F.size(F.json_object_keys(outer)).alias("members"),
+    )
+
+
+def parsed_value(parsed: Column) -> Column:
+    """The object that ``parse_strictly`` read; null if there is none."""
+    return F.get(parsed["outer"]["value"], F.lit(0))
 
 
 def parsed_intact(parsed: Column) -> Column:
     """Whether ``parse_strictly`` found one object of the given shape and nothing else."""
-    return parsed["value"].isNotNull() & parsed[CORRUPT_FIELD].isNull()
+    outer = parsed["outer"]
+    whole = (F.size(outer["value"]) == 1) & (outer["end"] == 0) & (parsed["members"] == 2)
+    return F.coalesce(whole & parsed_value(parsed).isNotNull() & outer[CORRUPT_FIELD].isNull(), F.lit(False))
 
 
 def plan_filter(log: DataFrame) -> DataFrame:
@@ -76,8 +87,8 @@ def plan_body(plans: DataFrame) -> DataFrame:
     )
 
 
-def plan_parse(bodies: DataFrame) -> DataFrame:
-    """Add ``plan`` (the typed document) and ``valid``.
+def plan_parse(bodies: DataFrame, fields: str = PLAN_SCHEMA_DDL) -> DataFrame:
+    """Add ``plan`` (the typed document, with the given fields) and ``valid``.
 
     A body is valid when it is a JSON object whose read fields have their
     documented shapes. The document is parsed inside a one-element
@@ -86,15 +97,15 @@ def plan_parse(bodies: DataFrame) -> DataFrame:
     """
     parsed = bodies.select(
         "*",
-        F.explode(F.array(parse_strictly(F.col("body"), PLAN_SCHEMA_DDL))).alias("_parsed"),
+        F.explode(F.array(parse_strictly(F.col("body"), fields))).alias("_parsed"),
     )
-    valid = F.coalesce(parsed_intact(F.col("_parsed")), F.lit(False))
-    return parsed.withColumns({"plan": F.col("_parsed.value"), "valid": valid}).drop("_parsed")
+    found = F.col("_parsed")
+    return parsed.withColumns({"plan": parsed_value(found), "valid": parsed_intact(found)}).drop("_parsed")
 
 
-def parsed_plans(log: DataFrame) -> DataFrame:
+def parsed_plans(log: DataFrame, fields: str = PLAN_SCHEMA_DDL) -> DataFrame:
     """Plan messages of a log with ``body``, ``plan`` and ``valid``; other columns kept."""
-    return plan_parse(plan_body(plan_filter(log)))
+    return plan_parse(plan_body(plan_filter(log)), fields)
 
 
 def plan_target(plan: Column, sinks: tuple[str, ...] = DEFAULT_SINKS) -> Column:
@@ -168,7 +179,7 @@ def run_events(log: DataFrame) -> DataFrame:
         "received_at",
         F.explode(F.array(parse_strictly(text, EVENT_SCHEMA_DDL))).alias("parsed"),
     )
-    intact = events.where(parsed_intact(F.col("parsed"))).withColumn("e", F.col("parsed.value"))
+    intact = events.where(parsed_intact(F.col("parsed"))).withColumn("e", parsed_value(F.col("parsed")))
     return intact.where(F.col("e.timestamp").isNotNull()).select(
         "msg_id",
         "received_at",

@@ -31,6 +31,7 @@ TABLE_SCHEMAS: dict[str, str] = {
         "currency STRING, filed_at STRING, received_at TIMESTAMP"
     ),
     "plan_log": "msg_id BIGINT, received_at TIMESTAMP, data STRING",
+    "linked_plans": "msg_id BIGINT, received_at TIMESTAMP, data STRING",
     "edge_store": "downstream_urn STRING, upstream_urn STRING",
     "declared_edges": (
         "decl_id BIGINT, downstream_urn STRING, upstream_urn STRING, action STRING, "

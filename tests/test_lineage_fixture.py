@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from auditline.operators import graph, lineage, schemas
-from auditline.operators.plans import parsed_plans, plan_facts
+from auditline.operators.plans import EVENT_HEADER, PLAN_HEADER, parsed_plans, plan_facts, run_events
 from auditline.plans.schema_jobs import with_target
 from tests import plan_log_fixture as fx
 
@@ -148,3 +148,21 @@ def test_text_that_is_not_one_json_object_is_invalid(spark):
             [(i, header + body) for i, body in enumerate([good, *bad])], "msg_id BIGINT, data STRING"
         ).selectExpr("msg_id", "current_timestamp() AS received_at", "data")
         assert [r.msg_id for r in valid(log).collect()] == [0]
+
+
+# Texts made up to pass for one JSON object: something follows the object or closes what holds it.
+NOT_ONE_OBJECT = [
+    '{"id":"a"},"x":1', '{"id":"a"}}', '{"id":"a"},"value":{"id":"b"}', '{"id":"a"}],"x":[1', '{"id":"a"}],"value":[{"id":"b"}',
+    '{"id":"a"},{"id":"b"}', '{"id":"a"}]', '{"id":"a"},', "null", "[]", "", '{"id":"a"} x', "{'id':'a'}", '"text"',
+]
+
+
+def test_only_whole_json_objects_are_plans_and_events(spark):
+    good = ['{"id":"a"}', ' {"id":"a", "value":[1], "end":2}\n', "{}", '{"id":"]}"}']
+    rows = [(i, None, PLAN_HEADER + body) for i, body in enumerate(NOT_ONE_OBJECT + good)]
+    parsed = parsed_plans(spark.createDataFrame(rows, "msg_id BIGINT, received_at TIMESTAMP, data STRING"))
+    assert sorted(r.msg_id for r in parsed.where("valid").collect()) == [len(NOT_ONE_OBJECT) + i for i in range(len(good))]
+    event = lambda text: EVENT_HEADER + text.replace('"id":"a"', '"planId":"a","timestamp":1')
+    rows = [(i, None, event(body)) for i, body in enumerate([*NOT_ONE_OBJECT, good[0]])]
+    events = run_events(spark.createDataFrame(rows, "msg_id BIGINT, received_at TIMESTAMP, data STRING")).collect()
+    assert [(r.msg_id, r.plan_id) for r in events] == [(len(NOT_ONE_OBJECT), "a")]
