@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditline.operators.lineage import EDGE_COLUMNS
+from auditline.operators.numbering import running_total, surrogate_key
 from auditline.session import materialize, new_workspace
 
 REFRESH_MODES = ("replace", "accumulate")
@@ -50,6 +51,61 @@ def declared_edge_sync(graph: DataFrame, declared: DataFrame) -> DataFrame:
     return untouched.unionByName(added).distinct()
 
 
+def acknowledged_graph(graph: DataFrame, edges: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The graph a catalog holds after the requests it acknowledged: both URNs, present and last_msg_id.
+
+    Each plan has a request to remove its edges (step 0) and one to add them (step 1). A receipt
+    with status 200 applies its request at ``sent_at``; ties go by message, then step. One row for
+    each edge of the graph or of an applied request; ``last_msg_id`` is the plan of the last one.
+
+    No edge's past is replayed. All requests of a plan name the same edges, so only its last receipt
+    matters, and of an edge's plans only the last one.
+    """
+    applied = receipts.where("status_code = 200 AND step IN (0, 1)").groupBy("msg_id").agg(F.max(F.struct("sent_at", "step")).alias("at"))
+    named = edges.select("msg_id", *EDGE_COLUMNS).join(applied, "msg_id")
+    named = named.select(*EDGE_COLUMNS, F.struct("at.sent_at", "msg_id", "at.step").alias("last"))
+    # a stored edge counts as added before all requests: null comes first
+    stored = graph.select(*EDGE_COLUMNS, F.expr("CAST((NULL, NULL, 1) AS STRUCT<sent_at: TIMESTAMP, msg_id: BIGINT, step: INT>)").alias("last"))
+    return named.union(stored).groupBy(*EDGE_COLUMNS).agg(F.max("last").alias("last")).select(
+        *EDGE_COLUMNS, (F.col("last.step") == 1).alias("present"), F.col("last.msg_id").alias("last_msg_id")
+    )
+
+
+def edge_history(graph: DataFrame, facts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each unbroken stretch in which the graph held an edge: both URNs, from_msg_id and to_msg_id.
+
+    The graph changes by the ``replace`` rule of ``refresh_lineage``. Null stands for the start graph
+    and for edges never removed.
+
+    The clean plans of a target part its past into spans, which one running count over all plans
+    numbers without gaps. An edge named in a span holds until its end, and on into the next if the plan
+    that opens it names the edge too. Beginnings and ends of stretches are found by equality
+    joins on edge and span, then numbered in the same order to bring them together, so neither a
+    much written target nor a much named edge is handled by one task.
+    """
+    plans = facts.where("entity_urn IS NOT NULL AND (reason IS NULL OR reason = 'unnamed_source')")
+    plans = plans.select("entity_urn", "msg_id", F.col("reason").isNull().cast("int").alias("clean"))
+    spans = materialize(running_total(plans, ["entity_urn", "msg_id"], "clean", "span"), "spans")
+    before = spans.groupBy(F.col("entity_urn").alias("downstream_urn")).agg(F.min(F.col("span") - F.col("clean")).alias("span"))
+    stored = edge_set(graph).join(before, "downstream_urn", "left").select(
+        *EDGE_COLUMNS, F.coalesce("span", F.lit(-1)).alias("span"), F.lit(0).alias("clean"), F.lit(None).cast("long").alias("msg_id")
+    )
+    named = edges.join(spans.drop("entity_urn"), "msg_id").select(*EDGE_COLUMNS, "span", "clean", "msg_id")
+    first = F.min(F.struct("msg_id", "clean")).alias("first")  # null first: the start graph
+    held = named.union(stored).groupBy(*EDGE_COLUMNS, "span").agg(first)
+    held = materialize(held.select(*EDGE_COLUMNS, "span", F.col("first.clean").alias("clean"), F.col("first.msg_id").alias("from_msg_id")), "held")
+    key = [*EDGE_COLUMNS, "span"]
+    earlier = held.select(*EDGE_COLUMNS, (F.col("span") + 1).alias("span"), F.lit(1).alias("clean"))
+    later = held.where("clean = 1").select(*EDGE_COLUMNS, (F.col("span") - 1).alias("span"))
+    begins = surrogate_key(held.join(earlier, [*key, "clean"], "left_anti").select(*key, "from_msg_id"), key, "_n")
+    ends = surrogate_key(held.join(later, key, "left_anti").select(*key), key, "_n")
+    closing = spans.where("clean = 1").select(
+        F.col("entity_urn").alias("downstream_urn"), (F.col("span") - 1).alias("span"), F.col("msg_id").alias("to_msg_id")
+    )
+    ended = ends.join(closing, ["downstream_urn", "span"], "left").select("_n", "to_msg_id")
+    return begins.join(ended, "_n").select(*EDGE_COLUMNS, "from_msg_id", "to_msg_id")
+
+
 def refresh_lineage(
     graph: DataFrame, facts: DataFrame, edges: DataFrame, mode: str = "replace"
 ) -> DataFrame:
@@ -204,28 +260,72 @@ def upstream_closure(edges: DataFrame) -> DataFrame:
     )
 
 
-def cycles(edges: DataFrame) -> DataFrame:
-    """Datasets on a directed cycle (self-edges included) with the shortest cycle length.
+def cyclic_part(edges: DataFrame) -> DataFrame:
+    """The edges without those that cannot lie on a cycle, written once.
 
-    Edges that cannot lie on a cycle go first: again and again, those whose downstream
-    dataset nobody reads or whose upstream dataset nothing writes. Paths are
-    extended in what is left only.
+    Again and again, edges go whose downstream dataset nobody reads or whose upstream dataset nothing writes.
     """
     left, count = edge_set(edges), None
     while True:
         left = materialize(left, "cyclic")
         before, count = count, left.count()
         if count == before:
-            break
+            return left
         read = left.select(F.col("upstream_urn").alias("downstream_urn"))
         written = left.select(F.col("downstream_urn").alias("upstream_urn"))
         left = left.join(read, "downstream_urn", "left_semi").join(written, "upstream_urn", "left_semi")
-    closure = upstream_closure(left)
+
+
+def cycles(edges: DataFrame) -> DataFrame:
+    """Datasets on a directed cycle (self-edges included) with the shortest cycle length.
+
+    Paths are extended in the cyclic part only.
+    """
+    closure = upstream_closure(cyclic_part(edges))
     return closure.where(F.col("dataset_urn") == F.col("ancestor_urn")).select(
         "dataset_urn", F.col("hops").alias("cycle_length")
     )
 
 
+def strong_groups(edges: DataFrame) -> DataFrame:
+    """Datasets that depend on each other, directly or through others: urn and group_urn, the group's least URN.
+
+    Datasets in no such group are left out. Each round labels every dataset of the cyclic part with
+    the least one it depends on. A dataset that is its own label heads a group: those with its label
+    that it depends on in turn. Groups found leave the graph. No round holds more than one row
+    per dataset, while a list of all connected pairs could grow with their square.
+    """
+    spark = edges.sparkSession
+    left = cyclic_part(edges.where("downstream_urn != upstream_urn"))
+    groups = spark.createDataFrame([], "urn STRING, group_urn STRING")
+    while not left.isEmpty():
+        labels = materialize(left.select(F.col("downstream_urn").alias("urn"), F.col("downstream_urn").alias("label")).distinct(), "labels")
+        while True:
+            above = left.join(labels.withColumnRenamed("urn", "upstream_urn"), "upstream_urn")
+            nearer = above.select(F.col("downstream_urn").alias("urn"), "label").union(labels).groupBy("urn").agg(F.min("label").alias("label"))
+            changed = materialize(nearer, "labels")
+            if changed.join(labels, ["urn", "label"], "left_anti").isEmpty():
+                break
+            labels = changed
+        same = labels
+        inner = left
+        for side in EDGE_COLUMNS:
+            inner = inner.join(same.select(F.col("urn").alias(side), F.col("label").alias(f"_{side}")), side)
+        inner = materialize(inner.where("_downstream_urn = _upstream_urn").select(*EDGE_COLUMNS), "same_label")
+        found = frontier = materialize(labels.where("urn = label"), "heads")
+        while not frontier.isEmpty():
+            step = frontier.join(inner.withColumnRenamed("downstream_urn", "urn"), "urn")
+            step = step.select(F.col("upstream_urn").alias("urn"), "label").distinct()
+            frontier = materialize(step.join(found, ["urn", "label"], "left_anti"), "reached")
+            found = found.union(frontier)
+        found = materialize(found, "groups")
+        groups = groups.union(found.withColumnRenamed("label", "group_urn"))
+        for side in EDGE_COLUMNS:
+            left = left.join(found.select(F.col("urn").alias(side)), side, "left_anti")
+        left = cyclic_part(left)
+    return groups
+
+
 # A well-formed dataset URN: hive platform, a db.table name without spaces, PROD environment.
 CANONICAL_URN = r"^urn:li:dataset:\(urn:li:dataPlatform:hive,[^,\s]+\.[^,\s]+,PROD\)$"
 

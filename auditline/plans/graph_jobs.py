@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditline.functions.text import dataset_urn
-from auditline.operators import graph
+from auditline.operators import graph, reruns
 from auditline.operators.lineage import lineage_edges
-from auditline.operators.plans import plan_facts
+from auditline.operators.plans import plan_facts, run_events
+from auditline.session import materialize
 from auditline.sources.tables import read_table
 
 # The source whose downstream impact is reported by default.
@@ -30,3 +31,36 @@ def stored_upstream_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_lineage_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Datasets on a cycle of the stored graph with the shortest cycle length."""
     return graph.cycles(read_table(spark, tables_dir, "edge_store"))
+
+
+def find_acknowledged_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which edges the catalog holds after the requests it acknowledged."""
+    edges = lineage_edges(plan_facts(read_table(spark, tables_dir, "plan_log")))
+    return graph.acknowledged_graph(read_table(spark, tables_dir, "edge_store"), edges, read_table(spark, tables_dir, "delivery_log"))
+
+
+def list_edge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From which plan to which plan each edge was in the graph."""
+    facts = materialize(plan_facts(read_table(spark, tables_dir, "plan_log")))
+    return graph.edge_history(read_table(spark, tables_dir, "edge_store"), facts, lineage_edges(facts))
+
+
+def _last_state(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The last successful write of each dataset, and the edges of these writes."""
+    log = read_table(spark, tables_dir, "plan_log")
+    facts = materialize(plan_facts(log))
+    last = materialize(reruns.last_writes(facts, run_events(log)), "last_writes")
+    return last, materialize(reruns.last_edges(facts, last), "last_edges")
+
+
+def find_outdated_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Datasets with an upstream that was rewritten after their own last successful write."""
+    last, edges = _last_state(spark, tables_dir)
+    return reruns.outdated_edges(edges, last)
+
+
+def plan_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In which order to rerun the outdated datasets and those that depend on them."""
+    last, edges = _last_state(spark, tables_dir)
+    outdated = reruns.outdated_edges(edges, last).select(F.col("downstream_urn").alias("urn"))
+    return reruns.rerun_order(edges, outdated)

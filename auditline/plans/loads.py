@@ -16,7 +16,7 @@ from auditline.functions.time import LEGACY_PARSER_SETTINGS, load_clock, parse_l
 from auditline.operators.audit import enrich_latest, row_fingerprint
 from auditline.operators.dedup import global_upsert, latest_per_key
 from auditline.operators.numbering import surrogate_key
-from auditline.operators.tables import save_table
+from auditline.operators.tables import checked, replace_live_table, save_table
 from auditline.session import materialize, new_workspace, session_conf
 from auditline.sources.tables import read_table, register_tables, sql_source
 
@@ -41,6 +41,8 @@ def ods_load(
     load_time: dt.datetime | None = None,
     tie_break: tuple[str, ...] = (),
     settings: dict[str, str] | None = None,
+    checks: dict[str, Column] | None = None,
+    live: bool = False,
 ) -> DataFrame:
     """Load ``source`` (SQL text or a DataFrame) into ``table`` stored at ``path``.
 
@@ -50,12 +52,16 @@ def ods_load(
     table partitioned by load year; register it and its partitions; read it
     back through the catalog. ``settings`` stay in force until the write ends.
     The numbering and deduplication run as one reduction (``enrich_latest``).
+
+    ``checks`` are conditions by name that every written row must meet, or the load fails. With
+    ``live``, readers keep the old table until the new one is complete (``replace_live_table``).
     """
     clock = load_clock(load_time)
     with session_conf(spark, settings or {}):
         df = sql_source(spark, source) if isinstance(source, str) else source
-        kept = enrich_latest(df, key, list(tie_break), clock)
-        return save_table(spark, kept, path, table, [PARTITION_COLUMN])
+        kept = checked(enrich_latest(df, key, list(tie_break), clock), checks or {})
+        save = replace_live_table if live else save_table
+        return save(spark, kept, path, table, [PARTITION_COLUMN])
 
 
 def feed_source_sql() -> str:
@@ -63,17 +69,21 @@ def feed_source_sql() -> str:
     return "SELECT * FROM company_feed WHERE co_id IS NOT NULL"
 
 
-def load_company_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every keyed feed row into ``ods.company_store``: one row per company, its latest version."""
+def load_company_store(spark: SparkSession, tables_dir: str, table: str = "ods.company_store", **options) -> DataFrame:
+    """Load every keyed feed row into ``table``: one row per company, its latest version.
+
+    ``options`` are further ones of ``ods_load``.
+    """
     register_tables(spark, tables_dir, "company_feed")
     return ods_load(
         spark,
         feed_source_sql(),
         key="co_id",
         path=f"{new_workspace(spark, 'company_store')}/company_store",
-        table="ods.company_store",
+        table=table,
         load_time=FIRST_LOAD_TIME,
         tie_break=tuple(FEED_VERSION),
+        **options,
     )
 
 
