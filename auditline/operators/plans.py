@@ -169,12 +169,17 @@ def plan_facts(log: DataFrame, sinks: tuple[str, ...] = DEFAULT_SINKS) -> DataFr
 
 
 def run_events(log: DataFrame) -> DataFrame:
-    """Run events of a log: msg_id, received_at, plan_id, event_time, duration_ns, error.
+    """Run events of a log: msg_id, received_at, plan_id, event_time, event_ms, duration_ns, error."""
+    return event_parse(log.where(F.col("data").startswith(EVENT_HEADER)))
+
+
+def event_parse(messages: DataFrame) -> DataFrame:
+    """Turn run event messages into typed events.
 
     Events that are not valid JSON or lack a timestamp are skipped.
     """
     text = F.substr("data", F.lit(len(EVENT_HEADER) + 1))
-    events = log.where(F.col("data").startswith(EVENT_HEADER)).select(
+    events = messages.select(
         "msg_id",
         "received_at",
         F.explode(F.array(parse_strictly(text, EVENT_SCHEMA_DDL))).alias("parsed"),
