@@ -7,61 +7,29 @@ says how far the link can be trusted: a link is best if no other one of its firs
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from auditline.llm.incidence import Incidence, groups_of, overlaps
+from auditline.llm.tokenizers import byte_encoding
 from auditline.session import materialize
 
 TEXTS_AT_ONCE = 128
 CHARS_AT_ONCE = 1 << 20
 LINKS_AT_ONCE = 1 << 22
-
-# How byte-level vocabularies part a text into words before they merge bytes.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CHUNK_BITS = 11  # a chunk is up to 2,048 documents
 
 _aligners: dict[int, Aligner] = {}
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in byte-level vocabularies.
-
-    Printable bytes stand for themselves, the others for the letters from 256 on.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [value for value in range(256) if value not in printable]
-    return {chr(value): value for value in printable} | {chr(256 + i): value for i, value in enumerate(others)}
-
-
-def byte_encoding(spec: str) -> tuple[tiktoken.Encoding, list[bytes]]:
-    """An encoder with the vocabulary of a byte-level `tokenizers` file, and the bytes of each id.
-
-    Ids must follow the order of merging, as the encoder merges the lowest id first. Special
-    tokens have no bytes here, so their strings are ordinary text.
-    """
-    model, letters = json.loads(spec)["model"], byte_letters()
-    merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
-    if merged != sorted(merged):
-        raise ValueError("the ids of this vocabulary do not follow the order of its merges")
-    ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if all(c in letters for c in token)}
-    if not all(bytes([value]) in ranks for value in range(256)):
-        raise ValueError("this vocabulary lacks some bytes")
-    texts = [b""] * (max(ranks.values()) + 1)
-    for token, i in ranks.items():
-        texts[i] = token
-    return tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}), texts
-
-
 def piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
     """The bytes each id of a SentencePiece model stands for."""
     names = [model.id_to_piece(i) for i in range(model.vocab_size())]
@@ -227,28 +195,76 @@ def align_tokens(docs: DataFrame, spec: Broadcast, model: Broadcast) -> DataFram
     )
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """``a_id``, ``b_id``, ``n_docs`` (documents that link them) and ``best``: whether no other ``b_id`` is in more."""
-    pairs = aligned.select(F.explode("links").alias("link")).groupBy("link.a_id", "link.b_id").agg(F.count("*").alias("n_docs"))
-    pairs = materialize(pairs, "link_counts")
-    highest = pairs.groupBy("a_id").agg(F.max("n_docs").alias("highest"))
-    return pairs.join(highest, "a_id").select("a_id", "b_id", "n_docs", (F.col("n_docs") == F.col("highest")).alias("best"))
+def rated_links(pairs: DataFrame) -> DataFrame:
+    """``a_id``, ``b_id``, ``n_docs`` and ``best``, whether no other ``b_id`` is linked in more documents.
+
+    ``pairs`` has ``a_id``, ``b_id`` and a number of documents, ``n``, which are added up per pair.
+    """
+    counts = materialize(pairs.groupBy("a_id", "b_id").agg(F.sum("n").alias("n_docs")), "link_counts")
+    highest = counts.groupBy("a_id").agg(F.max("n_docs").alias("highest"))
+    return counts.join(highest, "a_id").select("a_id", "b_id", "n_docs", (F.col("n_docs") == F.col("highest")).alias("best"))
+
+
+def packed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents' links as bytes, one row for each stretch of documents of the same chunk."""
+    for batch in batches:
+        chunks, rows, links = batch.column("_chunk").to_numpy(), batch.column("_row").to_numpy(), batch.column("links")
+        ends, values = links.offsets.to_numpy(), links.values
+        pairs = pair_keys(values)
+        times = values.field("times").to_numpy(zero_copy_only=False).astype(np.int32, copy=False)
+        cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1), len(chunks)] if len(chunks) else [0]
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            inside = slice(ends[low], ends[high])
+            packed = [rows[low:high], np.diff(ends[low : high + 1]), pairs[inside], times[inside]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([chunks[low]]), *(pa.array([part.tobytes()]) for part in packed)],
+                names=["_chunk", "rows", "sizes", "pairs", "times"],
+            )
+
+
+def pair_keys(links: pa.StructArray) -> np.ndarray:
+    """Both ids of each link in one number."""
+    a, b = (links.field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("a_id", "b_id"))
+    return (a << 32) + b
+
+
+def summed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document of a chunk, its links that are best and the documents behind all its links.
+
+    ``known`` holds every link of the chunk.
+    """
+    for batch in batches:
+        for i in range(batch.num_rows):
+            rows, sizes, pairs, times = (
+                np.frombuffer(batch.column(name)[i].as_buffer(), kind)
+                for name, kind in (("rows", "<i8"), ("sizes", "<i4"), ("pairs", "<i8"), ("times", "<i4"))
+            )
+            known = batch.column("known")[i].values
+            keys = pair_keys(known)
+            order = np.argsort(keys)
+            at = order[np.searchsorted(keys, pairs, sorter=order)]
+            n_docs = known.field("n_docs").to_numpy(zero_copy_only=False)[at]
+            best = known.field("best").to_numpy(zero_copy_only=False)[at]
+            totals = [np.append(0, np.cumsum(numbers * times))[np.append(0, np.cumsum(sizes))] for numbers in (best, n_docs)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(np.diff(t)) for t in totals)], names=["_row", "n_best", "count_sum"])
 
 
 def rate_alignments(aligned: DataFrame) -> DataFrame:
     """Add to each aligned document ``n_best``, its links that are best for their ``a_id``, and ``count_sum``,
     the documents per link added up; drop ``links``.
 
-    The table of pairs grows with the vocabularies, not with the corpus. The optimizer sends it to all
-    tasks if its size allows, and joins by a shuffle otherwise. A document's links stay in one
-    task up to a first sum, so one row per document is shuffled.
+    Documents are handled in chunks. Each chunk asks for its distinct links once, so what is joined
+    with the counts of the whole corpus is far less than all links of all documents, and no task
+    needs the counts of pairs that its chunk lacks.
     """
     kept = materialize(aligned.withColumn("_row", F.monotonically_increasing_id()), "aligned")
-    counts = materialize(link_counts(kept), "rated_links")
-    links = kept.select("_row", F.explode("links").alias("link")).select("_row", "link.*")
-    sums = links.join(counts, ["a_id", "b_id"]).groupBy("_row").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
-        F.sum(F.col("n_docs") * F.col("times")).alias("count_sum"),
+    chunked = kept.select("_row", F.shiftright("_row", CHUNK_BITS).alias("_chunk"), "links")
+    pairs = chunked.select("_chunk", F.explode("links").alias("link")).groupBy("_chunk", "link.a_id", "link.b_id").agg(F.count("*").alias("n"))
+    asked = materialize(pairs, "asked_links")
+    answers = (
+        asked.drop("n").join(rated_links(asked), ["a_id", "b_id"])
+        .groupBy("_chunk").agg(F.collect_list(F.struct("a_id", "b_id", "n_docs", "best")).alias("known"))
     )
-    rated = kept.drop("links").join(sums, "_row", "left").drop("_row")
-    return rated.fillna(0, ["n_best", "count_sum"])
+    packed = chunked.where(F.size("links") > 0).mapInArrow(packed_links, "_chunk BIGINT, rows BINARY, sizes BINARY, pairs BINARY, times BINARY")
+    sums = packed.join(answers, "_chunk").mapInArrow(summed_links, "_row BIGINT, n_best BIGINT, count_sum BIGINT")
+    return kept.drop("links").join(sums, "_row", "left").drop("_row").fillna(0, ["n_best", "count_sum"])

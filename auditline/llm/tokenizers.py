@@ -7,9 +7,11 @@ remembers the ids of the words it has met and calls the tokenizer for new ones.
 
 from __future__ import annotations
 
+import json
 import re
+import struct
 
-import numpy as np
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -22,9 +24,50 @@ _WORD_START = re.compile(r" (?=\S)")
 # letters or digits, then the rest of the word from its first ASCII punctuation mark
 PUNCTUATED = re.compile(r"([^\W_]+)([!-/:-@\[-`{-~].*)", re.S)
 
+# How byte-level vocabularies part a text into words before they merge bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Up to here every letter is its own normal form.
+LATIN_END = "\u0250"
+
 _encoders: dict[int, WordEncoder] = {}
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Printable bytes stand for themselves, the others for the letters from 256 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [value for value in range(256) if value not in printable]
+    return {chr(value): value for value in printable} | {chr(256 + i): value for i, value in enumerate(others)}
+
+
+def byte_encoding(spec: str, pattern: str = WORD_PATTERN) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """An encoder with the vocabulary of a byte-level `tokenizers` file, and the bytes of each id.
+
+    Ids must follow the order of merging, as the encoder merges the lowest id first. A mark for
+    word ends, if the vocabulary has one, becomes a line break. Special tokens have no bytes
+    here, so their strings are ordinary text.
+    """
+    settings, letters = json.loads(spec), byte_letters()
+    model, special = settings["model"], {token["content"] for token in settings["added_tokens"]}
+    mark = model.get("end_of_word_suffix") or None
+    merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of this vocabulary do not follow the order of its merges")
+    ranks = {}
+    for token, i in model["vocab"].items():
+        plain = token.removesuffix(mark) if mark else token
+        if token not in special:
+            ranks[bytes(letters[c] for c in plain) + b"\n" * (plain != token)] = i
+    if not all(bytes([value]) in ranks for value in range(256)):
+        raise ValueError("this vocabulary lacks some bytes")
+    texts = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        texts[i] = token
+    return tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), texts
+
+
 class WordEncoder(dict):
     """Maps a word to its ids after a space, or after its own line break, as 32-bit little-endian integers.
 
@@ -41,11 +84,19 @@ class WordEncoder(dict):
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.model._resize_cache(0)  # words come here once; the library's own cache only costs time
         self._marks: dict[str, bytes] = {}
-        normal = self._tokenizer.normalizer.normalize_str(" A") if self._tokenizer.normalizer else " A"
-        self._plain = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
+        settings = json.loads(spec)
+        splitter = settings["pre_tokenizer"]
+        # a vocabulary of bytes alone has a faster encoder with the same ids
+        plain = settings["normalizer"] is None and splitter["type"] == "ByteLevel" and splitter["use_regex"]
+        self._bytes = byte_encoding(spec)[0] if plain and not splitter["add_prefix_space"] else None
+        # one that puts letters in lower case and marks word ends has one for single words
+        self._drops_space = self._ids("\nA b") == self._ids(" A b") == self._ids("a  b")
+        marked = self._drops_space and settings["model"].get("end_of_word_suffix")
+        self._words = byte_encoding(spec, r"[\s\S]+")[0] if marked else None
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self._bytes.encode_ordinary(text) if self._bytes else self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _after_word(self, marks: str) -> bytes:
         ids = self._marks.get(marks)
@@ -56,15 +107,19 @@ class WordEncoder(dict):
         return ids
 
     def __missing__(self, word: str) -> bytes:
-        parts = PUNCTUATED.fullmatch(word)
-        if parts and parts[1].lower().isalnum():  # a letter that becomes two in lower case could join the marks
-            ids = self[parts[1]] + self._after_word(parts[2])
-        elif word.isascii() and word.isalpha():
-            # such a word is one unit of the model, written like the sample in ``_plain``
-            unit = self._plain[:-1] + (word.lower() if self._plain[-1] == "a" else word)
-            ids = np.array([token.id for token in self._tokenizer.model.tokenize(unit)], "<u4").tobytes()
-        else:
+        if self._bytes:
             ids = self._ids(word if word.startswith("\n") else " " + word)
+        elif self._words and word.isalpha() and max(word) < LATIN_END and len(lower := word.lower()) == len(word):
+            found = self._words.encode_ordinary(lower + "\n")
+            ids = struct.pack(f"<{len(found)}I", *found)
+        elif self._drops_space and len(word) > 1 and word[0] == "\n":
+            ids = self[word[1:]]
+        else:
+            parts = PUNCTUATED.fullmatch(word)
+            if parts and parts[1].lower().isalnum():  # a letter that becomes two in lower case could join the marks
+                ids = self[parts[1]] + self._after_word(parts[2])
+            else:
+                ids = self._ids(word if word.startswith("\n") else " " + word)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= WORDS_KEPT:
                 self.clear()

@@ -17,6 +17,7 @@ from auditline.llm.tokenizers import WordEncoder, share_tokenizer
 ODD_TEXTS = [
     "", " ", "a", "a  b   c", " \n \ny", "x\n\ny z\n", "\nx", "a\t b\r\nc", "it's don't. I'll, x_y 3.14, ²,", "İ. é́,x",
     "<|endoftext|> a", "中文字 😀 ẞ", "ab" * 400, "word " * 3000, "\x00\x1c a",
+    "Übergröße ÀÉ İstanbul ŉ ΣΑΣ ΑΣ. ǅ ſ K Å e\u0301", "\nNew lines\nHere, and\nthere's\n'll \n1st", "don'T x'S ½ ٣ ª º µ",
 ]
 
 

@@ -9,8 +9,8 @@ from tokenizers import Tokenizer
 
 from auditline.llm.incidence import Incidence
 from auditline.llm.piece_encoding import share_piece_model
-from auditline.llm.token_alignment import align_tokens, byte_letters, rate_alignments
-from auditline.llm.tokenizers import share_tokenizer
+from auditline.llm.token_alignment import align_tokens, rate_alignments
+from auditline.llm.tokenizers import byte_letters, share_tokenizer
 
 TEXTS = [
     None, "", " ", "a", "Some words, and more of them.", "Some words", "  double  spaces \n\n lines\t", "中文字 é 😀 ẞ", "a▁b",
