@@ -10,7 +10,7 @@ the boundary are final and are given out, however long the text is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,14 @@ NO_PIECE = float("-inf")
 _encoders: dict[int, PieceEncoder] = {}
 
 
+def merges_pairs(scores: Iterable[float]) -> bool:
+    """Whether a vocabulary's scores say in which order to merge pairs: whole numbers, none above 0.
+
+    Models that weigh cuts against each other score pieces by the logarithm of how often they occur.
+    """
+    return all(score <= 0 and score == int(score) for score in scores)
+
+
 class PieceEncoder(dict):
     """Encodes and decodes with one model, remembering the ids of the words it has met.
 
@@ -50,6 +58,8 @@ class PieceEncoder(dict):
         ]
         self.ids = {name: i for i, name in enumerate(names) if not special[i]}
         self._scores = {name: self._model.get_score(i) for name, i in self.ids.items()}
+        if not merges_pairs(self._scores.values()):
+            raise ValueError("this model weighs whole cuts of a text; only those that merge pairs are handled")
         self._bytes = {int(names[i][3:5], 16): i for i in range(size) if self._model.is_byte(i)}
         self._unknown = self._model.unk_id()
         self._packed_ids = {name: i.to_bytes(4, "little") for name, i in self.ids.items()}

@@ -55,6 +55,29 @@ def test_factorization_learns_pairs():
     assert (found == labels[2400:]).mean() > 0.97
 
 
+def test_cut_weighs_false_alarms_against_misses():
+    labels = np.array([1, 1, 0, 1, 0, 0])
+    odds = np.array([3.0, 2.0, 1.0, 0.5, 0.0, -1.0])
+    scores = 1 / (1 + np.exp(-odds))
+    assert np.isclose(factorization.best_cut(scores, labels), 1.5)
+    assert np.isclose(factorization.best_cut(scores, labels, alarm_cost=0.5), 0.25)
+    assert factorization.best_cut(scores, np.zeros(6)) == 0 == factorization.best_cut(np.array([]), np.array([]))
+
+
+def test_rare_toxic_texts_are_found():
+    """One text in twelve holds one of many insults, most of them seen a few times only."""
+    rng = random.Random(8)
+    texts, labels = [], []
+    for i in range(3000):
+        toxic = i % 12 == 0
+        texts.append(" ".join([*made_up_words(rng, 25), *(["zz%02dk group" % rng.randrange(30)] if toxic else ["group"])]))
+        labels.append(float(toxic))
+    sets, labels = [stem_indicators(t) for t in texts], np.array(labels)
+    model = factorization.fit_calibrated(sets[:2400], labels[:2400])
+    found = np.array([model.score(s) >= 0.5 for s in sets[2400:]])
+    assert found[labels[2400:] > 0].mean() > 0.9 and found[labels[2400:] == 0].mean() < 0.01
+
+
 def test_single_class_and_no_labels(spark):
     sets = [writing_indicators("a b"), writing_indicators("c")]
     assert nb_svm.fit_nb_svm(sets, np.ones(2)).score(sets[0]) > 0.9

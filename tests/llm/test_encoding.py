@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from auditline.llm.packing import cut_points, pack_documents, sum_of_squares_packing
-from auditline.llm.piece_encoding import PieceEncoder, decode_pieces, encode_pieces, share_piece_model
+from auditline.llm.piece_encoding import PieceEncoder, decode_pieces, encode_pieces, merges_pairs, share_piece_model
 from auditline.llm.token_files import read_token_files, with_ids_crc32, write_token_files
 from auditline.llm.tokenizers import WordEncoder, share_tokenizer
 
@@ -48,6 +48,11 @@ def test_piece_encoder_equals_library_and_gives_the_text_back():
         assert encoder.decode(ids) == text
 
 
+def test_models_that_weigh_cuts_are_told_apart():
+    assert merges_pairs([0.0, -1.0, -259.0]) and merges_pairs([])
+    assert not merges_pairs([-3.2, -4.0]) and not merges_pairs([0.0, -1e-3])
+
+
 def test_pieces_are_given_out_before_the_text_ends():
     with open(f"{folder()}/piece_bpe_32k.model", "rb") as f:
         encoder = PieceEncoder(f.read())
