@@ -91,6 +91,22 @@ def add_requests(edge_lists: DataFrame) -> DataFrame:
     return lineage_requests(edge_lists).where(F.col("step") == 1)
 
 
+def repair_requests(held: DataFrame, due: DataFrame) -> DataFrame:
+    """The requests that turn the graph ``held`` into the graph ``due``: entity_urn, step, n_edges and body.
+
+    Per downstream dataset, step 0 removes the edges it should not have and step 1 adds those it
+    lacks, in the order of their upstream URN. Datasets without a difference give no request.
+    """
+    sides = held.select(*EDGE_COLUMNS, F.lit(0).alias("step")).union(due.select(*EDGE_COLUMNS, F.lit(1).alias("step")))
+    single = sides.groupBy(*EDGE_COLUMNS).agg(F.min("step").alias("step"), F.max("step").alias("other")).where("step = other")
+    grouped = single.groupBy(F.col("downstream_urn").alias("entity_urn"), "step").agg(F.array_sort(F.collect_list("upstream_urn")).alias("upstream"))
+    items = F.transform("upstream", lambda u: edge_item(F.col("entity_urn"), u))
+    return grouped.select(
+        "entity_urn", "step", F.size("upstream").cast("long").alias("n_edges"),
+        graphql_envelope(lineage_mutation(F.array_join(items, ","), F.col("step"))).alias("body"),
+    )
+
+
 def ordered_for_delivery(requests: DataFrame) -> DataFrame:
     """Lay requests out in (entity_urn, msg_id, step) order across and within files.
 

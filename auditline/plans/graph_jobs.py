@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditline.functions.text import dataset_urn
 from auditline.operators import graph, reruns
-from auditline.operators.lineage import lineage_edges
+from auditline.operators.lineage import lineage_edges, repair_requests
 from auditline.operators.plans import plan_facts, run_events
 from auditline.session import materialize
 from auditline.sources.tables import read_table
@@ -39,6 +39,18 @@ def find_acknowledged_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.acknowledged_graph(read_table(spark, tables_dir, "edge_store"), edges, read_table(spark, tables_dir, "delivery_log"))
 
 
+def build_repair_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the requests that bring the catalog's graph back in line with the plan log; read them back.
+
+    Files follow the order of sending: removals come before additions for every dataset.
+    """
+    facts = materialize(plan_facts(read_table(spark, tables_dir, "plan_log")))
+    edges, stored = lineage_edges(facts), read_table(spark, tables_dir, "edge_store")
+    held = graph.acknowledged_graph(stored, edges, read_table(spark, tables_dir, "delivery_log")).where("present")
+    requests = repair_requests(held, graph.refresh_lineage(stored, facts, edges))
+    return materialize(requests.repartitionByRange("entity_urn", "step").sortWithinPartitions("entity_urn", "step"), "repair_requests")
+
+
 def list_edge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From which plan to which plan each edge was in the graph."""
     facts = materialize(plan_facts(read_table(spark, tables_dir, "plan_log")))

@@ -16,6 +16,7 @@ from auditline.functions.time import LEGACY_PARSER_SETTINGS, load_clock, parse_l
 from auditline.operators.audit import enrich_latest, row_fingerprint
 from auditline.operators.dedup import global_upsert, latest_per_key
 from auditline.operators.numbering import surrogate_key
+from auditline.operators.sequence import latest_before
 from auditline.operators.tables import checked, replace_live_table, save_table
 from auditline.session import materialize, new_workspace, session_conf
 from auditline.sources.tables import read_table, register_tables, sql_source
@@ -131,6 +132,34 @@ def load_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
 
 
+FILING_DETAILS = ["co_name", "credit_code", "city", "industry"]
+
+
+def load_filings_with_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load filings with their company's details as they stood when each filing arrived.
+
+    Versions come from the feed and the store, whenever they were delivered. ``version_at`` is when the
+    source produced the version taken; filings without one keep null details.
+    """
+    columns = ["co_id", *FEED_VERSION, *FILING_DETAILS]
+    versions = read_table(spark, tables_dir, "company_feed").select(*columns).unionByName(
+        read_table(spark, tables_dir, "company_ods").select(*columns)
+    )
+    filings = read_table(spark, tables_dir, "filings")
+    found = latest_before(
+        filings.withColumn("at", F.col("received_at")), versions.withColumn("at", F.col("extracted_at")), "co_id", "at", ["load_batch"], "version"
+    )
+    details = [F.col("version.extracted_at").alias("version_at"), *[F.col(f"version.{c}") for c in FILING_DETAILS]]
+    return ods_load(
+        spark,
+        materialize(found.select(*filings.columns, *details), "detailed_filings"),
+        key="filing_id",
+        path=f"{new_workspace(spark, 'detailed_filings')}/filings",
+        table="ods.filings_detailed",
+        load_time=FIRST_LOAD_TIME,
+    )
+
+
 def parse_founding_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct founding-time text of the feed with its lenient legacy parse.
 

@@ -203,3 +203,18 @@ def test_tied_versions_that_differ_in_a_null_tag_are_skipped(spark, sf001):
     store = read_table(spark, sf001, "company_ods").limit(0)
     assert loads.change_capture(store, one.union(one)).count() == 1
     assert loads.change_capture(store, one.union(other)).count() == 0
+
+
+def test_filings_carry_the_details_of_their_time(spark, tiny):
+    versions = {}
+    for name in ("company_feed", "company_ods"):
+        for r in read_table(spark, tiny, name).where("co_id IS NOT NULL").collect():
+            versions.setdefault(r.co_id, []).append(((r.extracted_at, r.load_batch), (r.co_name, r.credit_code, r.city, r.industry)))
+    got = loads.load_filings_with_details(spark, tiny).collect()
+    assert [r.uuid for r in sorted(got, key=lambda r: r.filing_id)] == list(range(1, read_table(spark, tiny, "filings").count() + 1))
+    for r in got:
+        fits = [v for v in versions.get(r.co_id, []) if v[0][0] <= r.received_at]
+        details = (r.co_name, r.credit_code, r.city, r.industry)
+        newest = max((v[0] for v in fits), default=(None, None))
+        assert r.version_at == newest[0]
+        assert details in [d for v, d in fits if v == newest] or not fits and details == (None,) * 4

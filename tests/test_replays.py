@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -12,6 +13,7 @@ from auditline.operators.lineage import lineage_edges
 from auditline.operators.plans import plan_facts, run_events
 from auditline.operators.reruns import rerun_order
 from auditline.plans import graph_jobs
+from auditline.plans.lineage_jobs import refresh_replace
 from auditline.sources.tables import read_table
 
 EDGES = "downstream_urn STRING, upstream_urn STRING"
@@ -45,6 +47,23 @@ def test_acknowledged_graph_equals_replay(spark, tables):
     assert {tuple(r) for r in got} == {(*e, e in held, m) for e, m in last.items()} and len(got) == len(last)
 
 
+def test_repair_requests_lead_to_the_due_graph(spark, tables):
+    folder, *_ = tables
+    held = {(r.downstream_urn, r.upstream_urn) for r in graph_jobs.find_acknowledged_graph(spark, folder).where("present").collect()}
+    due = {tuple(r) for r in refresh_replace(spark, folder).collect()}
+    requests = graph_jobs.build_repair_requests(spark, folder).collect()
+    assert len({(r.entity_urn, r.step) for r in requests}) == len(requests) > 0
+    wanted = {(d, s): sorted(u for e, u in edges if e == d) for s, edges in ((0, held - due), (1, due - held)) for d in {e for e, _ in edges}}
+    quoted = lambda text: text.replace("\\", "\\\\").replace('"', '\\"')
+    for r in requests:
+        upstream = wanted.pop((r.entity_urn, r.step))
+        text = ",".join(f'{{downstreamUrn: "{quoted(r.entity_urn)}",upstreamUrn :  "{quoted(u)}"}}' for u in upstream)
+        lists = f"edgesToAdd : [{text}],edgesToRemove: []" if r.step else f"edgesToAdd : [],edgesToRemove: [{text}]"
+        assert json.loads(r.body) == {"query": f"mutation updateLineage {{ updateLineage( input:{{ {lists}}})}}", "variables": {}}
+        assert r.n_edges == len(upstream)
+    assert not wanted
+
+
 def test_tied_receipts_apply_by_message_then_step(spark):
     graph = spark.createDataFrame([("a", "x"), ("a", "x")], EDGES)
     edges = spark.createDataFrame([(1, "a", "x"), (2, "a", "x"), (2, "a", "y"), (3, "a", "z")], f"msg_id BIGINT, {EDGES}")
