@@ -7,6 +7,7 @@ it or one around it is page furniture (menus, notices, forms, comments and the l
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -91,13 +92,16 @@ def attributes(text: str) -> tuple[str, frozenset[str], str]:
 def read_page(html: str | None) -> Page:
     """Read a page; tags left open, closed twice or cut off do no harm."""
     page, html, at = Page(), html or "", 0
-    elements, pieces, open_ = page.elements, page.pieces, [0]
+    elements, pieces, open_, times_open = page.elements, page.pieces, [0], Counter()
 
     def close(tags: frozenset[str], fences: frozenset[str]) -> None:
         """End the innermost open element of these tags, unless one of ``fences`` stands in between."""
+        if not any(times_open[tag] for tag in tags):
+            return
         for i in range(len(open_) - 1, 0, -1):
             tag = elements[open_[i]].tag
             if tag in tags:
+                times_open.subtract(elements[e].tag for e in open_[i:])
                 del open_[i:]
                 return
             if tag in fences:
@@ -127,6 +131,7 @@ def read_page(html: str | None) -> Page:
             elements.append(Element(tag, parent, *names))
             elements[-1].linked = tag == "a" or elements[parent].linked
             open_.append(len(elements) - 1)
+            times_open[tag] += 1
     if at < len(html):
         pieces.append((open_[-1], html[at:]))
     mark_furniture(elements)
