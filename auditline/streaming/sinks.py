@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditline.session import materialize
 
@@ -37,12 +38,13 @@ def run_to_end(query) -> None:
 
 
 
-def _committed(spark: SparkSession, table_dir: str, before: int | None = None) -> list[int]:
+def _committed(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
+    """The latest committed version, of those before ``before`` if given; None if there is none."""
     commits = f"{table_dir}/commits"
     if not path_exists(spark, commits):
-        return []
-    versions = [r[0] for r in spark.read.parquet(commits).select("version").distinct().collect()]
-    return sorted(v for v in versions if before is None or v < before)
+        return None
+    versions = spark.read.parquet(commits)
+    return (versions if before is None else versions.where(F.col("version") < before)).agg(F.max("version")).first()[0]
 
 
 def merge_updates(updates: DataFrame, table_dir: str, key: list[str], batch_id: int) -> None:
@@ -57,8 +59,8 @@ def merge_updates(updates: DataFrame, table_dir: str, key: list[str], batch_id:
     spark = updates.sparkSession
     updates = materialize(updates, "updates")  # the stateful batch runs once
     earlier = _committed(spark, table_dir, before=batch_id)
-    if earlier:
-        base = spark.read.parquet(f"{table_dir}/version={earlier[-1]}")
+    if earlier is not None:
+        base = spark.read.parquet(f"{table_dir}/version={earlier}")
         merged = base.join(updates.select(*key), key, "left_anti").unionByName(updates)
     else:
         merged = updates
@@ -68,7 +70,7 @@ def merge_updates(updates: DataFrame, table_dir: str, key: list[str], batch_id:
 
 def read_current(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """The latest committed version of a state table written by ``merge_updates``."""
-    versions = _committed(spark, table_dir)
-    if not versions:
+    version = _committed(spark, table_dir)
+    if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{table_dir}/version={versions[-1]}")
+    return spark.read.parquet(f"{table_dir}/version={version}")
