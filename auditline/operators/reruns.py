@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 
 from auditline.operators.graph import reachable_from, strong_groups
 from auditline.operators.lineage import EDGE_COLUMNS, lineage_edges
+from auditline.operators.numbering import running_total, surrogate_key
+from auditline.operators.sequence import latest_before
 from auditline.session import materialize
 
 
-def last_writes(facts: DataFrame, events: DataFrame) -> DataFrame:
-    """entity_urn and msg_id of the latest plan of each target that ran without an error.
+def successful_writes(facts: DataFrame, events: DataFrame) -> DataFrame:
+    """entity_urn and msg_id of every plan with a target that ran without an error.
 
     Of plans delivered several times, the first delivery counts. Run events may arrive at any time.
     """
     plans = facts.where("entity_urn IS NOT NULL AND plan_id IS NOT NULL")
     first = plans.groupBy("plan_id").agg(F.min(F.struct("msg_id", "entity_urn")).alias("first"))
     succeeded = events.where("error IS NULL").select("plan_id")
-    return (
-        first.join(succeeded, "plan_id", "left_semi")
-        .groupBy(F.col("first.entity_urn").alias("entity_urn")).agg(F.max("first.msg_id").alias("msg_id"))
-    )
+    return first.join(succeeded, "plan_id", "left_semi").select("first.entity_urn", "first.msg_id")
+
+
+def last_writes(facts: DataFrame, events: DataFrame) -> DataFrame:
+    """entity_urn and msg_id of the latest successful write of each dataset."""
+    return successful_writes(facts, events).groupBy("entity_urn").agg(F.max("msg_id").alias("msg_id"))
 
 
 def last_edges(facts: DataFrame, last: DataFrame) -> DataFrame:
@@ -72,3 +76,50 @@ def rerun_order(edges: DataFrame, outdated: DataFrame) -> DataFrame:
     if stages is None:
         return grouped.select(F.col("urn").alias("entity_urn"), F.lit(1).alias("stage"), "group_urn")
     return grouped.join(stages, "group_urn").select(F.col("urn").alias("entity_urn"), "stage", "group_urn")
+
+
+def write_inputs(writes: DataFrame, edges: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Which earlier writes' data each write took over: msg_id and read_msg_id.
+
+    A write reads what the latest earlier write of each upstream dataset left there. Those in ``fresh``
+    (``msg_id``) are left out as readers.
+
+    A table that is built from itself again and again makes a chain as long as its past. To cross
+    it in few steps, each of its writes is also linked with those 2, 4, 8 and so on before it.
+    """
+    asked = edges.join(fresh, "msg_id", "left_anti").select(
+        F.col("upstream_urn").alias("entity_urn"), (F.col("msg_id") - 1).alias("msg_id"), F.col("downstream_urn").alias("reader")
+    )
+    found = latest_before(asked, writes, "entity_urn", "msg_id", [], "read").where("read IS NOT NULL")
+    links = materialize(found.select((F.col("msg_id") + 1).alias("msg_id"), F.col("read.msg_id").alias("read_msg_id"), (F.col("entity_urn") == F.col("reader")).alias("own")), "inputs")
+    chained = writes.join(links.where("own").select("msg_id", F.lit(0).alias("starts")), "msg_id", "left").fillna(1, ["starts"])
+    order = ["entity_urn", "msg_id"]
+    placed = materialize(surrogate_key(running_total(chained, order, "starts", "chain"), order, "n"), "chains")
+    back = placed.join(placed.where("starts = 1").select("chain", F.col("n").alias("first")), "chain").where("n - first > 1")
+    jumps = back.select("msg_id", F.explode(F.expr("transform(sequence(1, CAST(floor(log2(n - first)) AS INT)), i -> n - shiftleft(1L, i))")).alias("n"))
+    return links.select("msg_id", "read_msg_id").union(
+        jumps.join(placed.select("n", F.col("msg_id").alias("read_msg_id")), "n").select("msg_id", "read_msg_id")
+    )
+
+
+def source_freshness(writes: DataFrame, edges: DataFrame, source: str) -> DataFrame:
+    """How recent a state of ``source`` each dataset holds: entity_urn, last_msg_id and source_msg_id.
+
+    ``writes`` are the successful writes and ``edges`` those of all plans. ``source_msg_id`` is the latest
+    write that read the source itself and whose data came into the dataset's last write, through any
+    number of datasets. Datasets that hold nothing of the source are left out.
+
+    Each step hands on only marks later than those a write had, so there are as many steps as the
+    freshest data took from dataset to dataset, and never more than one row for each write and step.
+    """
+    own = materialize(edges.join(writes.select("msg_id"), "msg_id", "left_semi").select("msg_id", *EDGE_COLUMNS), "write_edges")
+    fresh = own.where(F.col("upstream_urn") == source).select("msg_id").distinct()
+    inputs = materialize(write_inputs(writes, own, fresh), "write_inputs")
+    marks = moved = materialize(fresh.withColumn("mark", F.col("msg_id")), "marks")
+    while not moved.isEmpty():
+        handed = inputs.join(moved.withColumnRenamed("msg_id", "read_msg_id"), "read_msg_id").groupBy("msg_id").agg(F.max("mark").alias("mark"))
+        known = marks.withColumnRenamed("mark", "known")
+        moved = materialize(handed.join(known, "msg_id", "left").where("known IS NULL OR mark > known").select("msg_id", "mark"), "moved")
+        marks = materialize(marks.union(moved).groupBy("msg_id").agg(F.max("mark").alias("mark")), "marks")
+    last = writes.groupBy("entity_urn").agg(F.max("msg_id").alias("msg_id"))
+    return last.join(marks, "msg_id").select("entity_urn", F.col("msg_id").alias("last_msg_id"), F.col("mark").alias("source_msg_id"))

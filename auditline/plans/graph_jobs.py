@@ -76,3 +76,14 @@ def plan_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
     last, edges = _last_state(spark, tables_dir)
     outdated = reruns.outdated_edges(edges, last).select(F.col("downstream_urn").alias("urn"))
     return reruns.rerun_order(edges, outdated)
+
+
+def report_source_freshness(spark: SparkSession, tables_dir: str, source: str = IMPACT_ROOT) -> DataFrame:
+    """How recent a state of ``source`` each dataset holds, and when that state was read."""
+    log = read_table(spark, tables_dir, "plan_log")
+    facts = materialize(plan_facts(log))
+    writes = materialize(reruns.successful_writes(facts, run_events(log)), "writes")
+    urn = spark.range(1).select(dataset_urn(F.lit(source))).first()[0]
+    held = reruns.source_freshness(writes, lineage_edges(facts), urn)
+    read_at = log.select(F.col("msg_id").alias("source_msg_id"), F.col("received_at").alias("source_read_at"))
+    return held.join(read_at, "source_msg_id").select("entity_urn", "last_msg_id", "source_msg_id", "source_read_at")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from auditline.operators.graph import acknowledged_graph, edge_history, strong_groups
 from auditline.operators.lineage import lineage_edges
 from auditline.operators.plans import plan_facts, run_events
-from auditline.operators.reruns import rerun_order
+from auditline.operators.reruns import rerun_order, source_freshness
 from auditline.plans import graph_jobs
 from auditline.plans.lineage_jobs import refresh_replace
 from auditline.sources.tables import read_table
@@ -110,14 +110,16 @@ def test_edge_history_of_one_busy_target(spark):
     assert sorted((tuple(r) for r in got), key=str) == replayed_history(start, facts, edges)
 
 
-def writes_by_hand(facts, edges, events):
-    done, first, last = {e.plan_id for e in events if e.error is None}, {}, {}
+def successful_by_hand(facts, events):
+    done, first = {e.plan_id for e in events if e.error is None}, {}
     for plan in facts:
         if plan.entity_urn and plan.plan_id:
             first.setdefault(plan.plan_id, plan)
-    for plan in first.values():
-        if plan.plan_id in done:
-            last[plan.entity_urn] = max(last.get(plan.entity_urn, 0), plan.msg_id)
+    return [plan for plan in first.values() if plan.plan_id in done]
+
+
+def writes_by_hand(facts, edges, events):
+    last = {plan.entity_urn: plan.msg_id for plan in successful_by_hand(facts, events)}
     kept = {d: {u for _, u in edges.get(m, [])} - {d} for d, m in last.items()}
     return last, kept
 
@@ -171,3 +173,38 @@ def test_rerun_order_with_cycles(spark):
     assert got == order_by_hand(kept, {"b", "x"})
     assert {tuple(r) for r in strong_groups(frame).collect()} == {("c", "c"), ("d", "c"), ("f", "f"), ("g", "f"), ("h", "f")}
     assert rerun_order(frame, roots.where(F.lit(False))).count() == 0
+
+
+def freshness_by_hand(writes, edges, source):
+    """Replay the writes in order; each dataset holds the marks its last write took over."""
+    held, last = {}, {}
+    for msg_id, target in sorted(writes):
+        marks = {msg_id} if source in edges.get(msg_id, ()) else set()
+        held[target] = marks.union(*(held.get(u, ()) for u in edges.get(msg_id, ())))
+        last[target] = msg_id
+    return {(d, last[d], max(marks)) for d, marks in held.items() if marks}
+
+
+def test_source_freshness_equals_replay(spark, tables):
+    folder, facts, edges, events = tables
+    writes = [(plan.msg_id, plan.entity_urn) for plan in successful_by_hand(facts, events)]
+    upstream = {m: {u for _, u in own} for m, own in edges.items()}
+    source = "urn:li:dataset:(urn:li:dataPlatform:hive,ods.company_info,PROD)"
+    read_at = {r.msg_id: r.received_at for r in read_table(spark, folder, "plan_log").collect()}
+    got = graph_jobs.report_source_freshness(spark, folder).collect()
+    expected = freshness_by_hand(writes, upstream, source)
+    assert {tuple(r) for r in got} == {(*e, read_at[e[2]]) for e in expected} and len(got) == len(expected) > 0
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_source_freshness_through_cycles_and_long_pasts(spark, seed):
+    """Tables built from themselves and each other, while the source is seldom read, itself being written too."""
+    import random
+
+    rng = random.Random(seed)
+    writes = [(m, rng.choice("aaaabbcdes")) for m in range(1, 400)]
+    edges = {m: {u for u, p in (("s", 0.01), (d, 0.97), (rng.choice("abcdexs"), 0.1)) if rng.random() < p and (u != "s" or m < 200)} for m, d in writes}
+    frame = spark.createDataFrame(writes, "msg_id BIGINT, entity_urn STRING")
+    rows = spark.createDataFrame([(m, d, u) for m, d in writes for u in edges[m]], f"msg_id BIGINT, {EDGES}")
+    got = source_freshness(frame, rows, "s").collect()
+    assert sorted(tuple(r) for r in got) == sorted(freshness_by_hand(writes, edges, "s")) and got
