@@ -2,8 +2,10 @@
 
 The digest of a paragraph covers its text, that of a section its paragraphs, and the root all
 sections. Equal roots mean equal texts; where roots differ, the branches that differ lead to the
-edit. Below each paragraph stand short hashes of its blocks of 32 characters, which tell how much
-of it two texts share. Everything is built-in expressions on one row: no shuffle, no Python.
+edit. How alike two texts are is told by the paragraphs they have in common and by short hashes of
+spans, which grow with their distance from the beginning: a long text has few more than a short
+one, and an edit spoils about an eighth of the text before it at most. Everything is built-in expressions on
+one row: no shuffle, no Python.
 """
 
 from __future__ import annotations
@@ -11,17 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_CHARS = 32
 SECTION_BREAK = "\n\n"
 
+# Span i covers the code points from SPAN_START on, SPAN_CHARS of them: 2 up to the 32nd, then an eighth of the
+# power of two they follow. The last of the 224 spans ends where the longest possible string does.
+ALL_SPANS = "sequence(0, 223)"
+SPAN_START = "IF(i < 8, 2 * i, shiftleft(8 + i % 8, CAST(i DIV 8 AS INT)))"
+SPAN_CHARS = "shiftleft(1, CAST(greatest(i DIV 8, 1) AS INT))"
+
 
 def _joined_digest(nodes: Column) -> Column:
     return F.sha2(F.array_join(F.transform(nodes, lambda node: node["digest"]), ""), 256)
 
 
 def _paragraph(text: Column) -> Column:
-    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
-    return F.struct(F.sha2(text, 256).alias("digest"), F.transform(blocks, lambda b: F.hash(b)).alias("blocks"))
+    return F.struct(F.sha2(text, 256).alias("digest"), F.length(text).alias("n_chars"))
 
 
 def _section(text: Column) -> Column:
@@ -29,43 +35,63 @@ def _section(text: Column) -> Column:
     return F.struct(_joined_digest(paragraphs).alias("digest"), paragraphs.alias("paragraphs"))
 
 
+def _spans(text: Column) -> Column:
+    """Start, length and 16-bit hash of each span of a text."""
+    places = F.expr(f"transform({ALL_SPANS}, i -> struct({SPAN_START} AS start, {SPAN_CHARS} AS chars))")
+    span = lambda p: F.struct(
+        F.least(p["chars"], F.length(text) - p["start"]).alias("chars"),
+        F.hash(F.substring(text, p["start"] + 1, p["chars"])).bitwiseAND(0xFFFF).alias("hash"),
+    )
+    return F.transform(F.filter(places, lambda p: p["start"] < F.length(text)), span)
+
+
 def hash_tree(text: Column) -> Column:
-    """The sections of a text, each with its ``digest`` and ``paragraphs`` (``digest``, ``blocks``).
+    """The ``sections`` of a text, each with its ``digest`` and ``paragraphs`` (``digest``, ``n_chars``), and its ``spans``.
 
     Sections are parted by empty lines, paragraphs by line breaks. A null text counts as empty,
-    which is one section of one paragraph without blocks.
+    which is one section of one empty paragraph, without spans.
     """
-    return F.transform(F.split(F.coalesce(text, F.lit("")), SECTION_BREAK), _section)
+    text = F.coalesce(text, F.lit(""))
+    return F.struct(F.transform(F.split(text, SECTION_BREAK), _section).alias("sections"), _spans(text).alias("spans"))
 
 
 def root(tree: Column) -> Column:
     """The root digest, equal for equal texts only."""
-    return _joined_digest(tree)
+    return _joined_digest(tree["sections"])
 
 
 def fingerprint(tree: Column) -> Column:
-    """A tree as one string: the root, then ``/`` and 8 digits per section, ``.`` and 8 digits per
-    paragraph, and ``-`` with 8 digits for each of its blocks."""
-    digits = lambda number: F.substring(F.hex(number.cast("long") + F.lit(1 << 32)), -8, 8)
-    block = lambda number: digits(number)
-    paragraph = lambda p: F.concat(
-        F.lit("."), F.substring(p["digest"], 1, 8), F.lit("-"), F.array_join(F.transform(p["blocks"], block), "")
-    )
+    """A tree as one string: the root, then ``/`` and 8 digits per section, ``.``, 8 digits, ``-`` and the
+    length for each of its paragraphs, and at the end ``~`` and 4 digits per span."""
+    paragraph = lambda p: F.concat(F.lit("."), F.substring(p["digest"], 1, 8), F.lit("-"), p["n_chars"].cast("string"))
     section = lambda s: F.concat(
         F.lit("/"), F.substring(s["digest"], 1, 8), F.array_join(F.transform(s["paragraphs"], paragraph), "")
     )
-    return F.concat(root(tree), F.array_join(F.transform(tree, section), ""))
+    digits = lambda span: F.lpad(F.hex(span["hash"]), 4, "0")
+    return F.concat(
+        root(tree), F.array_join(F.transform(tree["sections"], section), ""),
+        F.lit("~"), F.array_join(F.transform(tree["spans"], digits), ""),
+    )
 
 
 def blocks(tree: Column) -> Column:
-    """The distinct block hashes of a tree."""
-    return F.array_distinct(F.flatten(F.transform(tree, lambda s: F.flatten(F.transform(s["paragraphs"], lambda p: p["blocks"])))))
+    """What likeness is measured on: the distinct ``paragraphs`` of a tree and its ``spans``."""
+    short = lambda p: F.struct(F.substring(p["digest"], 1, 8).alias("digest"), p["n_chars"].alias("chars"))
+    paragraphs = F.flatten(F.transform(tree["sections"], lambda s: F.transform(s["paragraphs"], short)))
+    return F.struct(F.array_distinct(paragraphs).alias("paragraphs"), tree["spans"].alias("spans"))
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Twice the shared blocks over all blocks of both texts, from 0 to 1; 1 for two texts without any."""
-    total = F.size(left) + F.size(right)
-    return F.when(total == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(left, right)) / total)
+    """Which share of two texts is the same, from 0 to 1; 1 for two empty texts.
+
+    Characters count as shared if they lie in a paragraph that both texts have, or in a span that is equal in
+    both; the kind that finds more decides.
+    """
+    chars = lambda parts: F.aggregate(parts, F.lit(0).cast("long"), lambda total, part: total + part["chars"])
+    share = lambda same, part: F.try_divide(2.0 * chars(same), chars(left[part]) + chars(right[part]))
+    equal_spans = F.filter(F.zip_with(left["spans"], right["spans"], lambda a, b: F.when(a == b, a)), lambda a: a.isNotNull())
+    common = F.array_intersect(left["paragraphs"], right["paragraphs"])
+    return F.coalesce(F.greatest(share(common, "paragraphs"), share(equal_spans, "spans")), F.lit(1.0))
 
 
 def changed_paragraphs(left: Column, right: Column) -> Column:
@@ -74,7 +100,7 @@ def changed_paragraphs(left: Column, right: Column) -> Column:
     Sections with equal digests are passed over without looking at their paragraphs. Sections and
     paragraphs are compared by their place; those that only one of the trees has count as changed.
     """
-    empty = F.array().cast("array<struct<digest:string,blocks:array<int>>>")
+    empty = F.array().cast("array<struct<digest:string,n_chars:int>>")
     # the shorter side is filled up with nulls
     pairs = lambda old, new: F.zip_with(old, new, lambda a, b: F.struct(a.alias("old"), b.alias("new")))
     differs = lambda pair: ~F.coalesce(pair["old"]["digest"] == pair["new"]["digest"], F.lit(False))
@@ -84,4 +110,4 @@ def changed_paragraphs(left: Column, right: Column) -> Column:
         paragraph = lambda p, i: F.when(differs(p), F.struct(at.alias("section"), i.alias("paragraph")))
         return F.when(differs(sections), F.filter(F.transform(paragraphs, paragraph), lambda x: x.isNotNull()))
 
-    return F.flatten(F.filter(F.transform(pairs(left, right), branch), lambda x: x.isNotNull()))
+    return F.flatten(F.filter(F.transform(pairs(left["sections"], right["sections"]), branch), lambda x: x.isNotNull()))
