@@ -35,14 +35,14 @@ def _section(text: Column) -> Column:
     return F.struct(_joined_digest(paragraphs).alias("digest"), paragraphs.alias("paragraphs"))
 
 
-def _spans(text: Column) -> Column:
-    """Start, length and 16-bit hash of each span of a text."""
+def _spans(text: Column, n_chars: Column) -> Column:
+    """Length and 16-bit hash of each span of a text."""
     places = F.expr(f"transform({ALL_SPANS}, i -> struct({SPAN_START} AS start, {SPAN_CHARS} AS chars))")
     span = lambda p: F.struct(
-        F.least(p["chars"], F.length(text) - p["start"]).alias("chars"),
+        F.least(p["chars"], n_chars - p["start"]).alias("chars"),
         F.hash(F.substring(text, p["start"] + 1, p["chars"])).bitwiseAND(0xFFFF).alias("hash"),
     )
-    return F.transform(F.filter(places, lambda p: p["start"] < F.length(text)), span)
+    return F.transform(F.filter(places, lambda p: p["start"] < n_chars), span)
 
 
 def hash_tree(text: Column) -> Column:
@@ -51,8 +51,13 @@ def hash_tree(text: Column) -> Column:
     Sections are parted by empty lines, paragraphs by line breaks. A null text counts as empty,
     which is one section of one empty paragraph, without spans.
     """
-    text = F.coalesce(text, F.lit(""))
-    return F.struct(F.transform(F.split(text, SECTION_BREAK), _section).alias("sections"), _spans(text).alias("spans"))
+    # as a lambda's variable, the text is made and measured once, not again for every span
+    whole = F.array(F.coalesce(text, F.lit("")))
+    measured = F.transform(whole, lambda t: F.struct(t.alias("text"), F.length(t).alias("n_chars")))
+    tree = lambda t: F.struct(
+        F.transform(F.split(t["text"], SECTION_BREAK), _section).alias("sections"), _spans(t["text"], t["n_chars"]).alias("spans")
+    )
+    return F.transform(measured, tree)[0]
 
 
 def root(tree: Column) -> Column:
