@@ -1,14 +1,16 @@
 """Near-duplicate join: texts whose sets of word n-grams overlap enough.
 
-Candidates are texts whose MinHash signatures begin alike in one of several trees, each with a
-signature of its own. How many values must agree is one number for all texts: the most with which
-pairs at the wanted similarity still meet with the target recall. Texts that share a longer prefix
-share this one too, so no tries are built. All pairs of a node are then checked on their whole n-gram sets, in tiles, so no
-task holds a whole node and no table lists the pairs.
+Candidates come from a forest of prefix tries. In each tree a text has a path of MinHash values,
+packed into one number, so that sorted paths are the trie and texts below a node are neighbours.
+Texts are candidates if their paths begin alike in some tree. Matching starts with whole paths and
+shortens them until texts meet partners of the wanted similarity with the target recall, which is
+measured on the n-grams of all texts. All pairs of a node are then checked on their whole n-gram
+sets, in tiles, so no task holds a whole node and no table lists the pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +25,17 @@ from auditline.session import materialize
 NGRAM_WORDS = 5
 SIMILARITY = 0.8
 TREES = 20
-LONGEST_PREFIX = 10
+PATH_VALUES = 8  # of one byte each
 TARGET_RECALL = 0.995
+EXPECTED_TRIALS = 10_000
+HASHED_AT_ONCE = 1 << 18
 TILE_TEXTS = 512
 WORDS_KEPT = 400_000
 LONGEST_KEPT = 64
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_odd = np.random.default_rng(5).integers(0, 2**63, (TREES + 2, PATH_VALUES), np.uint64) * np.uint64(2) + np.uint64(1)
+_ORDERS, _BYTES, _LOSS = _odd[:TREES].ravel(), _odd[TREES], _odd[TREES + 1, 0]
 
 
 class _WordHashes(dict):
@@ -64,26 +70,44 @@ def ngrams(text: str | None, size: int = NGRAM_WORDS) -> np.ndarray:
     return np.unique(runs)
 
 
-def prefix_length(similarity: float, recall: float, trees: int = TREES, longest: int = LONGEST_PREFIX) -> int:
-    """Shorten the prefix from ``longest`` until a pair of this similarity is met with this recall.
+def least_grams(grams: np.ndarray) -> np.ndarray:
+    """Which n-gram comes first in each order of the forest: a row per tree, a column per value of its path."""
+    step = max(1, HASHED_AT_ONCE // len(grams))
+    firsts = [np.multiply.outer(_ORDERS[at : at + step], grams).argmin(axis=1) for at in range(0, len(_ORDERS), step)]
+    return np.concatenate(firsts).reshape(TREES, PATH_VALUES)
 
-    Two texts agree in one MinHash value with a chance equal to their similarity.
+
+def forest_paths(grams: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """The text's path in each tree, its first value in the highest byte."""
+    return ((grams[least] * _BYTES) >> np.uint64(56)).astype(np.uint8).view(">i8").ravel().astype(np.int64)
+
+
+def shared_prefix(grams: np.ndarray, least: np.ndarray, similarity: float) -> int:
+    """The longest prefix that the text shares, in its best tree, with a partner of this similarity.
+
+    The partner is the text without some of its n-grams, picked by their hashes. They agree in a
+    value if the n-gram that comes first is one that the partner kept.
     """
-    length = longest
-    while length > 1 and 1 - (1 - similarity**length) ** trees < recall:
-        length -= 1
-    return length
+    kept = math.ceil(similarity * len(grams) - 1e-9)
+    if kept >= len(grams):
+        return PATH_VALUES
+    in_both = np.ones(len(grams), bool)
+    in_both[np.argpartition(grams * _LOSS, kept)[kept:]] = False
+    return int(np.logical_and.accumulate(in_both[least], axis=1).sum(axis=1).max())
 
 
-def trie_nodes(grams: np.ndarray, length: int, trees: int = TREES) -> np.ndarray:
-    """For each tree, the node of the text: a hash of the first ``length`` values of its signature."""
-    factors = np.random.default_rng(5).integers(0, 2**63, (trees, LONGEST_PREFIX), np.uint64) * np.uint64(2) + np.uint64(1)
-    nodes = np.arange(1, trees + 1, dtype=np.uint64)
-    for depth in range(length):
-        least = np.array([((grams * factor) >> np.uint64(16)).min() for factor in factors[:, depth]])
-        nodes = (nodes ^ least) * _MIX
-        nodes ^= nodes >> np.uint64(31)
-    return nodes.view(np.int64)
+def prefix_length(met: list[int], texts: int, similarity: float, recall: float) -> int:
+    """Shorten the prefix from whole paths until texts meet their partners with this recall.
+
+    ``met`` says how many of the ``texts`` shared a prefix of 1, 2, ... values with their partner.
+    Few texts say little, so the recall to expect, as two texts agree in a value with a chance equal
+    to their similarity, weighs as much as ``EXPECTED_TRIALS`` texts.
+    """
+    for length in range(PATH_VALUES, 1, -1):
+        expected = 1 - (1 - similarity**length) ** TREES
+        if met[length - 1] + EXPECTED_TRIALS * expected >= recall * (texts + EXPECTED_TRIALS):
+            return length
+    return 1
 
 
 def overlap_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -143,7 +167,6 @@ def near_duplicates(
     linked with their copies only; null counts as empty. Rows without ``doc_id`` are left out,
     rows that share a ``doc_id`` and text give one.
     """
-    length = prefix_length(similarity, recall)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -151,20 +174,29 @@ def near_duplicates(
             for text in batch["text"]:
                 grams = ngrams(text, ngram_words)
                 high, low = np.frombuffer(xxh3_128_digest((text or "").encode("utf-8", "replace")), "<i8")
-                rows.append((high, low, trie_nodes(grams, length) if len(grams) else []))
-            yield batch[["doc_id", "text_hash"]].join(pd.DataFrame(rows, columns=["high", "low", "nodes"], index=batch.index))
+                if len(grams):
+                    least = least_grams(grams)
+                    rows.append((high, low, forest_paths(grams, least), shared_prefix(grams, least, similarity)))
+                else:
+                    rows.append((high, low, [], -1))
+            yield batch[["doc_id", "text_hash"]].join(pd.DataFrame(rows, columns=["high", "low", "paths", "shared"], index=batch.index))
 
     named = docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "xxhash64(text) AS text_hash", "text")
-    ddl = "doc_id BIGINT, text_hash BIGINT, high BIGINT, low BIGINT, nodes ARRAY<BIGINT>"
+    ddl = "doc_id BIGINT, text_hash BIGINT, high BIGINT, low BIGINT, paths ARRAY<BIGINT>, shared INT"
     signed = materialize(named.mapInPandas(sign, ddl), "signed")
     # one document stands for all copies of a text; as others may share its id, the text's hash goes with it
     first = F.min(F.struct("doc_id", "text_hash"))
-    texts = materialize(signed.groupBy("high", "low").agg(first.alias("first"), F.count_distinct("doc_id").alias("n_docs")), "texts")
+    texts = materialize(
+        signed.groupBy("high", "low").agg(first.alias("first"), F.count_distinct("doc_id").alias("n_docs"), F.max("shared").alias("shared")), "texts"
+    )
+    total, *met = texts.agg(*(F.count_if(F.col("shared") >= length) for length in range(PATH_VALUES + 1))).first()
+    length = prefix_length(met, total, similarity, recall)
     texts = texts.select("high", "low", F.col("first.doc_id").alias("text_doc"), F.col("first.text_hash").alias("first_hash"), "n_docs")
     members = materialize(signed.join(texts, ["high", "low"]), "members")
     placed = (
         members.where("doc_id = text_doc").dropDuplicates(["text_doc", "first_hash"])
-        .select("text_doc", "first_hash", F.posexplode("nodes").alias("tree", "node"))
+        .select("text_doc", "first_hash", F.posexplode("paths").alias("tree", "path"))
+        .select("text_doc", "first_hash", "tree", F.xxhash64("tree", F.shiftright("path", 8 * (PATH_VALUES - length))).alias("node"))
     )
     nodes = (
         placed.groupBy("tree", "node")

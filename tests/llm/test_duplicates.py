@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from auditline.llm import ngram_join
-from auditline.llm.ngram_join import near_duplicates, prefix_length
+from auditline.llm.ngram_join import forest_paths, least_grams, near_duplicates, prefix_length, shared_prefix
 from auditline.llm.substring_dedup import remove_repeated_spans, sentences
 
 
@@ -53,9 +54,32 @@ def test_links_equal_brute_force(spark, monkeypatch, tile):
 
 
 def test_prefix_is_shortened_to_the_recall():
-    length = prefix_length(0.8, 0.995, trees=20)
-    recall = lambda k: 1 - (1 - 0.8**k) ** 20
-    assert recall(length) >= 0.995 > recall(length + 1)
+    assert prefix_length([0] * 8, 0, 0.8, 0.995) == 6
+    assert prefix_length([10**6] * 7 + [0], 10**6, 0.8, 0.995) == 7
+    assert prefix_length([10**6] * 3 + [9 * 10**5] * 5, 10**6, 0.8, 0.995) == 3
+    assert prefix_length([0] * 8, 10**6, 0.8, 0.995) == 1
+
+
+def test_forest_meets_partners_as_often_as_measured():
+    rng = np.random.default_rng(3)
+    met, measured = np.zeros(8), np.zeros(8)
+    for _ in range(1500):
+        grams = np.unique(rng.integers(0, 2**63, rng.integers(5, 400), np.uint64))
+        partner = np.sort(rng.permutation(grams)[: -(-len(grams) * 4 // 5)])
+        least = least_grams(grams)
+        paths, others = forest_paths(grams, least), forest_paths(partner, least_grams(partner))
+        for length in range(1, 9):
+            met[length - 1] += (paths >> 8 * (8 - length) == others >> 8 * (8 - length)).any()
+            measured[length - 1] += shared_prefix(grams, least, 0.8) >= length
+    expected = 1 - (1 - 0.8 ** np.arange(1, 9)) ** 20
+    assert np.abs(met / 1500 - expected).max() < 0.02 and np.abs(measured / 1500 - expected).max() < 0.02
+
+
+def test_long_texts_are_hashed_in_parts(monkeypatch):
+    grams = np.unique(np.random.default_rng(4).integers(0, 2**63, 1000, np.uint64))
+    whole = least_grams(grams)
+    monkeypatch.setattr(ngram_join, "HASHED_AT_ONCE", 3000)
+    assert (least_grams(grams) == whole).all()
 
 
 def test_texts_that_share_an_id_keep_their_links(spark):
