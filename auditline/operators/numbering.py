@@ -39,6 +39,8 @@ def range_partitions(df: DataFrame) -> int:
     Sized from the optimizer's size estimate and the advisory partition size
     (the same target adaptive execution uses), with the core count as a
     floor; the session's shuffle partition count when no estimate exists.
+    For a join the optimizer multiplies the sizes of both sides, so the
+    estimate counts only up to the size of all inputs together.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -46,7 +48,12 @@ def range_partitions(df: DataFrame) -> int:
     target = _bytes(advisory)
     fallback = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        plan = df._jdf.queryExecution().optimizedPlan()
+        leaves = plan.collectLeaves()
+        inputs = [leaves.apply(i) for i in range(leaves.size())]
+        size = min(
+            int(str(plan.stats().sizeInBytes())), sum(int(str(leaf.stats().sizeInBytes())) for leaf in inputs)
+        )
     except Exception:
         return fallback
     if size >= 1 << 62:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from auditline.operators.numbering import surrogate_key
+from auditline.operators.numbering import range_partitions, surrogate_key
 
 
 def _plain(df, order):
@@ -45,3 +45,10 @@ def test_plan_has_no_single_partition_exchange(spark):
     df = spark.range(0, 100).select((F.col("id") % 7).alias("k"), "id")
     plan = surrogate_key(df, ["k", "id"], num_partitions=4)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_partitions_of_a_join_follow_its_input(spark, scratch_dir):
+    spark.range(200_000).write.parquet(f"{scratch_dir}/left")
+    spark.range(200_000).write.parquet(f"{scratch_dir}/right")
+    left, right = spark.read.parquet(f"{scratch_dir}/left"), spark.read.parquet(f"{scratch_dir}/right")
+    assert range_partitions(left.join(right, "id", "left")) == range_partitions(left)
