@@ -222,42 +222,64 @@ def reachable_from(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return spark.read.parquet(reached_path).select("impacted_urn", F.col("hops").cast("int"))
 
 
+def numbered_datasets(graph: DataFrame) -> DataFrame:
+    """urn and a number for every dataset of an edge set; a missing name has number 0."""
+    urns = graph.select(F.explode(F.array(*EDGE_COLUMNS)).alias("urn")).distinct()
+    number = F.when(F.col("urn").isNull(), 0).otherwise(F.col("id")).cast("int")
+    return materialize(surrogate_key(urns, ["urn"], "id").select("urn", number.alias("id")), "datasets")
+
+
+def ancestor_layers(graph: DataFrame, datasets: DataFrame, stride: int = 8) -> DataFrame:
+    """Which datasets lie how many edges above each one: dataset, hops and ancestors.
+
+    ``graph`` is an edge set and ``datasets`` numbers its URNs. ``ancestors`` holds the numbers of
+    all datasets whose shortest path has ``hops`` edges.
+
+    What lies m + j edges above a dataset lies m edges above one that is j edges above it. So each
+    step hands the last layer, m, to all datasets up to ``stride`` edges below, which gives as many
+    new layers, and leaves out what a dataset has met nearer by. Earlier layers come in by
+    grouping, and no side of the join is broadcast, so nothing that grows with the number of pairs
+    is collected on one machine. Each step is appended to the shared folder.
+    """
+    spark = graph.sparkSession
+    path = f"{new_workspace(spark, 'layers')}/layers"
+    links = graph
+    for side in EDGE_COLUMNS:
+        number = datasets.select(F.col("urn").alias("_urn"), F.col("id").alias(f"_{side}"))
+        links = links.join(number, F.col(side).eqNullSafe(F.col("_urn"))).drop("_urn")
+    first = links.groupBy(F.col("_downstream_urn").alias("dataset")).agg(F.collect_list("_upstream_urn").alias("ancestors"))
+    found = _written(first.select("dataset", F.lit(1).alias("hops"), "ancestors"), f"{path}/upto=1")
+    last = 1
+    while not (top := found.where(F.col("hops") == last)).isEmpty():
+        known = spark.read.schema("dataset INT, hops INT, ancestors ARRAY<INT>").parquet(path).select("dataset", "hops", "ancestors")
+        steps = range(1, min(last, stride) + 1)
+        near = known.where(F.col("hops") <= len(steps)).select(
+            F.col("dataset").alias("reader"), F.col("hops").alias("step"), F.explode("ancestors").alias("dataset")
+        ).where("dataset != 0")  # paths end at a missing name
+        handed = near.join(top.drop("hops").hint("merge"), "dataset").select("reader", F.col("step") + last, "ancestors")
+        layers = [F.when(F.col("hops") <= last, F.col("ancestors")), *(F.when(F.col("hops") == last + j, F.col("ancestors")) for j in steps)]
+        met = known.union(handed).groupBy("dataset").agg(*(F.flatten(F.collect_list(x)).alias(f"_{j}") for j, x in enumerate(layers)))
+        new = [
+            F.struct(F.lit(last + j).alias("hops"), F.array_except(f"_{j}", F.concat(*(f"_{i}" for i in range(j)))).alias("ancestors"))
+            for j in steps
+        ]
+        found = met.select("dataset", F.inline(F.array(*new))).where("size(ancestors) > 0")
+        last += len(steps)
+        found = _written(found, f"{path}/upto={last}")
+    return spark.read.schema("dataset INT, hops INT, ancestors ARRAY<INT>").parquet(path).select("dataset", "hops", "ancestors")
+
+
 def upstream_closure(edges: DataFrame) -> DataFrame:
     """Every dataset's transitive upstream ancestors with the shortest distance.
 
-    Semi-naive evaluation: each step extends only the pairs found in the
-    previous step by one edge and keeps pairs not seen before, so a pair is
-    produced at its shortest distance. A dataset on a cycle is its own
-    ancestor. Each step is appended to the shared folder as
-    ``hops=<n>``; the loop runs once per path length.
+    A dataset on a cycle is its own ancestor. URNs are looked up again at the end only.
     """
-    spark = edges.sparkSession
-    ws = new_workspace(spark, "closure")
-    graph = _written(edge_set(edges), f"{ws}/graph")
-    known_path = f"{ws}/known"
-    frontier = _written(
-        graph.select(F.col("downstream_urn").alias("dataset_urn"), F.col("upstream_urn").alias("ancestor_urn")),
-        f"{known_path}/hops=1",
-    )
-    frontier_rows, hops = frontier.count(), 1
-    hop = graph.select(F.col("downstream_urn").alias("ancestor_urn"), F.col("upstream_urn").alias("next_urn"))
-    while frontier_rows:
-        hops += 1
-        step = (
-            frontier.join(hop, "ancestor_urn")
-            .select("dataset_urn", F.col("next_urn").alias("ancestor_urn"))
-            .distinct()
-            .join(
-                spark.read.parquet(known_path).select("dataset_urn", "ancestor_urn"),
-                ["dataset_urn", "ancestor_urn"],
-                "left_anti",
-            )
-        )
-        frontier = _written(step, f"{known_path}/hops={hops}")
-        frontier_rows = frontier.count()
-    return spark.read.parquet(known_path).select(
-        "dataset_urn", "ancestor_urn", F.col("hops").cast("int")
-    )
+    graph = materialize(edge_set(edges), "graph")
+    datasets = numbered_datasets(graph)
+    pairs = ancestor_layers(graph, datasets).select("dataset", F.explode("ancestors").alias("ancestor"), "hops")
+    for side in ("dataset", "ancestor"):
+        pairs = pairs.join(datasets.select(F.col("id").alias(side), F.col("urn").alias(f"{side}_urn")), side)
+    return pairs.select("dataset_urn", "ancestor_urn", "hops")
 
 
 def cyclic_part(edges: DataFrame) -> DataFrame:

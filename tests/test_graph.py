@@ -79,3 +79,26 @@ def test_cycle_search_leaves_out_the_acyclic_part(spark):
     pairs = {("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "e"), ("x", "a"), ("s", "s"), ("s", "e")}
     rows = graph.cycles(spark.createDataFrame(sorted(pairs), EDGE_SCHEMA)).collect()
     assert {tuple(r) for r in rows} == {("a", 3), ("b", 3), ("c", 3), ("s", 1)}
+
+
+@pytest.mark.parametrize("traversal", [graph.upstream_closure, graph.cycles])
+def test_no_step_collects_pairs_for_a_broadcast(spark, monkeypatch, traversal):
+    plans, written = [], graph._written
+
+    def recorded(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, path)
+
+    monkeypatch.setattr(graph, "_written", recorded)
+    ring = [(f"n{i}", f"n{(i + 1) % 30}") for i in range(30)] + [("n3", "n20"), ("n9", "n2")]
+    got = {tuple(r) for r in traversal(spark.createDataFrame(ring, EDGE_SCHEMA)).collect()}
+    closure = _closure(ring)
+    assert got == (closure if traversal is graph.upstream_closure else {(n, d) for n, a, d in closure if n == a})
+    steps = plans[1:]  # the first holds single edges
+    assert steps and not any("BroadcastExchange" in plan for plan in steps)
+
+
+def test_missing_names_end_paths(spark):
+    pairs = [("a", "b"), ("b", None), (None, "c"), ("c", "d")]
+    got = {tuple(r) for r in graph.upstream_closure(spark.createDataFrame(pairs, EDGE_SCHEMA)).collect()}
+    assert got == {("a", "b", 1), ("a", None, 2), ("b", None, 1), (None, "c", 1), (None, "d", 2), ("c", "d", 1)}
