@@ -303,9 +303,11 @@ def cycles(edges: DataFrame) -> DataFrame:
 
     Paths are extended in the cyclic part only.
     """
-    closure = upstream_closure(cyclic_part(edges))
-    return closure.where(F.col("dataset_urn") == F.col("ancestor_urn")).select(
-        "dataset_urn", F.col("hops").alias("cycle_length")
+    graph = cyclic_part(edges)
+    datasets = numbered_datasets(graph)
+    closed = ancestor_layers(graph, datasets).where("array_contains(ancestors, dataset)")
+    return closed.join(datasets.withColumnRenamed("id", "dataset"), "dataset").select(
+        F.col("urn").alias("dataset_urn"), F.col("hops").alias("cycle_length")
     )
 
 
