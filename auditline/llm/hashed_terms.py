@@ -7,6 +7,8 @@ from zlib import crc32
 
 import numpy as np
 
+from auditline.llm.word_memory import take_over
+
 BUCKETS = 1 << 20
 WORDS_KEPT = 400_000
 LONGEST_KEPT = 64
@@ -40,6 +42,7 @@ class WordTerms(dict):
     def __missing__(self, word: str) -> bytes:
         packed = b"".join(crc32(term.encode("utf-8", "replace")).to_bytes(4, "little") for term in self._terms(word))
         if len(word) <= LONGEST_KEPT:
+            take_over(self)
             if len(self) >= WORDS_KEPT:
                 self.clear()
             self[word] = packed

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from auditline.llm.components import connected_components
+from auditline.llm.word_memory import take_over
 from auditline.session import materialize
 
 NGRAM_WORDS = 5
@@ -44,6 +45,7 @@ class _WordHashes(dict):
     def __missing__(self, word: str) -> int:
         value = xxh3_64_intdigest(word.encode("utf-8", "replace"))
         if len(word) <= LONGEST_KEPT:
+            take_over(self)
             if len(self) >= WORDS_KEPT:
                 self.clear()
             self[word] = value

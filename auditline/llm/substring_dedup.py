@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from auditline.llm.word_memory import take_over
 from auditline.session import materialize
 
 SPAN_SENTENCES = 3
@@ -40,6 +41,7 @@ class _Cuts(dict):
     def __missing__(self, word: str) -> bool:
         value = xxh3_64_intdigest(word.strip()) % 6 == 0
         if len(word) <= LONGEST_KEPT:
+            take_over(self)
             if len(self) >= WORDS_KEPT:
                 self.clear()
             self[word] = value

@@ -16,6 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from auditline.llm.word_memory import take_over
+
 WORDS_KEPT = 700_000
 LONGEST_KEPT = 64
 
@@ -121,6 +123,7 @@ class WordEncoder(dict):
             else:
                 ids = self._ids(word if word.startswith("\n") else " " + word)
         if len(word) <= LONGEST_KEPT:
+            take_over(self)
             if len(self) >= WORDS_KEPT:
                 self.clear()
             self[word] = ids

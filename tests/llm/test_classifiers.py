@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from auditline.llm import factorization, nb_svm
+from auditline.llm import factorization, hashed_terms, nb_svm, ngram_join
 from auditline.llm.hashed_terms import outline, stem_indicators, writing_indicators
 from auditline.llm.labelled import labelled_indicators
 
@@ -85,3 +85,13 @@ def test_single_class_and_no_labels(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id BIGINT, text STRING")
     none = spark.createDataFrame([(1, None)], "doc_id BIGINT, label INT")
     assert factorization.score_toxicity(docs, factorization.train_toxicity(docs, none)).first().score == 0.5
+
+
+def test_workers_remember_the_words_of_one_kind_of_work_only():
+    text = "some words to remember"
+    hashed_terms.stem_indicators(text)
+    before = hashed_terms.writing_indicators(text)
+    assert hashed_terms._writing and not hashed_terms._stems
+    ngram_join.ngrams(text)
+    assert ngram_join._hashes and not hashed_terms._writing
+    assert (hashed_terms.writing_indicators(text) == before).all()
