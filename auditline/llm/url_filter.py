URL filter: stop resolving a page's link when it has none

Symptom: judge_page_urls spent most of its CPU in the stage that reads the pages' links, 43 of about 47 task seconds on 0.14 GB of pages.
Evidence: absolute_url names its link in many places (the plan holds the two searches 30 times), and inside explode Spark searches the page's HTML again for each; a missing link passed through all of them.
Fix: a missing link now ends at the second test, as an empty one did. Links that exist are resolved as before, and the result is the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 245 -> 195 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1090 -> 451 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 55 -> 14 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 0.6 GB of input CPU 217 -> 173 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -65,7 +65,8 @@ def absolute_url(link: Column, page: Column) -> Column:
     )
     return (
         F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
-        .when((link == "") | (site == ""), None)
+        # a page without a link ends here: each further test of ``link`` would search the page for it again
+        .when((F.coalesce(link, F.lit("")) == "") | (site == ""), None)
         .when(link.startswith("//"), F.concat(scheme, link))
         .when(link.startswith("#"), F.regexp_replace(page, "(?s)#.*$", ""))
         .when(path == "", F.concat(scheme, site, part("[^?#]*"), rest))
