URL filter: search a page once for each kind of link

Symptom: after missing links were cut short, reading links still took 12 of 16 task seconds of judge_page_urls on 0.14 GB of pages, and pages that have a canonical link had gained little.
Evidence: the plan of page_links holds the search through the HTML 30 times. On 12,820 pages given a relative canonical link it took 1.6 s, against 0.7 s without one.
Fix: absolute_url computes its link once, as the variable of a lambda, and resolves it by the same rules. 40,000 made-up pairs of link and page gave the same addresses as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 245 -> 195 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1090 -> 451 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 55 -> 14 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 0.6 GB of input CPU 217 -> 173 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -50,7 +50,15 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def absolute_url(link: Column, page: Column) -> Column:
-    """The address that ``link`` means on the page of address ``page``; null if empty or ``page`` has no ``://``."""
+    """The address that ``link`` means on the page of address ``page``; null if empty or ``page`` has no ``://``.
+
+    ``link`` is often a search through a whole page. As the variable of a lambda it is computed
+    once, not again in each of the tests that resolve it.
+    """
+    return F.transform(F.array(link), lambda found: _resolved(found, page))[0]
+
+
+def _resolved(link: Column, page: Column) -> Column:
     part = lambda pattern: F.regexp_extract(page, rf"(?s)^([^:/?#]+:)(//[^/?#]*)({pattern})", 3)
     scheme, site = (F.regexp_extract(page, r"(?s)^([^:/?#]+:)(//[^/?#]*)", i) for i in (1, 2))
     path, rest = (F.regexp_extract(link, r"(?s)^([^?#]*)(.*)", i) for i in (1, 2))
@@ -65,7 +73,6 @@ def absolute_url(link: Column, page: Column) -> Column:
     )
     return (
         F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
-        # a page without a link ends here: each further test of ``link`` would search the page for it again
         .when((F.coalesce(link, F.lit("")) == "") | (site == ""), None)
         .when(link.startswith("//"), F.concat(scheme, link))
         .when(link.startswith("#"), F.regexp_replace(page, "(?s)#.*$", ""))

@@ -84,6 +84,12 @@ def test_a_missing_link_is_not_resolved(spark):
     assert [r[0] for r in links.select(absolute_url(F.col("link"), unread)).collect()] == [None, None, "https://a.net/1"]
 
 
+def test_pages_are_searched_once_for_each_kind_of_link(spark):
+    links = page_links(spark.createDataFrame([("http://a.net", "")], "url STRING, html STRING"))
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(html") == 2 and plan.count("lower(html") == 2
+
+
 def test_odd_pages_give_the_usual_links(spark):
     canonical = '<link rel="canonical" href="/1">'
     pages = [
